@@ -213,41 +213,40 @@ def plan_training_runs(spark: SparkSession, images: DataFrame, manifest: str, pr
         F.lit(project).alias("project"))
 
 
-def plan_tuning_cases(spark: SparkSession, manifest: str, models: Sequence[str], datasets: Sequence[str],
+def plan_tuning_cases(spark: SparkSession, manifest: str, models: Sequence[str], datasets: Sequence[str] | DataFrame,
                       optimizers: Sequence[str], use_ray: bool, use_freeze: bool, epochs: int, iterations: int,
                       batch: int, extra: Mapping[str, object] | None = None) -> DataFrame:
     """The tuning manifest: model x dataset x optimizer cases, done false, no results.
 
-    No existence check. Repeated list entries give one case; ``pos`` counts
-    from 0 in order model, dataset, optimizer.
+    No existence check. ``datasets`` is a list or a one-column DataFrame.
+    Repeated entries give one case; ``pos`` counts from 0 in order model,
+    dataset, optimizer.
     """
     extra = dict(extra or {})
-    rows = []
-    seen = set()
-    for m in dict.fromkeys(models):
-        for d in dict.fromkeys(datasets):
-            for o in dict.fromkeys(optimizers):
-                key = f"{d}_{m}_{o}"
-                if key in seen:
-                    continue
-                seen.add(key)
-                rows.append((manifest, len(rows), key, m, d, o))
-    df = spark.createDataFrame(rows, "manifest string, pos int, case_key string, model_name string, "
-                                     "dataset string, optimizer string")
-    return df.select(
-        "manifest", "pos", "case_key", "model_name", "dataset", "optimizer",
-        F.lit(int(extra.get("epochs", epochs))).alias("epochs"),
-        F.lit(int(extra.get("iterations", iterations))).alias("iterations"),
-        F.lit(int(extra.get("batch", batch))).alias("batch"),
+    if isinstance(datasets, DataFrame):
+        ds = datasets.select(F.col(datasets.columns[0]).alias("dataset")).where(F.col("dataset").isNotNull())
+    else:
+        ds = spark.createDataFrame([(d,) for d in dict.fromkeys(datasets)], "dataset string")
+    ds = ds.distinct()
+    combos = [(mi, m, oi, o) for mi, m in enumerate(dict.fromkeys(models)) for oi, o in enumerate(dict.fromkeys(optimizers))]
+    cells = F.array(*[F.struct(F.lit(mi).alias("_m"), F.lit(m).alias("model_name"), F.lit(oi).alias("_o"),
+                               F.lit(o).alias("optimizer")) for mi, m, oi, o in combos])
+    grid = ds.select("dataset", F.inline(cells))
+    grid = grid.withColumn("case_key", F.concat_ws("_", "dataset", "model_name", "optimizer"))
+    grid = with_global_ordinal(grid, ["_m", "dataset", "_o"], "pos")
+    ep = int(extra.get("epochs", epochs))
+    it = int(extra.get("iterations", iterations))
+    bt = int(extra.get("batch", batch))
+    return grid.select(
+        F.lit(manifest).alias("manifest"), "pos", "case_key", "model_name", "dataset", "optimizer",
+        F.lit(ep).alias("epochs"), F.lit(it).alias("iterations"), F.lit(bt).alias("batch"),
         F.lit(bool(use_ray)).alias("use_ray"), F.lit(bool(use_freeze)).alias("use_freeze"),
         F.lit(False).alias("done"),
-        F.struct(F.concat(F.lit(f"models/backbone/"), F.col("model_name"), F.lit(".pt")).alias("model"),
+        F.struct(F.concat(F.lit("models/backbone/"), F.col("model_name"), F.lit(".pt")).alias("model"),
                  F.lit("segment").alias("task")).alias("model_params"),
         F.struct(F.concat(F.lit("datasets_yaml/"), F.col("dataset"), F.lit(".yaml")).alias("data"),
-                 F.col("optimizer").alias("optimizer"), F.lit(int(extra.get("epochs", epochs))).alias("epochs"),
-                 F.lit(int(extra.get("iterations", iterations))).alias("iterations"),
-                 F.lit(int(extra.get("batch", batch))).alias("batch"),
-                 F.lit(bool(extra.get("single_cls", True))).alias("single_cls"),
+                 F.col("optimizer").alias("optimizer"), F.lit(ep).alias("epochs"), F.lit(it).alias("iterations"),
+                 F.lit(bt).alias("batch"), F.lit(bool(extra.get("single_cls", True))).alias("single_cls"),
                  F.lit(bool(extra.get("cos_lr", True))).alias("cos_lr")).alias("tuning_params"))
 
 
