@@ -120,3 +120,129 @@ def write_results_csv(spark: SparkSession, root: str) -> DataFrame:
     path = scratch_path(spark, "results-csv")
     R.write_results_csv(read_table(spark, root, "val_results"), path)
     return R.read_results_csv(spark, path)
+
+
+# DuckDB statements over the same tables (registered as views by name) that
+# state what some of the jobs above return; the tests compare both. NaN is
+# detected by its text form, which also catches NaN values with the sign bit set.
+
+ADD_F1_SQL = """
+WITH v AS (
+  SELECT *, CASE WHEN precision_b::VARCHAR NOT ILIKE '%nan%' THEN precision_b END AS pb,
+         CASE WHEN recall_b::VARCHAR NOT ILIKE '%nan%' THEN recall_b END AS rb,
+         CASE WHEN precision_m::VARCHAR NOT ILIKE '%nan%' THEN precision_m END AS pm,
+         CASE WHEN recall_m::VARCHAR NOT ILIKE '%nan%' THEN recall_m END AS rm
+  FROM val_results)
+SELECT source_file, model, precision_b, recall_b,
+       CASE WHEN pb IS NULL OR rb IS NULL OR pb + rb = 0 THEN 0.0 ELSE 2 * pb * rb / (pb + rb) END AS f1_b,
+       precision_m, recall_m,
+       CASE WHEN pm IS NULL OR rm IS NULL OR pm + rm = 0 THEN 0.0 ELSE 2 * pm * rm / (pm + rm) END AS f1_m
+FROM v
+"""
+
+FILTER_IN_SQL = """
+SELECT model, dataset, optimizer, format, f1_m FROM val_results
+WHERE optimizer IN ('SGD') AND format IN ('Pytorch', 'TensorRT-INT8')
+"""
+
+SELECT_UNMARKED_SQL = """
+SELECT replace(model, '*', '') AS model, dataset, optimizer, format, f1_m, map50_m, map50_95_m, inference
+FROM val_results
+WHERE model IN ('rv8n-seg*', 'rv8s-seg*', 'rv8m-seg*', 'rv8l-seg*', 'rv8x-seg*', 'rv9c-seg*', 'rv9e-seg*',
+                'rv11n-seg*', 'rv11s-seg*', 'rv11m-seg*', 'rv11l-seg*', 'rv11x-seg*')
+"""
+
+INGESTED_RESULTS_SQL = """
+WITH p AS (
+  SELECT *, CASE WHEN regexp_matches(model, '/weights/[^/]+$')
+                 THEN regexp_extract(model, '([^/]*)/weights/[^/]+$', 1) ELSE model END AS part
+  FROM val_results)
+SELECT source_file, model AS model_raw, replace(part, '*', '') AS model, contains(part, '*') AS transfer_learning,
+       dataset, optimizer, format,
+       CASE WHEN precision_b::VARCHAR NOT ILIKE '%nan%' THEN precision_b END AS precision_b,
+       CASE WHEN recall_b::VARCHAR NOT ILIKE '%nan%' THEN recall_b END AS recall_b,
+       CASE WHEN f1_b::VARCHAR NOT ILIKE '%nan%' THEN f1_b END AS f1_b,
+       CASE WHEN map50_b::VARCHAR NOT ILIKE '%nan%' THEN map50_b END AS map50_b,
+       CASE WHEN map50_95_b::VARCHAR NOT ILIKE '%nan%' THEN map50_95_b END AS map50_95_b,
+       CASE WHEN precision_m::VARCHAR NOT ILIKE '%nan%' THEN precision_m END AS precision_m,
+       CASE WHEN recall_m::VARCHAR NOT ILIKE '%nan%' THEN recall_m END AS recall_m,
+       CASE WHEN f1_m::VARCHAR NOT ILIKE '%nan%' THEN f1_m END AS f1_m,
+       CASE WHEN map50_m::VARCHAR NOT ILIKE '%nan%' THEN map50_m END AS map50_m,
+       CASE WHEN map50_95_m::VARCHAR NOT ILIKE '%nan%' THEN map50_95_m END AS map50_95_m,
+       CASE WHEN fitness::VARCHAR NOT ILIKE '%nan%' THEN fitness END AS fitness,
+       CASE WHEN preprocess::VARCHAR NOT ILIKE '%nan%' THEN preprocess END AS preprocess,
+       CASE WHEN inference::VARCHAR NOT ILIKE '%nan%' THEN inference END AS inference,
+       CASE WHEN loss::VARCHAR NOT ILIKE '%nan%' THEN loss END AS loss,
+       CASE WHEN postprocess::VARCHAR NOT ILIKE '%nan%' THEN postprocess END AS postprocess
+FROM p
+"""
+
+PIVOT_CASES_SQL = f"""
+WITH r AS ({INGESTED_RESULTS_SQL})
+SELECT model, dataset, format, transfer_learning,
+       avg(f1_m) FILTER (WHERE optimizer = 'SGD') AS f1_m_SGD,
+       avg(f1_m) FILTER (WHERE optimizer = 'AdamW') AS f1_m_AdamW,
+       avg(map50_m) FILTER (WHERE optimizer = 'SGD') AS map50_m_SGD,
+       avg(map50_m) FILTER (WHERE optimizer = 'AdamW') AS map50_m_AdamW,
+       avg(inference) FILTER (WHERE optimizer = 'SGD') AS inference_SGD,
+       avg(inference) FILTER (WHERE optimizer = 'AdamW') AS inference_AdamW
+FROM r
+WHERE optimizer IN ('SGD', 'AdamW') AND model IS NOT NULL AND dataset IS NOT NULL AND format IS NOT NULL
+  AND transfer_learning IS NOT NULL
+GROUP BY ALL
+"""
+
+COMPARE_CASES_SQL = f"""
+WITH r AS ({INGESTED_RESULTS_SQL}),
+long AS (
+  SELECT model, dataset, format, transfer_learning, optimizer, m.measure, m.v
+  FROM r, (SELECT unnest(['precision_b', 'recall_b', 'f1_b', 'map50_b', 'map50_95_b', 'precision_m', 'recall_m',
+                          'f1_m', 'map50_m', 'map50_95_m', 'fitness', 'preprocess', 'inference', 'loss',
+                          'postprocess']) AS measure) names,
+       LATERAL (SELECT names.measure AS measure,
+                       CASE names.measure WHEN 'precision_b' THEN r.precision_b WHEN 'recall_b' THEN r.recall_b
+                         WHEN 'f1_b' THEN r.f1_b WHEN 'map50_b' THEN r.map50_b WHEN 'map50_95_b' THEN r.map50_95_b
+                         WHEN 'precision_m' THEN r.precision_m WHEN 'recall_m' THEN r.recall_m WHEN 'f1_m' THEN r.f1_m
+                         WHEN 'map50_m' THEN r.map50_m WHEN 'map50_95_m' THEN r.map50_95_m
+                         WHEN 'fitness' THEN r.fitness WHEN 'preprocess' THEN r.preprocess
+                         WHEN 'inference' THEN r.inference WHEN 'loss' THEN r.loss
+                         ELSE r.postprocess END AS v) m
+  WHERE optimizer IN ('SGD', 'AdamW') AND model IS NOT NULL AND dataset IS NOT NULL AND format IS NOT NULL
+    AND transfer_learning IS NOT NULL),
+piv AS (
+  SELECT model, dataset, format, transfer_learning, measure,
+         avg(v) FILTER (WHERE optimizer = 'SGD') AS a, avg(v) FILTER (WHERE optimizer = 'AdamW') AS b
+  FROM long GROUP BY ALL),
+f1 AS (SELECT model, dataset, format, transfer_learning, a AS fa, b AS fb FROM piv WHERE measure = 'f1_m'),
+cohorts AS (
+  SELECT f1.*, c.includes_outliers FROM f1, (SELECT unnest([true, false]) AS includes_outliers) c
+  WHERE fa IS NOT NULL AND fb IS NOT NULL AND fa >= 0 AND fb >= 0
+    AND (c.includes_outliers OR (fa >= 0.6 AND fb >= 0.6)))
+SELECT p.model, p.dataset, p.format, p.transfer_learning, c.includes_outliers, p.measure, p.a, p.b,
+       p.b - p.a AS difference,
+       CASE WHEN p.b = 0 THEN NULL ELSE 100 * (p.b - p.a) / p.b END AS relative,
+       CASE WHEN p.a = 0 THEN NULL ELSE p.b / p.a END AS factor,
+       CASE WHEN p.measure = 'loss' AND p.a <> 0 THEN (p.a - p.b) / p.a END AS reduction
+FROM piv p JOIN cohorts c USING (model, dataset, format, transfer_learning)
+WHERE p.a IS NOT NULL AND p.b IS NOT NULL
+"""
+
+GROUP_STATS_SQL = f"""
+WITH r AS ({INGESTED_RESULTS_SQL}),
+cases AS (SELECT * FROM (VALUES ('Pytorch', 0), ('TensorRT-F32', 1), ('TensorRT-F16', 2),
+                                ('TensorRT-INT8', 3)) t(format, i))
+SELECT c.format, max(r.f1_m) AS f1_m_max, avg(r.f1_m) AS f1_m_mean, stddev_samp(r.f1_m) AS f1_m_std,
+       max(r.map50_95_m) AS map50_95_m_max, avg(r.map50_95_m) AS map50_95_m_mean,
+       stddev_samp(r.map50_95_m) AS map50_95_m_std
+FROM cases c LEFT JOIN r ON r.format = c.format
+GROUP BY c.format
+"""
+
+DATASET_STATS_SQL = f"""
+WITH r AS ({INGESTED_RESULTS_SQL})
+SELECT dataset, max(f1_m) AS f1_m_max, avg(f1_m) AS f1_m_mean, stddev_samp(f1_m) AS f1_m_std,
+       max(map50_m) AS map50_m_max, avg(map50_m) AS map50_m_mean, stddev_samp(map50_m) AS map50_m_std,
+       max(map50_95_m) AS map50_95_m_max, avg(map50_95_m) AS map50_95_m_mean,
+       stddev_samp(map50_95_m) AS map50_95_m_std
+FROM r WHERE dataset IS NOT NULL GROUP BY dataset
+"""
