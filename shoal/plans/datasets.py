@@ -71,3 +71,36 @@ def prepare_training_dataset(spark: SparkSession, root: str) -> DataFrame:
     images, annotations, categories = _tables(spark, root)
     labels = D.coco_polygon_labels(D.classify_annotations(images, annotations, categories))
     return D.prepare_training_dataset(images, labels)
+
+
+# DuckDB statements over the same tables that state what some jobs return.
+
+FILTER_CATEGORIES_SQL = """
+SELECT * FROM categories WHERE supercategory IS DISTINCT FROM 'none'
+"""
+
+FILTER_DATASETS_SQL = """
+SELECT * FROM file_index WHERE split IN ('train', 'valid', 'test') AND NOT contains(dataset, 'export')
+"""
+
+FILE_INVENTORY_SQL = """
+WITH f AS (
+  SELECT *, CASE WHEN contains(file_name, '.') THEN lower(regexp_extract(file_name, '\\.([^.]*)$', 1)) ELSE '' END AS ext
+  FROM file_index WHERE kind IN ('images', 'labels'))
+SELECT path, dataset, split, regexp_replace(file_name, '\\.[^.]*$', '') AS stem, ext,
+       CASE WHEN ext IN ('jpg', 'jpeg', 'png', 'gif', 'bmp', 'tiff') THEN 'image'
+            WHEN ext = 'txt' THEN 'label' ELSE 'other' END AS role,
+       size_bytes, size_bytes = 0 AS is_empty
+FROM f
+"""
+
+CLASS_DICTIONARY_SQL = """
+WITH c AS (
+  SELECT dataset, name, split, pos,
+         CASE split WHEN 'train' THEN 0 WHEN 'valid' THEN 1 WHEN 'test' THEN 2 ELSE 3 END AS r
+  FROM categories WHERE supercategory IS DISTINCT FROM 'none' AND NOT contains(dataset, 'export')),
+f AS (SELECT dataset, name, arg_min(split, (r, pos)) AS first_split, min((r, pos)) AS k FROM c GROUP BY ALL)
+SELECT dataset, CAST(row_number() OVER (PARTITION BY dataset ORDER BY k, name) - 1 AS INTEGER) AS class_id,
+       name, first_split
+FROM f
+"""

@@ -119,3 +119,91 @@ def write_manifest(spark: SparkSession, root: str) -> DataFrame:
     return back.select("manifest", "pos", "run_key", "model_name", F.col("hyperparams.freeze").alias("freeze"),
                        F.col("hyperparams.lr0").alias("lr0"), F.col("hyperparams.batch").alias("batch"),
                        "done", "trt32", "trt16", "trt8")
+
+
+# DuckDB statements over the same tables that state what some jobs return.
+
+PENDING_TRAINING_RUNS_SQL = """
+SELECT manifest, pos, run_key, model_name, done IS NULL AS done_missing
+FROM run_manifests WHERE done IS NOT TRUE
+"""
+
+PENDING_TUNES_SQL = """
+SELECT manifest, pos, case_key, model_name, best_results IS NOT NULL AS has_results
+FROM tune_manifests WHERE done IS NOT TRUE
+"""
+
+PARSED_RUN_KEYS_SQL = """
+SELECT run_key,
+       nullif(regexp_extract(run_key, '^(.*)/([^/]*)_([^_/]*)$', 1), '') AS d,
+       nullif(regexp_extract(run_key, '^(.*)/([^/]*)_([^_/]*)$', 2), '') AS mp,
+       nullif(regexp_extract(run_key, '^(.*)/([^/]*)_([^_/]*)$', 3), '') AS o
+FROM (SELECT DISTINCT run_key FROM run_manifests)
+"""
+
+PARSE_RUN_KEY_SQL = f"""
+WITH k AS ({PARSED_RUN_KEYS_SQL}),
+p AS (
+  SELECT run_key, CASE WHEN d IS NOT NULL AND mp IS NOT NULL AND o IS NOT NULL THEN d END AS dataset,
+         CASE WHEN d IS NOT NULL AND mp IS NOT NULL AND o IS NOT NULL THEN nullif(regexp_replace(mp, '\\*$', ''), '') END AS model,
+         CASE WHEN d IS NOT NULL AND mp IS NOT NULL AND o IS NOT NULL THEN ends_with(mp, '*') END AS frozen,
+         CASE WHEN d IS NOT NULL AND mp IS NOT NULL AND o IS NOT NULL THEN o END AS optimizer
+  FROM k)
+SELECT run_key, dataset, model, frozen, optimizer,
+       dataset || '/' || model || CASE WHEN frozen THEN '*' ELSE '' END || '_' || optimizer AS rebuilt
+FROM p
+"""
+
+VALIDATION_TARGETS_SQL = f"""
+WITH k AS ({PARSE_RUN_KEY_SQL}),
+f AS (
+  SELECT manifest, run_key, 'Pytorch' AS format FROM run_manifests WHERE done
+  UNION ALL SELECT manifest, run_key, 'TensorRT-F32' FROM run_manifests WHERE trt32
+  UNION ALL SELECT manifest, run_key, 'TensorRT-F16' FROM run_manifests WHERE trt16
+  UNION ALL SELECT manifest, run_key, 'TensorRT-INT8' FROM run_manifests WHERE trt8)
+SELECT f.manifest, f.run_key, f.format, k.dataset, k.model, k.optimizer, k.frozen AS transfer_learning
+FROM f JOIN k USING (run_key)
+"""
+
+PENDING_EXPORTS_SQL = """
+WITH g AS (
+  SELECT manifest, run_key, 'TensorRT-F32' AS format FROM run_manifests WHERE done AND trt32 IS NOT TRUE
+  UNION ALL SELECT manifest, run_key, 'TensorRT-F16' FROM run_manifests WHERE done AND trt16 IS NOT TRUE
+  UNION ALL SELECT manifest, run_key, 'TensorRT-INT8' FROM run_manifests WHERE done AND trt8 IS NOT TRUE)
+SELECT manifest, run_key, format,
+       EXISTS (SELECT 1 FROM file_index f WHERE f.kind = 'weights'
+               AND ends_with(f.path, '/' || g.run_key || '/weights/best.pt')) AS weights_present
+FROM g
+"""
+
+RUN_STATUS_CURRENT_SQL = """
+WITH e AS (SELECT DISTINCT * FROM run_status)
+SELECT key_kind, key, stage, count(*) AS attempts, coalesce(bool_or(ok), false) AS succeeded,
+       first(ok ORDER BY logged_at DESC, status_id DESC) AS last_ok, max(logged_at) AS last_logged_at,
+       first(detail ORDER BY logged_at DESC, status_id DESC) AS last_detail
+FROM e GROUP BY ALL
+"""
+
+FAILED_STAGES_SQL = """
+WITH e AS (SELECT DISTINCT * FROM run_status)
+SELECT key_kind, key, stage, count(*) FILTER (WHERE ok = false) AS failures,
+       count(*) FILTER (WHERE ok IS NULL) AS open,
+       max(logged_at) FILTER (WHERE ok = false) AS last_failed_at,
+       first(detail ORDER BY logged_at DESC, status_id DESC) FILTER (WHERE ok = false) AS last_detail
+FROM e GROUP BY ALL
+HAVING coalesce(bool_or(ok), false) = false AND count(*) FILTER (WHERE ok = false) > 0
+"""
+
+MERGE_RUN_STATUS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM run_status WHERE key_kind = 'run' AND ok),
+h AS (
+  SELECT manifest, key AS run_key, bool_or(stage = 'train') AS s_done, bool_or(stage = 'export_fp32') AS s_32,
+         bool_or(stage = 'export_fp16') AS s_16, bool_or(stage = 'export_int8') AS s_8
+  FROM e GROUP BY ALL)
+SELECT m.manifest, m.run_key,
+       CASE WHEN h.s_done THEN true ELSE m.done END AS done,
+       CASE WHEN h.s_32 THEN true ELSE m.trt32 END AS trt32,
+       CASE WHEN h.s_16 THEN true ELSE m.trt16 END AS trt16,
+       CASE WHEN h.s_8 THEN true ELSE m.trt8 END AS trt8
+FROM run_manifests m LEFT JOIN h USING (manifest, run_key)
+"""

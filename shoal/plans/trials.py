@@ -110,3 +110,76 @@ def select_by_pattern(spark: SparkSession, root: str) -> DataFrame:
 
 def iterative_range_search(spark: SparkSession, root: str) -> DataFrame:
     return TR.iterative_range_search(epochs(spark, root), params(spark, root))
+
+
+# DuckDB statements over the same tables that state what some jobs return.
+
+CLEAN_EPOCHS_SQL = """
+WITH d AS (SELECT DISTINCT ON (tune, session, trial_dir, training_iteration) * FROM trial_epochs)
+SELECT tune, session, trial_dir,
+       CASE WHEN regexp_matches(split_part(trial_dir, '_', 5), '^[0-9]+$')
+            THEN TRY_CAST(split_part(trial_dir, '_', 5) AS INTEGER) END AS trial_number,
+       training_iteration, logged_at,
+       CASE WHEN precision_m::VARCHAR NOT ILIKE '%nan%' THEN precision_m END AS precision_m,
+       CASE WHEN recall_m::VARCHAR NOT ILIKE '%nan%' THEN recall_m END AS recall_m,
+       CASE WHEN map50_m::VARCHAR NOT ILIKE '%nan%' THEN map50_m END AS map50_m,
+       CASE WHEN map50_95_m::VARCHAR NOT ILIKE '%nan%' THEN map50_95_m END AS map50_95_m,
+       CASE WHEN precision_b::VARCHAR NOT ILIKE '%nan%' THEN precision_b END AS precision_b,
+       CASE WHEN recall_b::VARCHAR NOT ILIKE '%nan%' THEN recall_b END AS recall_b,
+       CASE WHEN map50_b::VARCHAR NOT ILIKE '%nan%' THEN map50_b END AS map50_b,
+       CASE WHEN map50_95_b::VARCHAR NOT ILIKE '%nan%' THEN map50_95_b END AS map50_95_b,
+       CASE WHEN time_this_iter_s::VARCHAR NOT ILIKE '%nan%' THEN time_this_iter_s END AS time_this_iter_s,
+       CASE WHEN box_loss::VARCHAR NOT ILIKE '%nan%' THEN box_loss END AS box_loss
+FROM d
+"""
+
+READ_TRIAL_EPOCHS_SQL = f"""
+SELECT tune, session, trial_dir, trial_number, training_iteration, logged_at, precision_m, recall_m, map50_m,
+       map50_95_m, precision_b, recall_b, map50_b, map50_95_b
+FROM ({CLEAN_EPOCHS_SQL})
+"""
+
+LATEST_SESSION_SQL = f"""
+WITH e AS ({CLEAN_EPOCHS_SQL})
+SELECT tune, session, trial_dir, training_iteration, precision_m, recall_m, map50_m, map50_95_m
+FROM e WHERE (tune, session) IN (SELECT tune, max(session) FROM e GROUP BY tune)
+"""
+
+BEST_EPOCH_SQL = f"""
+WITH e AS ({CLEAN_EPOCHS_SQL}),
+s AS (
+  SELECT *, CASE WHEN precision_m IS NULL OR recall_m IS NULL OR precision_m + recall_m = 0 THEN NULL
+                 ELSE 2 * precision_m * recall_m / (precision_m + recall_m) END AS f1_m
+  FROM e)
+SELECT tune, session, trial_dir, trial_number, training_iteration, f1_m, map50_m, map50_95_m
+FROM s WHERE f1_m IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY tune, session, trial_dir ORDER BY f1_m DESC, training_iteration) = 1
+"""
+
+PARSE_TRIAL_KEYS_SQL = """
+WITH k AS (SELECT DISTINCT tune, trial_dir FROM trial_epochs),
+p AS (SELECT *, string_split(tune, '_') AS parts FROM k)
+SELECT tune, trial_dir,
+       CASE WHEN len(parts) >= 3 THEN array_to_string(parts[1:len(parts) - 2], '_') END AS dataset,
+       CASE WHEN len(parts) >= 3 THEN parts[len(parts) - 1] END AS model,
+       CASE WHEN len(parts) >= 3 THEN parts[len(parts)] END AS optimizer,
+       CASE WHEN regexp_matches(split_part(trial_dir, '_', 5), '^[0-9]+$')
+            THEN TRY_CAST(split_part(trial_dir, '_', 5) AS INTEGER) END AS trial_number
+FROM p
+"""
+
+TUNE_SUMMARY_SQL = f"""
+WITH e AS ({CLEAN_EPOCHS_SQL})
+SELECT tune, count(DISTINCT session) AS n_sessions, count(DISTINCT (session, trial_dir)) AS n_trials,
+       count(*) AS n_epochs, sum(time_this_iter_s) AS train_seconds, max(map50_m) AS best_map50_m,
+       min(logged_at) AS first_at, max(logged_at) AS last_at, max(session) AS latest_session
+FROM e GROUP BY tune
+"""
+
+TRIAL_PROGRESS_CURVE_SQL = f"""
+WITH e AS ({CLEAN_EPOCHS_SQL}),
+l AS (SELECT * FROM e WHERE (tune, session) IN (SELECT tune, max(session) FROM e GROUP BY tune))
+SELECT tune, training_iteration, count(DISTINCT trial_dir) AS n_trials, avg(map50_m) AS mean_map50_m,
+       max(map50_m) AS max_map50_m, avg(box_loss) AS mean_box_loss
+FROM l GROUP BY ALL
+"""

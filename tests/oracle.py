@@ -23,12 +23,12 @@ def duck(root: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if hasattr(v, "tolist"):
         return _norm(v.tolist())
     if isinstance(v, (list, tuple)):
@@ -38,9 +38,27 @@ def _norm(v):
     return v
 
 
+def _key(x):
+    if isinstance(x, float):
+        return (x is None, f"{x:.4f}")
+    if isinstance(x, tuple):
+        return (False, str(tuple(_key(y) for y in x)))
+    return (x is None, str(x))
+
+
 def rows(df: pd.DataFrame, cols) -> list:
     out = [tuple(_norm(r[c]) for c in cols) for _, r in df.iterrows()]
-    return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
+    return sorted(out, key=lambda t: tuple(_key(x) for x in t))
+
+
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, (float, int)) and not isinstance(y, bool):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b) for a, b in zip(x, y))
+    if isinstance(y, float) and isinstance(x, int) and not isinstance(x, bool):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    return x == y
 
 
 def assert_same(spark_df, duck_df: pd.DataFrame) -> None:
@@ -50,5 +68,5 @@ def assert_same(spark_df, duck_df: pd.DataFrame) -> None:
     assert cols == list(duck_df.columns), (cols, list(duck_df.columns))
     a, b = rows(got, cols), rows(duck_df, cols)
     assert len(a) == len(b), (len(a), len(b))
-    diff = [(x, y) for x, y in zip(a, b) if x != y]
+    diff = [(x, y) for x, y in zip(a, b) if not _close(x, y)]
     assert not diff, diff[:5]
