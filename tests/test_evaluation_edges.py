@@ -4,7 +4,7 @@ and a brute-force recomputation."""
 import numpy as np
 from pyspark.sql import functions as F
 
-from shoal.functions.geometry import box_iou_matrix, greedy_match, mask_iou, rasterize
+from shoal.functions.geometry import box_iou_matrix, greedy_match, region_areas, region_iou, ring_edges
 from shoal.operators import evaluation as EV
 
 PRED = ("pred_id bigint, run_key string, format string, dataset string, split string, image_id bigint, "
@@ -25,11 +25,61 @@ def test_box_iou_one_third():
 
 
 def test_mask_iou_of_squares():
-    a = rasterize(square(0, 0, 10))
-    assert mask_iou(a, rasterize(square(0, 0, 10))) == 1.0
-    assert abs(mask_iou(a, rasterize(square(5, 0, 10))) - 50 / 150) < 1e-12
-    assert mask_iou(a, rasterize(square(50, 50, 5))) == 0.0
-    assert rasterize(square(0, 0, 10))[2].sum() == 100
+    a = ring_edges(square(0, 0, 10))
+    assert region_iou(a, ring_edges(square(0, 0, 10))) == 1.0
+    assert abs(region_iou(a, ring_edges(square(5, 0, 10))) - 50 / 150) < 1e-12
+    assert region_iou(a, ring_edges(square(50, 50, 5))) == 0.0
+    assert region_iou(a, ring_edges(square(10, 0, 5))) == 0.0
+    assert region_areas(a, ring_edges(square(0.5, 0.5, 2)))[:2] == (100.0, 4.0)
+
+
+def test_region_areas_exact_shapes():
+    tri = ring_edges([[0.0, 0.0, 4.0, 0.0, 0.0, 3.0]])
+    with_hole = ring_edges(square(0, 0, 10) + square(2, 2, 4))
+    bowtie = ring_edges([[0.0, 0.0, 2.0, 2.0, 2.0, 0.0, 0.0, 2.0]])
+    assert abs(region_areas(tri, np.zeros((0, 4)))[0] - 6.0) < 1e-12
+    assert abs(region_areas(with_hole, ring_edges(square(0, 0, 10)))[0] - 84.0) < 1e-9
+    # the hole is outside the region: a square inside it does not overlap
+    assert region_iou(with_hole, ring_edges(square(3, 3, 2))) == 0.0
+    area, _, inter = region_areas(bowtie, ring_edges(square(0, 0, 1)))
+    assert abs(area - 2.0) < 1e-12 and abs(inter - 0.5) < 1e-12
+    # a rotated square against an axis-aligned one: the overlap is an octagon
+    diamond = ring_edges([[1.0, -0.5, 2.5, 1.0, 1.0, 2.5, -0.5, 1.0]])
+    _, _, inter = region_areas(ring_edges(square(0, 0, 2)), diamond)
+    assert abs(inter - (4 - 4 * 0.125)) < 1e-12
+    assert region_iou(ring_edges([[0.0, 0.0, 1.0, 1.0]]), diamond) == 0.0
+
+
+def test_region_areas_against_brute_force_grid():
+    rng = np.random.default_rng(7)
+    for _ in range(20):
+        polys = []
+        for _ in range(2):
+            n = int(rng.integers(3, 9))
+            ang = np.sort(rng.uniform(0, 2 * np.pi, n))
+            rad = rng.uniform(2, 6, n)
+            c = rng.uniform(4, 8, 2)
+            polys.append([np.ravel(np.column_stack([c[0] + rad * np.cos(ang), c[1] + rad * np.sin(ang)])).tolist()])
+        a, b = (ring_edges(p) for p in polys)
+        area_a, area_b, inter = region_areas(a, b)
+        # brute force: fraction of a fine grid of cell centres inside (even-odd), scaled to area
+        step = 0.02
+        gx, gy = np.meshgrid(np.arange(-1, 15, step) + step / 2, np.arange(-1, 15, step) + step / 2)
+
+        def inside(e):
+            acc = np.zeros(gx.shape, dtype=bool)
+            for x0, y0, x1, y1 in e:
+                cross = (y0 <= gy) != (y1 <= gy)
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    xc = x0 + (gy - y0) * (x1 - x0) / (y1 - y0)
+                acc ^= cross & (gx < xc)
+            return acc
+
+        ia, ib = inside(a), inside(b)
+        cell = step * step
+        assert abs(ia.sum() * cell - area_a) < 0.05 * max(area_a, 1)
+        assert abs(ib.sum() * cell - area_b) < 0.05 * max(area_b, 1)
+        assert abs((ia & ib).sum() * cell - inter) < 0.05 * max(inter, 1)
 
 
 def test_greedy_takes_highest_iou_then_lowest_index():
