@@ -1,9 +1,9 @@
 """Result comparison: pair two cases of one dimension and summarise the change.
 
 The chain is ``pivot_cases`` -> ``pair_cohorts`` -> ``compare_cases`` ->
-``summarize_comparison``; the report operators reuse one pivot for several
-comparisons, so a report costs one aggregation shuffle for the pairing and
-one small one for the summary.
+``summarize_comparison``; the report operators pivot all their pairs in one
+aggregation (``compare_pairs``), so a report costs one aggregation shuffle
+for the pairing and one small one for the summary.
 """
 
 from __future__ import annotations
@@ -152,6 +152,34 @@ def summarize_comparison(comparison: DataFrame, group_col: str, groups: Sequence
                       F.coalesce(F.col("n_pairs"), F.lit(0)).cast("long").alias("n_pairs"), *values)
 
 
+def compare_pairs(results: DataFrame, dimension: str, pairs: Sequence[tuple[str, str, str]],
+                  measures: Sequence[str], thr: float = 0.6, groups: Sequence[str] | None = None,
+                  label_col: str = "pair", cohort_measure: str = "f1_m",
+                  reduction_measures: Sequence[str] = ("loss",)) -> DataFrame:
+    """``compare_cases`` for several (label, a, b) pairs of one dimension in one pass.
+
+    A broadcast table maps each case to its (label, side); a case in several
+    pairs (a shared base) joins once per pair. One aggregation then pivots
+    every pair's two sides, so the whole set costs a single shuffle.
+    """
+    pairs = [(str(label), a, b) for label, a, b in pairs]
+    for _, a, b in pairs:
+        _require_two(a, b)
+    groups = list(groups) if groups is not None else other_dimensions(dimension)
+    wanted = list(dict.fromkeys([*measures, cohort_measure]))
+    sides = literal_table(results.sparkSession,
+                          [(case, label, side) for label, a, b in pairs for case, side in ((a, "a"), (b, "b"))],
+                          f"_case string, {label_col} string, _side string")
+    keep = F.lit(True)
+    for g in groups:
+        keep = keep & F.col(g).isNotNull()
+    rows = results.where(keep).join(sides, F.col(dimension) == F.col("_case"), "inner")
+    pivoted = rows.groupBy(*groups, label_col).agg(*[
+        F.avg(F.when(F.col("_side") == side, F.col(m))).alias(f"{m}_{side}") for m in wanted for side in ("a", "b")])
+    return compare_pivoted(pivoted, [*groups, label_col], "a", "b", measures, thr, cohort_measure,
+                           reduction_measures)
+
+
 def _report(comparisons: DataFrame, label_col: str, labels: Sequence[str], kind: str,
             measures: Sequence[str]) -> DataFrame:
     if kind not in ("difference", "relative", "factor"):
@@ -171,18 +199,11 @@ def format_comparison_report(results: DataFrame, kind: str = "difference", thr:
 
     One comparison per engine on dimension format; from each, the total of
     the thresholded cohort (``includes_outliers`` false), every model included.
-    One shared pivot feeds all comparisons.
     """
-    groups = other_dimensions("format")
-    wanted = list(dict.fromkeys([*measures, "f1_m"]))
-    pivoted = pivot_cases(results, "format", [base, *engines], wanted, groups)
-    parts = [compare_pivoted(pivoted, groups, base, e, measures, thr).withColumn("format", F.lit(e))
-             for e in engines]
-    comparisons = parts[0]
-    for p in parts[1:]:
-        comparisons = comparisons.unionByName(p)
-    comparisons = comparisons.where(~F.col("includes_outliers"))
-    return _report(comparisons, "format", list(engines), kind, measures)
+    comparisons = compare_pairs(results, "format", [(e, base, e) for e in engines], measures, thr,
+                                label_col="_engine")
+    comparisons = comparisons.where(~F.col("includes_outliers")).withColumnRenamed("_engine", "engine")
+    return _report(comparisons, "engine", list(engines), kind, measures).withColumnRenamed("engine", "format")
 
 
 def model_size_report(results: DataFrame, kind: str = "difference", includes_outliers: bool = False,
@@ -195,22 +216,15 @@ def model_size_report(results: DataFrame, kind: str = "difference", includes_out
     (b), grouped by dataset, optimizer, format and transfer learning; the row
     kept is the summary for one cohort and one transfer-learning value.
     """
-    groups = other_dimensions("model")
-    wanted = list(dict.fromkeys([*measures, "f1_m"]))
-    cases = [f"{gen}{s}{suffix}" for s in sizes for gen in (older, newer)]
-    pivoted = pivot_cases(results, "model", cases, wanted, groups)
-    parts = [compare_pivoted(pivoted, groups, f"{older}{s}{suffix}", f"{newer}{s}{suffix}", measures, thr)
-             .withColumn("size", F.lit(s)) for s in sizes]
-    comparisons = parts[0]
-    for p in parts[1:]:
-        comparisons = comparisons.unionByName(p)
+    pairs = [(s, f"{older}{s}{suffix}", f"{newer}{s}{suffix}") for s in sizes]
+    comparisons = compare_pairs(results, "model", pairs, measures, thr, label_col="size")
     comparisons = comparisons.where((F.col("includes_outliers") == F.lit(includes_outliers))
                                     & (F.col("transfer_learning") == F.lit(transfer_learning)))
     return _report(comparisons, "size", list(sizes), kind, measures)
 
 
 __all__ = [
-    "filter_in", "select_unmarked", "pivot_cases", "pair_cohorts", "compare_cases", "compare_pivoted",
+    "filter_in", "select_unmarked", "pivot_cases", "pair_cohorts", "compare_cases", "compare_pivoted", "compare_pairs",
     "summarize_comparison", "format_comparison_report", "model_size_report", "GROUP_DIMENSIONS",
     "VALUE_COLUMNS", "REPORT_MEASURES",
 ]
