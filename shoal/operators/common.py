@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoal.session import materialize
+
 
 def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: T.StructType | str) -> DataFrame:
     """A caller-supplied list (cases, formats, groups) as a small DataFrame.
@@ -24,14 +26,16 @@ def with_global_ordinal(df: DataFrame, order: Sequence[Column | str], name: str
     Rows are range-partitioned and sorted on ``order``; each partition counts
     its rows; a running sum over the per-partition counts (one row per
     partition) gives every partition its offset. The order must be total
-    (unique) for the numbering to be deterministic.
+    (unique) for the numbering to be deterministic. The partitioned rows are
+    checkpointed, as both the counts and the numbering read them: the input
+    is computed once.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     ranged = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
     ranged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
     # monotonically_increasing_id puts the partition index in the upper 31 bits
-    ranged = ranged.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
+    ranged = materialize(ranged.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)))
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",
