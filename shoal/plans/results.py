@@ -246,3 +246,108 @@ SELECT dataset, max(f1_m) AS f1_m_max, avg(f1_m) AS f1_m_mean, stddev_samp(f1_m)
        stddev_samp(map50_95_m) AS map50_95_m_std
 FROM r WHERE dataset IS NOT NULL GROUP BY dataset
 """
+
+PAIR_COHORTS_SQL = f"""
+WITH r AS ({INGESTED_RESULTS_SQL}),
+piv AS (
+  SELECT model, dataset, format, transfer_learning,
+         avg(f1_m) FILTER (WHERE optimizer = 'SGD') AS f1_m_SGD,
+         avg(f1_m) FILTER (WHERE optimizer = 'AdamW') AS f1_m_AdamW
+  FROM r
+  WHERE optimizer IN ('SGD', 'AdamW') AND model IS NOT NULL AND dataset IS NOT NULL AND format IS NOT NULL
+    AND transfer_learning IS NOT NULL
+  GROUP BY ALL)
+SELECT model, dataset, format, transfer_learning, c.includes_outliers, f1_m_SGD, f1_m_AdamW
+FROM piv, (SELECT unnest([true, false]) AS includes_outliers) c
+WHERE f1_m_SGD IS NOT NULL AND f1_m_AdamW IS NOT NULL AND f1_m_SGD >= 0 AND f1_m_AdamW >= 0
+  AND (c.includes_outliers OR (f1_m_SGD >= 0.6 AND f1_m_AdamW >= 0.6))
+"""
+
+# The requested groups of the summary: the 12 model names in report order.
+SUMMARIZE_COMPARISON_SQL = f"""
+WITH cmp AS ({COMPARE_CASES_SQL}),
+g AS (SELECT * FROM (VALUES ('rv8n-seg', 0), ('rv8s-seg', 1), ('rv8m-seg', 2), ('rv8l-seg', 3), ('rv8x-seg', 4),
+                            ('rv9c-seg', 5), ('rv9e-seg', 6), ('rv11n-seg', 7), ('rv11s-seg', 8),
+                            ('rv11m-seg', 9), ('rv11l-seg', 10), ('rv11x-seg', 11)) t(grp, i)),
+m AS (SELECT DISTINCT measure FROM (SELECT unnest(['precision_b', 'recall_b', 'f1_b', 'map50_b', 'map50_95_b',
+        'precision_m', 'recall_m', 'f1_m', 'map50_m', 'map50_95_m', 'fitness', 'preprocess', 'inference', 'loss',
+        'postprocess']) AS measure)),
+c AS (SELECT * FROM (VALUES (true, 0), (false, 1)) t(includes_outliers, ci)),
+frame AS (
+  SELECT c.includes_outliers, m.measure, g.grp, false AS is_total, c.ci * 13 + g.i AS ord FROM c, m, g
+  UNION ALL
+  SELECT c.includes_outliers, m.measure, NULL, true, c.ci * 13 + 12 FROM c, m),
+agg AS (
+  SELECT includes_outliers, measure, model AS grp, false AS is_total, count(*) AS n, avg(difference) AS difference,
+         avg(relative) AS relative, avg(factor) AS factor, avg(reduction) AS reduction
+  FROM cmp GROUP BY includes_outliers, measure, model
+  UNION ALL
+  SELECT includes_outliers, measure, NULL, true, count(*), avg(difference), avg(relative), avg(factor),
+         avg(reduction)
+  FROM cmp GROUP BY includes_outliers, measure)
+SELECT f.includes_outliers, f.measure, f.grp, f.is_total, f.ord::INTEGER AS ord,
+       coalesce(a.n, 0)::BIGINT AS n_pairs, a.difference, a.relative, a.factor, a.reduction
+FROM frame f LEFT JOIN agg a
+  ON a.includes_outliers = f.includes_outliers AND a.measure = f.measure AND a.is_total = f.is_total
+ AND a.grp IS NOT DISTINCT FROM f.grp
+"""
+
+FORMAT_COMPARISON_REPORT_SQL = f"""
+WITH r AS ({INGESTED_RESULTS_SQL}),
+e AS (SELECT * FROM (VALUES ('TensorRT-F32', 0), ('TensorRT-F16', 1), ('TensorRT-INT8', 2)) t(engine, i)),
+piv AS (
+  SELECT format, model, dataset, optimizer, transfer_learning, avg(f1_m) AS f1_m, avg(map50_m) AS map50_m,
+         avg(map50_95_m) AS map50_95_m, avg(fitness) AS fitness, avg(preprocess) AS preprocess,
+         avg(inference) AS inference, avg(postprocess) AS postprocess
+  FROM r
+  WHERE model IS NOT NULL AND dataset IS NOT NULL AND optimizer IS NOT NULL AND transfer_learning IS NOT NULL
+    AND format IN ('Pytorch', 'TensorRT-F32', 'TensorRT-F16', 'TensorRT-INT8')
+  GROUP BY ALL),
+pairs AS (
+  SELECT b.format AS engine, b.f1_m - a.f1_m AS f1_m, b.map50_m - a.map50_m AS map50_m,
+         b.map50_95_m - a.map50_95_m AS map50_95_m, b.fitness - a.fitness AS fitness,
+         b.preprocess - a.preprocess AS preprocess, b.inference - a.inference AS inference,
+         b.postprocess - a.postprocess AS postprocess
+  FROM piv a JOIN piv b USING (model, dataset, optimizer, transfer_learning)
+  WHERE a.format = 'Pytorch' AND b.format <> 'Pytorch' AND a.f1_m >= 0.6 AND b.f1_m >= 0.6)
+SELECT e.engine AS format, avg(p.f1_m) AS f1_m, avg(p.map50_m) AS map50_m, avg(p.map50_95_m) AS map50_95_m,
+       avg(p.fitness) AS fitness, avg(p.preprocess) AS preprocess, avg(p.inference) AS inference,
+       avg(p.postprocess) AS postprocess
+FROM e LEFT JOIN pairs p ON p.engine = e.engine
+GROUP BY e.engine, e.i
+"""
+
+MODEL_SIZE_REPORT_SQL = f"""
+WITH r AS ({INGESTED_RESULTS_SQL}),
+s AS (SELECT * FROM (VALUES ('n', 0), ('s', 1), ('m', 2), ('l', 3), ('x', 4)) t(size, i)),
+piv AS (
+  SELECT model, dataset, optimizer, format, transfer_learning, avg(f1_m) AS f1_m, avg(map50_m) AS map50_m,
+         avg(map50_95_m) AS map50_95_m, avg(fitness) AS fitness, avg(preprocess) AS preprocess,
+         avg(inference) AS inference, avg(postprocess) AS postprocess
+  FROM r
+  WHERE model IS NOT NULL AND dataset IS NOT NULL AND optimizer IS NOT NULL AND format IS NOT NULL
+    AND transfer_learning IS NOT NULL
+  GROUP BY ALL),
+pairs AS (
+  SELECT s.size, b.f1_m - a.f1_m AS f1_m, b.map50_m - a.map50_m AS map50_m,
+         b.map50_95_m - a.map50_95_m AS map50_95_m, b.fitness - a.fitness AS fitness,
+         b.preprocess - a.preprocess AS preprocess, b.inference - a.inference AS inference,
+         b.postprocess - a.postprocess AS postprocess
+  FROM s JOIN piv a ON a.model = 'rv8' || s.size || '-seg'
+  JOIN piv b ON b.model = 'rv11' || s.size || '-seg' AND b.dataset = a.dataset AND b.optimizer = a.optimizer
+   AND b.format = a.format AND b.transfer_learning = a.transfer_learning
+  WHERE a.f1_m >= 0.6 AND b.f1_m >= 0.6 AND NOT a.transfer_learning)
+SELECT s.size, avg(p.f1_m) AS f1_m, avg(p.map50_m) AS map50_m, avg(p.map50_95_m) AS map50_95_m,
+       avg(p.fitness) AS fitness, avg(p.preprocess) AS preprocess, avg(p.inference) AS inference,
+       avg(p.postprocess) AS postprocess
+FROM s LEFT JOIN pairs p ON p.size = s.size
+GROUP BY s.size, s.i
+"""
+
+APPEND_RESULTS_SQL = """
+SELECT source_file, model, dataset, optimizer, format, f1_m, preprocess, inference, loss, postprocess
+FROM val_results
+UNION ALL
+SELECT NULL, NULL, dataset, NULL, format, NULL, avg(preprocess), avg(inference), avg(loss), avg(postprocess)
+FROM speed_log GROUP BY run_key, format, dataset
+"""

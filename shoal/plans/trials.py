@@ -183,3 +183,32 @@ SELECT tune, training_iteration, count(DISTINCT trial_dir) AS n_trials, avg(map5
        max(map50_m) AS max_map50_m, avg(box_loss) AS mean_box_loss
 FROM l GROUP BY ALL
 """
+
+TOP_TRIALS_SQL = f"""
+WITH e AS ({CLEAN_EPOCHS_SQL}),
+l AS (SELECT * FROM e WHERE (tune, session) IN (SELECT tune, max(session) FROM e GROUP BY tune)),
+s AS (
+  SELECT *, CASE WHEN precision_m IS NULL OR recall_m IS NULL OR precision_m + recall_m = 0 THEN NULL
+                 ELSE 2 * precision_m * recall_m / (precision_m + recall_m) END AS f1_m
+  FROM l),
+b AS (
+  SELECT * FROM s WHERE f1_m IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY tune, session, trial_dir ORDER BY f1_m DESC, training_iteration) = 1),
+k AS (
+  SELECT *, row_number() OVER (PARTITION BY tune, session
+                               ORDER BY f1_m DESC, trial_number ASC NULLS LAST, trial_dir) AS rank
+  FROM b)
+SELECT tune, session, rank::INTEGER AS rank, trial_dir, trial_number, training_iteration, f1_m, map50_m, map50_95_m
+FROM k WHERE rank <= 2
+"""
+
+BEST_TRIAL_SQL = f"""
+WITH e AS ({CLEAN_EPOCHS_SQL}),
+l AS (SELECT * FROM e WHERE (tune, session) IN (SELECT tune, max(session) FROM e GROUP BY tune))
+SELECT tune, session, trial_dir, trial_number, training_iteration, precision_m, recall_m, map50_m, map50_95_m,
+       CASE WHEN precision_m IS NULL OR recall_m IS NULL OR precision_m + recall_m = 0 THEN 0.0
+            ELSE 2 * precision_m * recall_m / (precision_m + recall_m) END AS f1_m
+FROM l WHERE map50_m IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY tune
+                           ORDER BY map50_m DESC, trial_number ASC NULLS LAST, trial_dir, training_iteration) = 1
+"""

@@ -14,6 +14,11 @@ CASES = [
     (pr.compare_cases, pr.COMPARE_CASES_SQL),
     (pr.group_stats, pr.GROUP_STATS_SQL),
     (pr.dataset_stats, pr.DATASET_STATS_SQL),
+    (pr.pair_cohorts, pr.PAIR_COHORTS_SQL),
+    (pr.summarize_comparison, pr.SUMMARIZE_COMPARISON_SQL),
+    (pr.format_comparison_report, pr.FORMAT_COMPARISON_REPORT_SQL),
+    (pr.model_size_report, pr.MODEL_SIZE_REPORT_SQL),
+    (pr.append_results, pr.APPEND_RESULTS_SQL),
 ]
 
 
