@@ -207,3 +207,28 @@ SELECT m.manifest, m.run_key,
        CASE WHEN h.s_8 THEN true ELSE m.trt8 END AS trt8
 FROM run_manifests m LEFT JOIN h USING (manifest, run_key)
 """
+
+READ_RUN_MANIFESTS_SQL = f"""
+WITH k AS ({PARSE_RUN_KEY_SQL})
+SELECT m.manifest, m.pos, m.run_key, k.dataset, k.model, k.frozen, k.optimizer, m.hyperparams.lr0 AS lr0,
+       m.hyperparams.freeze AS freeze, m.hyperparams.epochs AS epochs, m.hyperparams.batch AS batch,
+       m.done, m.done IS NULL AS done_missing, m.trt32, m.trt16, m.trt8
+FROM run_manifests m JOIN (SELECT DISTINCT * FROM k) k USING (run_key)
+WHERE k.dataset IS NOT NULL
+"""
+
+# Backbone depth per model family: rv8 10, rv9 12, rv11 11.
+DERIVE_PARAMS_SQL = f"""
+WITH k AS (SELECT DISTINCT * FROM ({PARSE_RUN_KEY_SQL})),
+d AS (
+  SELECT m.manifest, m.run_key, k.optimizer,
+         CASE WHEN k.optimizer = 'AdamW' THEN 0.001 ELSE 0.01 END AS lr0_derived,
+         CASE WHEN k.frozen THEN CASE regexp_extract(k.model, '^(rv[0-9]+)[a-z]-seg$', 1)
+                                   WHEN 'rv8' THEN 10 WHEN 'rv9' THEN 12 WHEN 'rv11' THEN 11 END END::INTEGER
+           AS freeze_derived,
+         m.hyperparams.lr0 AS s_lr0, m.hyperparams.freeze AS s_freeze
+  FROM run_manifests m LEFT JOIN k USING (run_key))
+SELECT manifest, run_key, optimizer, lr0_derived, freeze_derived,
+       NOT (s_lr0 IS NOT DISTINCT FROM lr0_derived AND s_freeze IS NOT DISTINCT FROM freeze_derived) AS differs
+FROM d
+"""

@@ -351,3 +351,17 @@ UNION ALL
 SELECT NULL, NULL, dataset, NULL, format, NULL, avg(preprocess), avg(inference), avg(loss), avg(postprocess)
 FROM speed_log GROUP BY run_key, format, dataset
 """
+
+MODEL_FAMILY_STATS_SQL = f"""
+WITH r AS ({INGESTED_RESULTS_SQL}),
+f AS (SELECT * FROM (VALUES ('rv8', 'rv8n-seg'), ('rv8', 'rv8s-seg'), ('rv8', 'rv8m-seg'), ('rv8', 'rv8l-seg'),
+                            ('rv8', 'rv8x-seg'), ('rv9', 'rv9c-seg'), ('rv9', 'rv9e-seg'), ('rv11', 'rv11n-seg'),
+                            ('rv11', 'rv11s-seg'), ('rv11', 'rv11m-seg'), ('rv11', 'rv11l-seg'),
+                            ('rv11', 'rv11x-seg')) t(family, model))
+SELECT f.family, f.model, max(r.f1_m) AS f1_m_max, avg(r.f1_m) AS f1_m_mean, stddev_samp(r.f1_m) AS f1_m_std,
+       max(r.map50_m) AS map50_m_max, avg(r.map50_m) AS map50_m_mean, stddev_samp(r.map50_m) AS map50_m_std,
+       max(r.map50_95_m) AS map50_95_m_max, avg(r.map50_95_m) AS map50_95_m_mean,
+       stddev_samp(r.map50_95_m) AS map50_95_m_std
+FROM f LEFT JOIN r ON r.model = f.model
+GROUP BY f.family, f.model
+"""

@@ -212,3 +212,37 @@ FROM l WHERE map50_m IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY tune
                            ORDER BY map50_m DESC, trial_number ASC NULLS LAST, trial_dir, training_iteration) = 1
 """
+
+LEADERBOARD_WIDE_SQL = f"""
+WITH t AS ({TOP_TRIALS_SQL}),
+tunes AS (SELECT case_key AS tune FROM tune_manifests UNION SELECT tune FROM trial_epochs),
+names AS (
+  SELECT case_key AS tune, model_name FROM tune_manifests
+  QUALIFY row_number() OVER (PARTITION BY case_key ORDER BY manifest, pos) = 1),
+w AS (
+  SELECT tune, max(trial_number) FILTER (WHERE rank = 1) AS trial_1, max(trial_number) FILTER (WHERE rank = 2) AS trial_2,
+         max(f1_m) FILTER (WHERE rank = 1) AS f1_m_1, max(f1_m) FILTER (WHERE rank = 2) AS f1_m_2,
+         max(map50_m) FILTER (WHERE rank = 1) AS map50_m_1, max(map50_m) FILTER (WHERE rank = 2) AS map50_m_2,
+         max(map50_95_m) FILTER (WHERE rank = 1) AS map50_95_m_1,
+         max(map50_95_m) FILTER (WHERE rank = 2) AS map50_95_m_2
+  FROM t GROUP BY tune)
+SELECT tunes.tune, coalesce(names.model_name, tunes.tune) AS name, trial_1, trial_2, f1_m_1, f1_m_2,
+       map50_m_1, map50_m_2, map50_95_m_1, map50_95_m_2
+FROM tunes LEFT JOIN names USING (tune) LEFT JOIN w USING (tune)
+"""
+
+LEADERBOARD_LONG_SQL = f"""
+WITH w AS ({LEADERBOARD_WIDE_SQL}),
+l AS (
+  SELECT tune, 1 AS rank, trial_1 AS trial_number, f1_m_1 AS f1_m, map50_m_1 AS map50_m, map50_95_m_1 AS map50_95_m
+  FROM w
+  UNION ALL
+  SELECT tune, 2, trial_2, f1_m_2, map50_m_2, map50_95_m_2 FROM w),
+p AS (SELECT *, string_split(tune, '_') AS parts FROM l)
+SELECT tune, rank::INTEGER AS rank, (row_number() OVER (ORDER BY tune, rank))::INTEGER AS row_number,
+       CASE WHEN len(parts) >= 3 THEN array_to_string(parts[1:len(parts) - 2], '_') END AS dataset,
+       CASE WHEN len(parts) >= 3 THEN parts[len(parts) - 1] END AS model,
+       CASE WHEN len(parts) >= 3 THEN parts[len(parts)] END AS optimizer,
+       trial_number, f1_m, map50_m, map50_95_m
+FROM p
+"""

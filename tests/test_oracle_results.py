@@ -19,6 +19,7 @@ CASES = [
     (pr.format_comparison_report, pr.FORMAT_COMPARISON_REPORT_SQL),
     (pr.model_size_report, pr.MODEL_SIZE_REPORT_SQL),
     (pr.append_results, pr.APPEND_RESULTS_SQL),
+    (pr.model_family_stats, pr.MODEL_FAMILY_STATS_SQL),
 ]
 
 
