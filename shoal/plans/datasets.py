@@ -104,3 +104,54 @@ SELECT dataset, CAST(row_number() OVER (PARTITION BY dataset ORDER BY k, name) -
        name, first_split
 FROM f
 """
+
+# Every distinct annotation with its reject reason (NULL when accepted) and label fields.
+CLASSIFIED_ANNOTATIONS_SQL = f"""
+WITH ann AS (SELECT DISTINCT ON (dataset, split, annotation_id) * FROM annotations),
+img AS (SELECT DISTINCT ON (dataset, split, image_id) dataset, split, image_id, file_name, width, height FROM images),
+cats AS (SELECT DISTINCT ON (dataset, split, category_id) dataset, split, category_id, name, supercategory
+         FROM categories),
+dict AS ({CLASS_DICTIONARY_SQL}),
+j AS (
+  SELECT a.dataset, a.split, a.annotation_id, a.image_id, a.category_id, a.iscrowd, a.segmentation,
+         i.image_id IS NOT NULL AS has_img, i.file_name, i.width, i.height,
+         c.category_id IS NOT NULL AS has_cat, c.supercategory, d.class_id,
+         TRY_CAST(TRY_CAST(a.segmentation AS JSON) AS DOUBLE[][]) AS rings
+  FROM ann a LEFT JOIN img i USING (dataset, split, image_id)
+  LEFT JOIN cats c USING (dataset, split, category_id)
+  LEFT JOIN dict d ON d.dataset = a.dataset AND d.name = c.name)
+SELECT *,
+       CASE WHEN NOT has_img THEN 'no_image'
+            WHEN supercategory = 'none' THEN 'group_category'
+            WHEN NOT has_cat THEN 'unknown_category'
+            WHEN width IS NULL OR height IS NULL THEN 'missing_size'
+            WHEN iscrowd = 1 OR starts_with(ltrim(segmentation), '{{') THEN 'crowd_or_rle'
+            WHEN segmentation IS NULL OR rings IS NULL OR len(rings) = 0 THEN 'no_shape'
+            WHEN list_bool_or(list_transform(rings, lambda r: coalesce(len(r), 0) < 6)) THEN 'degenerate'
+       END AS reason
+FROM j
+"""
+
+COCO_POLYGON_LABELS_SQL = f"""
+SELECT dataset, split, annotation_id, image_id, regexp_replace(file_name, '\\.[^.]*$', '') AS stem,
+       class_id::INTEGER AS class_id, len(rings)::INTEGER AS n_rings,
+       list_transform(flatten(rings), lambda v, i: CASE WHEN i % 2 = 1 THEN v / width ELSE v / height END) AS points
+FROM ({CLASSIFIED_ANNOTATIONS_SQL}) WHERE reason IS NULL
+"""
+
+ANNOTATION_REJECTS_SQL = f"""
+SELECT dataset, split, annotation_id, image_id, category_id, reason
+FROM ({CLASSIFIED_ANNOTATIONS_SQL}) WHERE reason IS NOT NULL
+"""
+
+CLASS_INSTANCE_COUNTS_SQL = f"""
+WITH l AS ({COCO_POLYGON_LABELS_SQL}),
+dict AS ({CLASS_DICTIONARY_SQL}),
+splits AS (SELECT dataset, split FROM images UNION SELECT dataset, split FROM categories),
+c AS (SELECT dataset, split, class_id, count(*) AS n_instances, count(DISTINCT image_id) AS n_images
+      FROM l GROUP BY ALL)
+SELECT s.dataset, s.split, d.class_id, d.name, coalesce(c.n_instances, 0) AS n_instances,
+       coalesce(c.n_images, 0) AS n_images
+FROM splits s JOIN dict d ON d.dataset = s.dataset
+LEFT JOIN c ON c.dataset = s.dataset AND c.split = s.split AND c.class_id = d.class_id
+"""
