@@ -222,7 +222,7 @@ DERIVE_PARAMS_SQL = f"""
 WITH k AS (SELECT DISTINCT * FROM ({PARSE_RUN_KEY_SQL})),
 d AS (
   SELECT m.manifest, m.run_key, k.optimizer,
-         CASE WHEN k.optimizer = 'AdamW' THEN 0.001 ELSE 0.01 END AS lr0_derived,
+         CASE WHEN k.optimizer = 'AdamW' THEN 0.001::DOUBLE ELSE 0.01::DOUBLE END AS lr0_derived,
          CASE WHEN k.frozen THEN CASE regexp_extract(k.model, '^(rv[0-9]+)[a-z]-seg$', 1)
                                    WHEN 'rv8' THEN 10 WHEN 'rv9' THEN 12 WHEN 'rv11' THEN 11 END END::INTEGER
            AS freeze_derived,

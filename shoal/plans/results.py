@@ -365,3 +365,15 @@ SELECT f.family, f.model, max(r.f1_m) AS f1_m_max, avg(r.f1_m) AS f1_m_mean, std
 FROM f LEFT JOIN r ON r.model = f.model
 GROUP BY f.family, f.model
 """
+
+# The group order of the chart: the 12 model names.
+MEAN_CURVE_SQL = f"""
+WITH r AS ({INGESTED_RESULTS_SQL}),
+g AS (SELECT * FROM (VALUES ('rv8n-seg', 0), ('rv8s-seg', 1), ('rv8m-seg', 2), ('rv8l-seg', 3), ('rv8x-seg', 4),
+                            ('rv9c-seg', 5), ('rv9e-seg', 6), ('rv11n-seg', 7), ('rv11s-seg', 8),
+                            ('rv11m-seg', 9), ('rv11l-seg', 10), ('rv11x-seg', 11)) t(model, i)),
+s AS (SELECT DISTINCT format FROM r WHERE format IS NOT NULL)
+SELECT s.format, g.model, g.i::INTEGER AS ord, avg(r.f1_m) AS value
+FROM s CROSS JOIN g LEFT JOIN r ON r.format = s.format AND r.model = g.model
+GROUP BY s.format, g.model, g.i
+"""

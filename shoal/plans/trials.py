@@ -246,3 +246,72 @@ SELECT tune, rank::INTEGER AS rank, (row_number() OVER (ORDER BY tune, rank))::I
        trial_number, f1_m, map50_m, map50_95_m
 FROM p
 """
+
+READ_TRIAL_PARAMS_SQL = """
+SELECT tune, session, trial_dir,
+       CASE WHEN regexp_matches(split_part(trial_dir, '_', 5), '^[0-9]+$')
+            THEN TRY_CAST(split_part(trial_dir, '_', 5) AS INTEGER) END AS trial_number,
+       json_extract_string(params_json, '$.data') AS data,
+       TRY_CAST(json_extract(params_json, '$.epochs') AS INTEGER) AS epochs,
+       TRY_CAST(json_extract(params_json, '$.batch') AS INTEGER) AS batch,
+       json_extract_string(params_json, '$.optimizer') AS optimizer,
+       TRY_CAST(json_extract(params_json, '$.lr0') AS DOUBLE) AS lr0,
+       TRY_CAST(json_extract(params_json, '$.lrf') AS DOUBLE) AS lrf,
+       TRY_CAST(json_extract(params_json, '$.momentum') AS DOUBLE) AS momentum,
+       TRY_CAST(json_extract(params_json, '$.weight_decay') AS DOUBLE) AS weight_decay,
+       TRY_CAST(json_extract(params_json, '$.warmup_epochs') AS DOUBLE) AS warmup_epochs,
+       TRY_CAST(json_extract(params_json, '$.warmup_momentum') AS DOUBLE) AS warmup_momentum
+FROM trial_params
+WHERE CASE WHEN coalesce(json_valid(params_json), false) THEN json_type(params_json) = 'OBJECT' ELSE false END
+"""
+
+TRIAL_PARAMS_REJECTS_SQL = """
+SELECT tune, session, trial_dir,
+       CASE WHEN coalesce(json_valid(params_json), false) THEN 'not_an_object' ELSE 'invalid_json' END AS reason
+FROM trial_params
+WHERE NOT CASE WHEN coalesce(json_valid(params_json), false) THEN json_type(params_json) = 'OBJECT' ELSE false END
+"""
+
+ATTACH_PARAMS_SQL = f"""
+WITH t AS ({TOP_TRIALS_SQL}), p AS ({READ_TRIAL_PARAMS_SQL})
+SELECT t.tune, t.session, t.rank, t.trial_number, t.f1_m, p.tune IS NOT NULL AS params_ok, p.lr0, p.lrf,
+       p.momentum, p.weight_decay, p.warmup_epochs, p.warmup_momentum, p.batch
+FROM t LEFT JOIN p ON p.tune = t.tune AND p.session = t.session AND p.trial_dir = t.trial_dir
+"""
+
+# Clamps of the narrowed ranges, per search parameter: lr0 0.0005..0.01, lrf 0.01..0.5,
+# momentum 0.6..0.98, weight_decay 0..0.001, warmup_epochs 0..5, warmup_momentum 0..0.95.
+NARROW_RANGES_SQL = f"""
+WITH a AS ({ATTACH_PARAMS_SQL}),
+per AS (
+  SELECT tune, bool_or(rank = 2) AS has2,
+         max(lr0) FILTER (WHERE rank = 1) AS lr0_1, max(lr0) FILTER (WHERE rank = 2) AS lr0_2,
+         max(lrf) FILTER (WHERE rank = 1) AS lrf_1, max(lrf) FILTER (WHERE rank = 2) AS lrf_2,
+         max(momentum) FILTER (WHERE rank = 1) AS momentum_1, max(momentum) FILTER (WHERE rank = 2) AS momentum_2,
+         max(weight_decay) FILTER (WHERE rank = 1) AS weight_decay_1,
+         max(weight_decay) FILTER (WHERE rank = 2) AS weight_decay_2,
+         max(warmup_epochs) FILTER (WHERE rank = 1) AS warmup_epochs_1,
+         max(warmup_epochs) FILTER (WHERE rank = 2) AS warmup_epochs_2,
+         max(warmup_momentum) FILTER (WHERE rank = 1) AS warmup_momentum_1,
+         max(warmup_momentum) FILTER (WHERE rank = 2) AS warmup_momentum_2
+  FROM a GROUP BY tune),
+long AS (
+  SELECT tune, 'lr0' AS param, lr0_1 AS v1, CASE WHEN has2 THEN lr0_2 ELSE lr0_1 END AS v2,
+         0.0005::DOUBLE AS lo, 0.01::DOUBLE AS hi FROM per
+  UNION ALL SELECT tune, 'lrf', lrf_1, CASE WHEN has2 THEN lrf_2 ELSE lrf_1 END, 0.01::DOUBLE, 0.5::DOUBLE FROM per
+  UNION ALL SELECT tune, 'momentum', momentum_1, CASE WHEN has2 THEN momentum_2 ELSE momentum_1 END,
+         0.6::DOUBLE, 0.98::DOUBLE FROM per
+  UNION ALL SELECT tune, 'weight_decay', weight_decay_1, CASE WHEN has2 THEN weight_decay_2 ELSE weight_decay_1 END,
+         0.0::DOUBLE, 0.001::DOUBLE FROM per
+  UNION ALL SELECT tune, 'warmup_epochs', warmup_epochs_1,
+         CASE WHEN has2 THEN warmup_epochs_2 ELSE warmup_epochs_1 END, 0.0::DOUBLE, 5.0::DOUBLE FROM per
+  UNION ALL SELECT tune, 'warmup_momentum', warmup_momentum_1,
+         CASE WHEN has2 THEN warmup_momentum_2 ELSE warmup_momentum_1 END, 0.0::DOUBLE, 0.95::DOUBLE FROM per),
+v AS (SELECT tune, param, coalesce(v1, 0.0::DOUBLE) AS v1, coalesce(v2, 0.0::DOUBLE) AS v2, lo, hi FROM long),
+r AS (
+  SELECT tune, param, v1, v2,
+         greatest(least(v1, v2) - 0.1::DOUBLE * abs(least(v1, v2)), lo) AS low,
+         least(greatest(v1, v2) + 0.1::DOUBLE * abs(greatest(v1, v2)), hi) AS high
+  FROM v)
+SELECT tune, param, v1, v2, low, high, low <= high AS is_valid FROM r
+"""

@@ -20,6 +20,7 @@ CASES = [
     (pr.model_size_report, pr.MODEL_SIZE_REPORT_SQL),
     (pr.append_results, pr.APPEND_RESULTS_SQL),
     (pr.model_family_stats, pr.MODEL_FAMILY_STATS_SQL),
+    (pr.mean_curve, pr.MEAN_CURVE_SQL),
 ]
 
 
