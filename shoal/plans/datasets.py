@@ -155,3 +155,39 @@ SELECT s.dataset, s.split, d.class_id, d.name, coalesce(c.n_instances, 0) AS n_i
 FROM splits s JOIN dict d ON d.dataset = s.dataset
 LEFT JOIN c ON c.dataset = s.dataset AND c.split = s.split AND c.class_id = d.class_id
 """
+
+# Image extensions that qualify for the labelled-only variant, in preference order.
+LABELLED_ONLY_DATASET_SQL = f"""
+WITH f AS (SELECT * FROM ({FILTER_DATASETS_SQL}) WHERE kind IN ('images', 'labels')),
+lab AS (
+  SELECT dataset, regexp_replace(file_name, '\\.txt$', '') AS stem, file_name, path
+  FROM f WHERE split = 'train' AND kind = 'labels' AND ends_with(file_name, '.txt')),
+img AS (
+  SELECT dataset, regexp_replace(file_name, '\\.[^.]*$', '') AS stem, file_name, path,
+         CASE regexp_extract(file_name, '\\.([^.]*)$', 1) WHEN 'jpg' THEN 0 WHEN 'jpeg' THEN 1 WHEN 'png' THEN 2
+              WHEN 'bmp' THEN 3 END AS pref
+  FROM f WHERE split = 'train' AND kind = 'images' AND contains(file_name, '.')),
+pick AS (
+  SELECT i.* FROM img i JOIN lab l ON l.dataset = i.dataset AND l.stem = i.stem WHERE i.pref IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY i.dataset, i.stem ORDER BY i.pref) = 1),
+out AS (
+  SELECT dataset, 'train' AS split, 'images' AS kind, file_name, path FROM pick
+  UNION ALL
+  SELECT l.dataset, 'train', 'labels', l.file_name, l.path FROM lab l JOIN pick p ON p.dataset = l.dataset AND p.stem = l.stem
+  UNION ALL
+  SELECT dataset, split, kind, file_name, path FROM f WHERE split IN ('valid', 'test'))
+SELECT dataset || '_LO' AS dataset, split, kind, file_name, path AS source_path FROM out
+"""
+
+MERGED_SPLIT_DATASET_SQL = f"""
+WITH f AS (SELECT * FROM ({FILTER_DATASETS_SQL}) WHERE kind IN ('images', 'labels')),
+c AS (
+  SELECT *, CASE split WHEN 'valid' THEN 0 WHEN 'train' THEN 1 ELSE 2 END AS pref FROM f
+  QUALIFY row_number() OVER (PARTITION BY dataset, kind, file_name ORDER BY pref) = 1),
+labs AS (SELECT dataset, file_name, split AS label_split FROM c WHERE kind = 'labels')
+SELECT 'export_' || c.dataset AS dataset, 'train' AS split, c.kind, c.file_name, c.split AS source_split,
+       c.path AS source_path,
+       CASE WHEN c.kind = 'images' THEN coalesce(l.label_split <> c.split, false) ELSE false END AS mixed_sources
+FROM c LEFT JOIN labs l
+  ON c.kind = 'images' AND l.dataset = c.dataset AND l.file_name = regexp_replace(c.file_name, '\\.[^.]*$', '') || '.txt'
+"""

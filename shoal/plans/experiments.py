@@ -232,3 +232,9 @@ SELECT manifest, run_key, optimizer, lr0_derived, freeze_derived,
        NOT (s_lr0 IS NOT DISTINCT FROM lr0_derived AND s_freeze IS NOT DISTINCT FROM freeze_derived) AS differs
 FROM d
 """
+
+WRITE_MANIFEST_SQL = """
+SELECT manifest, pos, run_key, model_name, hyperparams.freeze AS freeze, hyperparams.lr0 AS lr0,
+       hyperparams.batch AS batch, done, trt32, trt16, trt8
+FROM run_manifests
+"""

@@ -315,3 +315,11 @@ r AS (
   FROM v)
 SELECT tune, param, v1, v2, low, high, low <= high AS is_valid FROM r
 """
+
+TRIAL_LEADERBOARD_SQL = f"""
+WITH t AS ({TOP_TRIALS_SQL}), p AS ({READ_TRIAL_PARAMS_SQL})
+SELECT t.tune, t.rank, t.session, t.trial_number, t.training_iteration, t.f1_m, t.map50_m, t.map50_95_m,
+       p.tune IS NOT NULL AS params_ok, p.lr0, p.lrf, p.momentum, p.weight_decay, p.warmup_epochs,
+       p.warmup_momentum
+FROM t LEFT JOIN p ON p.tune = t.tune AND p.session = t.session AND p.trial_dir = t.trial_dir
+"""
