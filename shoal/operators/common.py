@@ -47,6 +47,35 @@ def with_global_ordinal(df: DataFrame, order: Sequence[Column | str], name: str
     ).drop("_pid", "_mid", "_local", "_off")
 
 
+def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], values: Sequence[str],
+                 partitions: int | None = None) -> DataFrame:
+    """Add ``<value>_cum``: the inclusive running sum of each value within groups of ``keys`` in ``order``
+    (NULL values count as 0).
+
+    A group is never gathered into one task: rows are range-partitioned on
+    keys and order, so a large group spans many partitions. Each partition
+    sums its slice of every group it holds; totals per (partition, group),
+    one row each, give every slice the sum of the slices before it. The
+    order must be total within a group for the sums to be deterministic. The
+    partitioned rows are checkpointed, so both steps read the same slices.
+    """
+    keys = list(keys)
+    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # checkpointed: the slice sums and the totals must see the same partitions
+    ranged = materialize(df.repartitionByRange(n, *[F.col(k) for k in keys], *order_cols).withColumn(
+        "_pid", F.spark_partition_id()))
+    slice_w = Window.partitionBy("_pid", *keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.select("*", *[F.sum(v).over(slice_w).alias(f"_l_{v}") for v in values])
+    totals = ranged.groupBy("_pid", *keys).agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", *keys, *[
+        F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0)).alias(f"_o_{v}") for v in values])
+    out = local.join(offsets, ["_pid", *keys], "inner")
+    return out.select(*df.columns, *[(F.coalesce(F.col(f"_l_{v}"), F.lit(0)) + F.col(f"_o_{v}")).alias(f"{v}_cum")
+                                     for v in values])
+
+
 def first_by(order: Sequence[Column], value: Column) -> Column:
     """Aggregate: ``value`` of the row with the smallest ``order`` tuple.
 

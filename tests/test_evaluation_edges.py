@@ -144,3 +144,19 @@ def test_average_precision_matches_brute_force(spark):
     expected = brute_ap(np.array([h for _, _, h in rows], dtype=float), len(gts))
     got = EV.average_precision(matches, gt_df).where(F.col("kind") == "B").collect()[0].map50
     assert abs(got - expected) < 1e-9
+
+
+def test_running_sums_split_a_hot_group_like_a_window(spark):
+    from pyspark.sql import Window
+
+    from shoal.operators.common import running_sums
+    rng = np.random.default_rng(3)
+    # one group holds most rows, so the range partitions cut through it; "b" has a single row
+    rows = [("hot" if i % 10 else "cold", float(rng.integers(0, 20)), i, int(rng.integers(0, 2))) for i in range(400)]
+    rows.append(("b", 0.5, 1000, 1))
+    rows += [("hot", 3.0, 1001, None), ("nulls", 1.0, 1002, None)]
+    df = spark.createDataFrame(rows, "g string, conf double, id int, v int")
+    got = running_sums(df, ["g"], [F.col("conf").desc(), F.col("id")], ["v"], partitions=7)
+    w = Window.partitionBy("g").orderBy(F.col("conf").desc(), F.col("id")).rowsBetween(Window.unboundedPreceding, 0)
+    want = df.withColumn("v_cum", F.sum(F.coalesce("v", F.lit(0))).over(w))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
