@@ -160,3 +160,22 @@ def test_running_sums_split_a_hot_group_like_a_window(spark):
     w = Window.partitionBy("g").orderBy(F.col("conf").desc(), F.col("id")).rowsBetween(Window.unboundedPreceding, 0)
     want = df.withColumn("v_cum", F.sum(F.coalesce("v", F.lit(0))).over(w))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_unscorable_variants_match_the_failures_of_a_full_evaluation(spark):
+    gt = spark.createDataFrame([("d", 1, 10, 0, [0.0, 0.0, 10.0, 10.0], square(0, 0, 10))], GT)
+    preds = spark.createDataFrame([
+        (1, "d/m_SGD", "Pytorch", "d", "valid", 1, 0, 0.9, [0.0, 0.0, 10.0, 10.0], square(0, 0, 10)),
+        # a run key without an optimizer part, and a dataset with no ground truth
+        (2, "d/m", "Pytorch", "d", "valid", 1, 0, 0.8, [0.0, 0.0, 10.0, 10.0], square(0, 0, 10)),
+        (3, "e/m_SGD", "TensorRT-F16", "e", "valid", 1, 0, 0.7, [0.0, 0.0, 10.0, 10.0], square(0, 0, 10)),
+    ], PRED)
+    variants = preds.select("run_key", "format", "dataset").distinct()
+    speed = spark.createDataFrame([("d/m_SGD", "Pytorch", 1, 1.0, 2.0, 0.0, 1.0)],
+                                  "run_key string, format string, image_id bigint, preprocess double, "
+                                  "inference double, loss double, postprocess double")
+    ap = EV.average_precision(EV.match_predictions(preds, gt), gt, variants)
+    _, full = EV.evaluate_predictions(ap, speed, variants)
+    want = [("d/m", "Pytorch", "unparsable_run_key"), ("e/m_SGD", "TensorRT-F16", "no_ground_truth")]
+    assert sorted(map(tuple, full.collect())) == want
+    assert sorted(map(tuple, EV.unscorable_variants(variants, gt).collect())) == want
