@@ -191,3 +191,25 @@ SELECT 'export_' || c.dataset AS dataset, 'train' AS split, c.kind, c.file_name,
 FROM c LEFT JOIN labs l
   ON c.kind = 'images' AND l.dataset = c.dataset AND l.file_name = regexp_replace(c.file_name, '\\.[^.]*$', '') || '.txt'
 """
+
+DATASET_HEALTH_SQL = f"""
+WITH c AS ({CLASSIFIED_ANNOTATIONS_SQL}),
+img AS (SELECT DISTINCT ON (dataset, split, image_id) dataset, split, image_id, width, height FROM images),
+acc AS (SELECT DISTINCT dataset, split, image_id FROM c WHERE reason IS NULL),
+ist AS (
+  SELECT i.dataset, i.split, count(*) AS n_images, count(*) FILTER (WHERE a.image_id IS NULL) AS n_background,
+         count(*) FILTER (WHERE i.width IS NULL OR i.height IS NULL) AS n_no_size
+  FROM img i LEFT JOIN acc a ON a.dataset = i.dataset AND a.split = i.split AND a.image_id = i.image_id
+  GROUP BY i.dataset, i.split),
+ast AS (
+  SELECT dataset, split, count(*) FILTER (WHERE reason IS NULL) AS n_accepted,
+         count(*) FILTER (WHERE reason IS NOT NULL) AS n_rejected
+  FROM c GROUP BY dataset, split),
+rr AS (SELECT dataset, split, reason, count(*) AS n FROM c WHERE reason IS NOT NULL GROUP BY ALL),
+rm AS (SELECT dataset, split, map_from_entries(list((reason, n))) AS m FROM rr GROUP BY dataset, split)
+SELECT ist.dataset, ist.split, ist.n_images, ist.n_background, ist.n_no_size,
+       coalesce(ast.n_accepted, 0) AS n_accepted, coalesce(ast.n_rejected, 0) AS n_rejected,
+       coalesce(rm.m, MAP([]::VARCHAR[], []::BIGINT[])) AS rejected_by_reason
+FROM ist LEFT JOIN ast ON ast.dataset = ist.dataset AND ast.split = ist.split
+LEFT JOIN rm ON rm.dataset = ist.dataset AND rm.split = ist.split
+"""

@@ -238,3 +238,10 @@ SELECT manifest, pos, run_key, model_name, hyperparams.freeze AS freeze, hyperpa
        hyperparams.batch AS batch, done, trt32, trt16, trt8
 FROM run_manifests
 """
+
+RUN_MANIFEST_REJECTS_SQL = f"""
+WITH k AS ({PARSE_RUN_KEY_SQL})
+SELECT m.manifest, m.pos, m.run_key, 'unparsable_run_key' AS reason
+FROM run_manifests m JOIN k USING (run_key)
+WHERE k.dataset IS NULL
+"""
