@@ -66,16 +66,25 @@ def merge_params(spark: SparkSession, root: str) -> DataFrame:
 
 
 def plan_training_runs(spark: SparkSession, root: str) -> DataFrame:
-    """Every source dataset with images x 12 models x 2 optimizers, plus the frozen variants."""
+    """Every source dataset with images x 12 models x 2 optimizers, plus the frozen variants.
+
+    The plan is written as a keyed manifest table (replacing a manifest of
+    the same name) and returned as read back from it.
+    """
     p = TRAINING_PLAN
-    return E.plan_training_runs(spark, read_table(spark, root, "images"), p["manifest"], p["project"],
+    plan = E.plan_training_runs(spark, read_table(spark, root, "images"), p["manifest"], p["project"],
                                 model_names(), OPTIMIZERS, backbone_depths(), p["epochs"], p["batch"]).drop("project")
+    path = scratch_path(spark, "run-plan")
+    write_manifest_table(plan, path)
+    return read_manifest_table(spark, path, plan.schema)
 
 
 def plan_tuning_cases(spark: SparkSession, root: str) -> DataFrame:
     """The tuning manifest table after writing a 12 models x datasets x 2 optimizers plan.
 
-    Datasets are those the existing tuning manifests point at.
+    Datasets are those the existing tuning manifests point at. The existing
+    manifests and then the plan are written to a keyed manifest table; the
+    job returns the table as read back.
     """
     existing = read_table(spark, root, "tune_manifests")
     p = TUNING_PLAN
@@ -91,7 +100,12 @@ def plan_tuning_cases(spark: SparkSession, root: str) -> DataFrame:
                           F.col("tuning_params.batch").alias("batch"), "use_ray", "use_freeze", "done")
     cols = ["manifest", "pos", "case_key", "model_name", "dataset", "optimizer", "epochs", "iterations", "batch",
             "use_ray", "use_freeze", "done"]
-    return E.replace_manifest(old, new.select(*cols)).select(*cols)
+    schema = old.select(*cols).schema
+    # the table holds the existing manifests; writing the plan replaces a manifest of the same name
+    path = scratch_path(spark, "tune-manifests")
+    write_manifest_table(old.select(*cols), path)
+    write_manifest_table(new.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]), path)
+    return read_manifest_table(spark, path, schema)
 
 
 def run_status_current(spark: SparkSession, root: str) -> DataFrame:
