@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoal.operators import datasets as D
+from shoal.session import materialize, scratch_path
+from shoal.sources.coco import write_training_dataset
 from shoal.sources.tables import read_table
 
 
@@ -68,9 +70,21 @@ def merged_split_dataset(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prepare_training_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Lay out the training folders and list their images.
+
+    Writes one label file per image and a ``data.yaml`` per dataset under a
+    fresh folder of the shared scratch folder (a shared file system on a
+    cluster); returns one row per image with its files and instances.
+    """
     images, annotations, categories = _tables(spark, root)
-    labels = D.coco_polygon_labels(D.classify_annotations(images, annotations, categories))
-    return D.prepare_training_dataset(images, labels)
+    dictionary = D.class_dictionary(categories)
+    labels = materialize(D.coco_polygon_labels(D.classify_annotations(images, annotations, categories, dictionary)))
+    prepared = D.prepare_training_dataset(images, labels)
+    out = scratch_path(spark, "training-folders")
+    if out.startswith("file:"):
+        out = out[len("file:"):]
+    write_training_dataset(prepared, D.label_lines(labels), D.dataset_catalog(images, dictionary), out).count()
+    return prepared
 
 
 # DuckDB statements over the same tables that state what some jobs return.

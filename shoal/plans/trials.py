@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoal.operators import trials as TR
 from shoal.sources import trials as ST
-from shoal.sources.tables import read_table
+from shoal.session import scratch_path
+from shoal.sources.tables import read_table, write_table
 
 EPOCH_COLUMNS = ["tune", "session", "trial_dir", "trial_number", "training_iteration", "logged_at",
                  "precision_m", "recall_m", "map50_m", "map50_95_m", "precision_b", "recall_b", "map50_b",
@@ -58,13 +59,15 @@ def attach_params(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trial_leaderboard(spark: SparkSession, root: str) -> DataFrame:
-    return TR.trial_leaderboard(epochs(spark, root), params(spark, root), k=2)
+    """The two best trials per tune with their parameters, written as the leaderboard table
+    (under the shared scratch folder) and returned as read back."""
+    board = TR.trial_leaderboard(epochs(spark, root), params(spark, root), k=2)
+    return write_table(board, scratch_path(spark, "leaderboard"))
 
 
 def leaderboard_wide(spark: SparkSession, root: str) -> DataFrame:
     ep = epochs(spark, root)
-    board = TR.trial_leaderboard(ep, params(spark, root), k=2)
-    return TR.leaderboard_wide(board, read_table(spark, root, "tune_manifests"), ep)
+    return TR.leaderboard_wide(trial_leaderboard(spark, root), read_table(spark, root, "tune_manifests"), ep)
 
 
 def leaderboard_long(spark: SparkSession, root: str) -> DataFrame:

@@ -26,3 +26,13 @@ def read_with_row_order(spark: SparkSession, root: str, name: str) -> DataFrame:
     """
     df = spark.read.parquet(table_path(root, name))
     return df.select("*", df["_metadata.file_path"].alias("_file"), df["_metadata.row_index"].alias("_row"))
+
+
+def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
+    """Write ``df`` as a Parquet table at ``path`` and return the table as read back.
+
+    Reading back uses ``df``'s schema explicitly, so later steps read the
+    stored rows rather than recomputing them.
+    """
+    df.write.mode(mode).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
