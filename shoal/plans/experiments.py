@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoal.functions.models import backbone_depths, model_names
 from shoal.operators import experiments as E
-from shoal.session import scratch_path
+from shoal.session import materialize, scratch_path
 from shoal.sources.manifests import read_manifest_table, write_manifest_table
 from shoal.sources.tables import read_table
 
@@ -117,8 +117,21 @@ def failed_stages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_run_status(spark: SparkSession, root: str) -> DataFrame:
-    merged = E.merge_run_status(manifests(spark, root), read_table(spark, root, "run_status"))
-    return merged.select("manifest", "run_key", "done", "trt32", "trt16", "trt8")
+    """Upsert the status events into the run manifest table in place.
+
+    The table (the stored manifests, as a keyed table under the shared
+    scratch folder) is read, merged with the events and written back over
+    the manifests it holds; merging the same events again changes nothing.
+    """
+    path = scratch_path(spark, "run-manifests")
+    write_manifest_table(manifests(spark, root), path)
+    table = read_manifest_table(spark, path, E.RUN_MANIFEST_SCHEMA)
+    merged = E.merge_run_status(table, read_table(spark, root, "run_status"))
+    # checkpointed: the write below replaces the files the merge reads
+    merged = materialize(merged.select(*[f.name for f in E.RUN_MANIFEST_SCHEMA.fields]))
+    write_manifest_table(merged, path)
+    return read_manifest_table(spark, path, E.RUN_MANIFEST_SCHEMA).select(
+        "manifest", "run_key", "done", "trt32", "trt16", "trt8")
 
 
 def merge_tune_status(spark: SparkSession, root: str) -> DataFrame:
