@@ -95,25 +95,38 @@ def read_coco(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 def _write_files(out_root: str):
     def write(batches):
+        import uuid
+
         import pandas as pd
         for b in batches:
-            written = []
+            paths, errors = [], []
             for rel, text in zip(b["rel_path"], b["text"]):
                 path = os.path.join(out_root, rel)
-                os.makedirs(os.path.dirname(path), exist_ok=True)
-                tmp = f"{path}.part"
-                with open(tmp, "w", encoding="utf-8") as fh:
-                    fh.write(text)
-                os.replace(tmp, path)
-                written.append(rel)
-            yield pd.DataFrame({"rel_path": written})
+                folder = os.path.dirname(path)
+                os.makedirs(folder, exist_ok=True)
+                # a short temporary name, so only the final name is bound by the file system's limits
+                tmp = os.path.join(folder, f".tmp-{uuid.uuid4().hex}")
+                error = None
+                try:
+                    with open(tmp, "w", encoding="utf-8") as fh:
+                        fh.write(text)
+                    os.replace(tmp, path)
+                except OSError as exc:
+                    error = f"{type(exc).__name__}: {exc.strerror}"
+                    if os.path.exists(tmp):
+                        os.remove(tmp)
+                paths.append(rel)
+                errors.append(error)
+            yield pd.DataFrame({"rel_path": paths, "error": errors})
     return write
 
 
 def write_training_dataset(prepared: DataFrame, label_lines: DataFrame, catalog: DataFrame,
                            out_root: str) -> DataFrame:
     """Write ``<out_root>/<dataset>/labels/<split>/<stem>.txt`` (empty for background images)
-    and ``<out_root>/<dataset>/data.yaml``; returns the written relative paths.
+    and ``<out_root>/<dataset>/data.yaml``; returns each relative path with
+    ``error`` NULL when written, else why not (a name the file system cannot
+    hold, for instance).
 
     Each file is written whole by one task (to a temporary name, then
     renamed), so a rerun over the same input leaves the same files.
@@ -130,4 +143,4 @@ def write_training_dataset(prepared: DataFrame, label_lines: DataFrame, catalog:
         F.concat(F.lit("path: "), F.col("path"), F.lit("\ntrain: "), F.coalesce("train", F.lit("")),
                  F.lit("\nval: "), F.coalesce("val", F.lit("")), F.lit("\ntest: "), F.coalesce("test", F.lit("")),
                  F.lit("\nnc: "), F.col("nc").cast("string"), F.lit("\nnames: ["), names, F.lit("]\n")).alias("text"))
-    return labels.unionByName(yaml).mapInPandas(_write_files(out_root), "rel_path string")
+    return labels.unionByName(yaml).mapInPandas(_write_files(out_root), "rel_path string, error string")

@@ -61,3 +61,19 @@ def test_read_convert_and_write_training_folder(spark):
     assert c.startswith("0 0.000000 0.000000 0.500000")
     y = open(os.path.join(out, "pond", "data.yaml")).read()
     assert "nc: 2" in y and "names: ['salmon', 'trout']" in y and "test: \n" in y
+
+
+def test_a_name_too_long_for_the_file_system_is_reported_not_fatal(spark):
+    out = tempfile.mkdtemp(prefix="coco-out-")
+    # made up for the test: one ordinary image and one whose label name exceeds 255 bytes
+    prepared = spark.createDataFrame(
+        [("pond", "train", 1, "labels/train/a.txt"), ("pond", "train", 2, "labels/train/" + "x" * 300 + ".txt")],
+        "dataset string, split string, image_id bigint, label_file string")
+    lines = spark.createDataFrame([], "dataset string, split string, image_id bigint, annotation_id bigint, line string")
+    catalog = spark.createDataFrame([("pond", "datasets/pond", "images/train", None, None, 0, [])],
+                                    "dataset string, path string, train string, val string, test string, nc int, "
+                                    "names array<string>")
+    rows = {r.rel_path: r.error for r in write_training_dataset(prepared, lines, catalog, out).collect()}
+    assert rows["pond/labels/train/a.txt"] is None and rows["pond/data.yaml"] is None
+    assert rows["pond/labels/train/" + "x" * 300 + ".txt"].startswith("OSError")
+    assert sorted(os.listdir(os.path.join(out, "pond", "labels", "train"))) == ["a.txt"]
