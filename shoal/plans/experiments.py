@@ -9,7 +9,7 @@ from shoal.functions.models import backbone_depths, model_names
 from shoal.operators import experiments as E
 from shoal.session import materialize, scratch_path
 from shoal.sources.manifests import read_manifest_table, write_manifest_table
-from shoal.sources.tables import read_table
+from shoal.sources.tables import read_table, write_table
 
 OPTIMIZERS = ["SGD", "AdamW"]
 # Parameters the caller lays over every run's stored hyperparameters.
@@ -109,7 +109,13 @@ def plan_tuning_cases(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_status_current(spark: SparkSession, root: str) -> DataFrame:
-    return E.run_status_current(read_table(spark, root, "run_status"))
+    """Current state per (key_kind, key, stage), written as the state table and returned as read back.
+
+    The state is recomputed from all events, so a rerun after a stop gives
+    the same table; the stream version keeps it up to date incrementally.
+    """
+    state = E.run_status_current(read_table(spark, root, "run_status"))
+    return write_table(state, scratch_path(spark, "run-state"))
 
 
 def failed_stages(spark: SparkSession, root: str) -> DataFrame:
