@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shoal.functions.keys import trial_id, trial_number, tune_key_parts
 from shoal.functions.metrics import f1_score
 from shoal.operators.common import with_global_ordinal
+from shoal.session import materialize
 from shoal.sources.trials import SEARCH_PARAMS, TRIAL_KEYS
 
 # Bounds of the random search over the six training parameters.
@@ -260,8 +261,10 @@ def iterative_range_search(epochs: DataFrame, params: DataFrame,
     parameter) the output has the range searched, how many of the round's
     trials fall inside it, and the range handed to the next round.
     """
-    sessions = epochs.select("tune", "session").distinct()
-    rounds = sessions.withColumn("round", F.row_number().over(Window.partitionBy("tune").orderBy("session")) - 1)
+    # one row per tune session, read by three later steps: computed once from the logs
+    rounds = materialize(epochs.select("tune", "session").distinct().withColumn(
+        "round", F.row_number().over(Window.partitionBy("tune").orderBy("session")) - 1))
+    sessions = rounds.select("tune", "session")
     best = best_epoch(epochs)
     board = attach_params(top_trials(best, k), params)
     nxt = narrow_ranges(board, clamps, keys=("tune", "session")).join(rounds, ["tune", "session"])
