@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shoal.functions.keys import file_ext, file_stem
 from shoal.operators.common import join_dimension
 from shoal.operators.trials import argmin_rows
+from shoal.session import materialize
 
 SPLITS = ["train", "valid", "test"]
 IMAGE_EXTENSIONS = ["jpg", "jpeg", "png", "gif", "bmp", "tiff"]
@@ -148,6 +149,8 @@ def dataset_catalog(images: DataFrame, dictionary: DataFrame, root: str = "datas
 def dataset_health(images: DataFrame, classified: DataFrame) -> DataFrame:
     """Per dataset and split with images: image, background, size-less and annotation counts."""
     img = images.dropDuplicates(["dataset", "split", "image_id"])
+    # the classification feeds two counts: its four needed columns are computed once
+    classified = materialize(classified.select("dataset", "split", "image_id", "reason"))
     accepted = classified.where(F.col("reason").isNull()).groupBy("dataset", "split", "image_id").agg(
         F.count(F.lit(1)).alias("_n"))
     per_img = img.join(accepted, ["dataset", "split", "image_id"], "left")
