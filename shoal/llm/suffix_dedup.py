@@ -15,12 +15,13 @@ from shoal.llm.staging import staged
 from shoal.sources.tables import read_table
 
 WINDOW = 400  # bytes of the shortest string that counts as repeated
-SHARD_BYTES = 2_000_000  # of text in one suffix array, plus one anchor's blocks
+SHARD_BYTES = 30_000  # of text in one suffix array, plus one anchor's blocks; small arrays stay in the CPU's cache
 SHARD_BLOCKS = 4096  # blocks of one anchor in one suffix array; more are spread over several
 
 
-def suffix_order(data: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
-    """``starts`` sorted by the ``depth`` bytes from each on, equal ones by position.
+def suffix_order(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """``starts`` sorted by the ``depth`` bytes from each on, equal ones by position, and which are in one group
+    with the one before.
 
     Larsson-Sadakane refinement: a suffix's rank is the place of its group in
     the order so far. Each round sorts groups by the ranks one depth further on,
@@ -55,34 +56,32 @@ def suffix_order(data: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray
         keys = ranks[active] << np.uint64(32) | ranks[active + known]
         known *= 2
     final = ranks[starts] << np.uint64(32) | ranks[starts + max(0, depth - known)]
-    return starts[np.argsort(final, kind="stable")]
+    order = np.argsort(final, kind="stable")
+    return starts[order], np.append(False, np.diff(final[order]) == 0)[:len(order)]
 
 
-def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarray:
-    """Bytes, up to ``limit``, that each suffix of ``order`` has in common with the one before it.
+def common_prefixes(data: np.ndarray, starts: np.ndarray, others: np.ndarray, limit: int) -> np.ndarray:
+    """Bytes, up to ``limit``, that the suffixes at ``starts`` (ascending) have in common with those at ``others``.
 
-    Kasai's rule: if neighbours share n bytes, the suffixes that start one byte
-    later share n - 1 at least. Suffixes in text order whose neighbours move along with
-    them therefore form one comparison, which reads each byte once.
+    Kasai's rule: if two suffixes share n bytes, those that start one byte
+    later share n - 1 at least. Pairs that move along together therefore form
+    one comparison, which reads each byte once.
     """
-    shared = np.zeros(len(order), dtype=np.int64)
-    if len(order) < 2:
-        return shared
-    places = np.argsort(order[1:]) + 1
-    starts, shift = order[places], order[places] - order[places - 1]
-    opens = np.flatnonzero(np.append(True, (np.diff(starts) != 1) | (np.diff(shift) != 0)))
+    shared = np.zeros(len(starts), dtype=np.int64)
+    shift = starts - others
+    opens = np.flatnonzero(np.append(True, (np.diff(starts) != 1) | (np.diff(shift) != 0))[:len(starts)])
     lengths = np.diff(np.append(opens, len(starts))) + limit - 1
-    for some in np.split(np.arange(len(opens)), np.flatnonzero(np.diff(np.cumsum(lengths) // 4_000_000)) + 1):
+    for some in np.split(np.arange(len(opens)), np.flatnonzero(np.diff(np.cumsum(lengths) // 1_000_000)) + 1):
+        if not len(some):
+            continue
         size = lengths[some]
         begin = np.cumsum(size) - size
         at = np.repeat(starts[opens[some]] - begin, size) + np.arange(size.sum())
-        differs = data[at] != data[at - np.repeat(shift[opens[some]], size)]
-        ends = np.where(differs, np.arange(len(at)), len(at) + limit)
-        ends = np.minimum.accumulate(ends[::-1])[::-1]
+        ends = np.flatnonzero(data[at] != data[at - np.repeat(shift[opens[some]], size)])
         runs = size - limit + 1
         inside = np.repeat(begin - np.cumsum(runs) + runs, runs) + np.arange(runs.sum())
-        members = slice(opens[some[0]], opens[some[0]] + runs.sum())
-        shared[places[members]] = np.minimum(ends[inside] - inside, limit)
+        ends = np.append(ends, len(at) + limit)[np.searchsorted(ends, inside)]
+        shared[opens[some[0]]:opens[some[0]] + runs.sum()] = np.minimum(ends - inside, limit)
     return shared
 
 
@@ -107,12 +106,14 @@ def _search_shard(blocks: list[tuple], window: int) -> pa.RecordBatch:
     sizes = np.array([len(b[3]) for b in blocks])
     begins, windows = np.cumsum(sizes) - sizes, sizes - window + 1
     starts = np.repeat(begins - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
-    order = suffix_order(data, starts, window)
-    same = common_prefixes(data, order, window) >= window
-    repeated = np.zeros(len(data), dtype=bool)
-    repeated[order[same | np.append(same[1:], False)]] = True
+    order, grouped = suffix_order(data, starts, window)
+    pairs = np.flatnonzero(grouped)
+    pairs = pairs[np.argsort(order[pairs])]
+    pairs = pairs[common_prefixes(data, order[pairs], order[pairs - 1], window) >= window]
     later = np.zeros(len(data), dtype=bool)  # an equal window stands before it in the order
-    later[order[same]] = True
+    later[order[pairs]] = True
+    repeated = later.copy()
+    repeated[order[pairs - 1]] = True
     spans, keys = [], []
     for (_, shards, _, text), a, n in zip(blocks, begins.tolist(), windows.tolist(), strict=True):
         spans.append([{"first": x, "last": y} for x, y in _runs(repeated[a:a + n])])

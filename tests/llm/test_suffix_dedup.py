@@ -27,10 +27,13 @@ def test_order_and_prefixes():
     array = np.frombuffer(data, dtype=np.uint8)
     for depth in (40, 64, 100):
         starts = np.array([i for i in range(len(data) - depth) if i % 5])
-        order = s.suffix_order(array, starts, depth)
+        order, grouped = s.suffix_order(array, starts, depth)
         assert order.tolist() == sorted(starts.tolist(), key=lambda i: (data[i:i + depth], i))
-        shared = s.common_prefixes(array, order, depth)
-        for a, b, n in zip(order, order[1:], shared[1:], strict=False):
+        assert grouped.tolist() == [k > 0 and data[i:i + depth] == data[order[k - 1]:order[k - 1] + depth]
+                                    for k, i in enumerate(order)]
+        places = np.argsort(order[1:]) + 1
+        shared = s.common_prefixes(array, order[places], order[places - 1], depth)
+        for a, b, n in zip(order[places], order[places - 1], shared, strict=True):
             assert n == next((k for k in range(depth) if data[a + k] != data[b + k]), depth)
 
 
