@@ -112,7 +112,8 @@ def score_texts(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     chosen = target_ids.select(F.col("doc_id").cast("long")).distinct().withColumn("_chosen", F.lit(True))
-    marked = texts.join(chosen, "doc_id", "left").select("text", F.coalesce("_chosen", F.lit(False)).alias("is_target"))
+    # the same kind of join whatever the number of labels: broadcasting them has no size bound
+    marked = texts.join(chosen.hint("merge"), "doc_id", "left").select("text", F.coalesce("_chosen", F.lit(False)).alias("is_target"))
     symbol_of = shared_vocabulary(docs)
     found = count_ngrams(marked, symbol_of).toArrow()
     counts = np.zeros((2, SYMBOLS ** ORDER))
