@@ -56,26 +56,25 @@ def chunk_ends(data: np.ndarray) -> list[int]:
 
 
 def _chunks(texts: DataFrame) -> DataFrame:
-    """(doc_id, text_key, start, end, digest) of every chunk."""
+    """(doc_id, text_key, span, high, low) of every chunk: its place, start * 2**32 + end, and its 128-bit digest."""
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
-            rows, starts, ends, digests = [], [], [], []
+            rows, spans, digests = [], [], []
             for row, text in enumerate(batch.column(2)):
                 data = text.as_py() or b""
                 own = chunk_ends(np.frombuffer(data, dtype=np.uint8))
                 begins = [0, *own[:-1]] if own else []
                 rows += [row] * len(own)
-                starts += begins
-                ends += own
+                spans += [a << 32 | b for a, b in zip(begins, own, strict=True)]
                 digests += [xxhash.xxh3_128_digest(data[a:b]) for a, b in zip(begins, own, strict=True)]
-            at = pa.array(rows, pa.int64())
+            at, halves = pa.array(rows, pa.int64()), np.frombuffer(b"".join(digests), dtype="<i8").reshape(-1, 2)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(at), batch.column(1).take(at), pa.array(starts, pa.int32()), pa.array(ends, pa.int32()),
-                 pa.array(digests, pa.binary())], ["doc_id", "text_key", "start", "end", "digest"])
+                [batch.column(0).take(at), batch.column(1).take(at), pa.array(spans, pa.int64()),
+                 pa.array(halves[:, 0]), pa.array(halves[:, 1])], ["doc_id", "text_key", "span", "high", "low"])
 
     return texts.select("doc_id", "text_key", F.col("text").cast("binary")).mapInArrow(
-        batches, "doc_id long, text_key long, start int, end int, digest binary")
+        batches, "doc_id long, text_key long, span long, high long, low long")
 
 
 def _long_runs(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -102,10 +101,10 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).withColumn(
         "text_key", F.xxhash64("text"))
     chunks = staged(_chunks(texts), "text-chunks")
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "start")
-    copies = chunks.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first")).where("n > 1")
-    found = chunks.join(copies, "digest").select(
-        "doc_id", "text_key", F.struct("start", "end", (place != F.col("first")).alias("later")).alias("span"))
+    place = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id"), "text_key", "span")
+    copies = chunks.groupBy("high", "low").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first")).where("n > 1")
+    found = chunks.join(copies, ["high", "low"]).select(
+        "doc_id", "text_key", F.struct("span", (place != F.col("first")).alias("later")).alias("span"))
     spans = found.groupBy("doc_id", "text_key").agg(F.collect_set("span").alias("spans"))
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,8 +112,9 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
             rows = []
             for text, found in zip(batch.column(1), batch.column(2).to_pylist(), strict=True):
                 data = text.as_py()
-                repeated = _long_runs([(s["start"], s["end"]) for s in found or []])
-                removed = _long_runs([(s["start"], s["end"]) for s in found or [] if s["later"]])
+                places = [(s["span"] >> 32, s["span"] & 0xFFFFFFFF, s["later"]) for s in found or []]
+                repeated = _long_runs([(a, b) for a, b, _ in places])
+                removed = _long_runs([(a, b) for a, b, later in places if later])
                 kept = b"".join(data[a:b] for a, b in zip([0, *(b for _, b in removed)], [*(a for a, _ in removed), len(data)],
                                                           strict=True))
                 rows.append((len(data), sum(b - a for a, b in repeated), len(data) - len(kept), kept.decode("utf-8", "replace")))
