@@ -16,6 +16,8 @@ from shoal.sources.tables import read_table
 LEAST, MOST = 24, 2048  # bytes of a chunk
 CUT_BITS = 5  # of the rolling hash that are zero at a cut: one place in 32, after the least size
 LEAST_REMOVED = 100  # bytes of repeated chunks in a row; less is a phrase, not a passage
+KEY_BITS = 19  # of a text's hash, which tell texts with the same doc_id apart
+START_AT = KEY_BITS + MOST.bit_length()
 _GEAR = np.random.default_rng(7).integers(0, 2**32, 256, dtype=np.uint32)
 
 
@@ -56,7 +58,11 @@ def chunk_ends(data: np.ndarray) -> list[int]:
 
 
 def _chunks(texts: DataFrame) -> DataFrame:
-    """(doc_id, text_key, span, high, low) of every chunk: its place, start * 2**32 + end, and its 128-bit digest."""
+    """(doc_id, span, high, low) of every chunk: its place and its 128-bit digest.
+
+    A span is start, length and text_key in one number, so that chunks, by far
+    the most rows, take few bytes in a shuffle; it sorts by start.
+    """
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
@@ -66,15 +72,16 @@ def _chunks(texts: DataFrame) -> DataFrame:
                 own = chunk_ends(np.frombuffer(data, dtype=np.uint8))
                 begins = [0, *own[:-1]] if own else []
                 rows += [row] * len(own)
-                spans += [a << 32 | b for a, b in zip(begins, own, strict=True)]
+                key = batch.column(1)[row].as_py()
+                spans += [a << START_AT | b - a << KEY_BITS | key for a, b in zip(begins, own, strict=True)]
                 digests += [xxhash.xxh3_128_digest(data[a:b]) for a, b in zip(begins, own, strict=True)]
             at, halves = pa.array(rows, pa.int64()), np.frombuffer(b"".join(digests), dtype="<i8").reshape(-1, 2)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(at), batch.column(1).take(at), pa.array(spans, pa.int64()),
-                 pa.array(halves[:, 0]), pa.array(halves[:, 1])], ["doc_id", "text_key", "span", "high", "low"])
+                [batch.column(0).take(at), pa.array(spans, pa.int64()), pa.array(halves[:, 0]), pa.array(halves[:, 1])],
+                ["doc_id", "span", "high", "low"])
 
     return texts.select("doc_id", "text_key", F.col("text").cast("binary")).mapInArrow(
-        batches, "doc_id long, text_key long, span long, high long, low long")
+        batches, "doc_id long, span long, high long, low long")
 
 
 def _long_runs(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -99,12 +106,12 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     document and get the same result; copies without a doc_id come last.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).withColumn(
-        "text_key", F.xxhash64("text"))
+        "text_key", F.xxhash64("text").bitwiseAND(2**KEY_BITS - 1))
     chunks = staged(_chunks(texts), "text-chunks")
-    place = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id"), "text_key", "span")
+    place = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id"), "span")
     copies = chunks.groupBy("high", "low").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first")).where("n > 1")
     found = chunks.join(copies, ["high", "low"]).select(
-        "doc_id", "text_key", F.struct("span", (place != F.col("first")).alias("later")).alias("span"))
+        "doc_id", F.col("span").bitwiseAND(2**KEY_BITS - 1).alias("text_key"), F.struct("span", (place != F.col("first")).alias("later")).alias("span"))
     spans = found.groupBy("doc_id", "text_key").agg(F.collect_set("span").alias("spans"))
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,7 +119,8 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
             rows = []
             for text, found in zip(batch.column(1), batch.column(2).to_pylist(), strict=True):
                 data = text.as_py()
-                places = [(s["span"] >> 32, s["span"] & 0xFFFFFFFF, s["later"]) for s in found or []]
+                places = [(a, a + (s["span"] >> KEY_BITS & 2 * MOST - 1), s["later"]) for s in found or []
+                          for a in [s["span"] >> START_AT]]
                 repeated = _long_runs([(a, b) for a, b, _ in places])
                 removed = _long_runs([(a, b) for a, b, later in places if later])
                 kept = b"".join(data[a:b] for a, b in zip([0, *(b for _, b in removed)], [*(a for a, _ in removed), len(data)],
