@@ -84,16 +84,3 @@ def first_by(order: Sequence[Column], value: Column) -> Column:
     All order fields must be non-null.
     """
     return F.min(F.struct(*order, value.alias("_v")))["_v"]
-
-
-def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left", max_rows: int = 1_000_000) -> DataFrame:
-    """Join a fact table to a dimension table whose join key has few values.
-
-    Low-cardinality keys (category ids, dataset names) would put whole
-    datasets into single shuffle partitions, so the dimension side is
-    broadcast once its row count is checked to be below ``max_rows``; beyond
-    that the join is left to the planner (sort-merge with skew splitting).
-    """
-    if dim.count() <= max_rows:
-        return fact.join(F.broadcast(dim), on, how)
-    return fact.join(dim, on, how)

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoal.functions.keys import file_ext, file_stem
-from shoal.operators.common import join_dimension
 from shoal.operators.trials import argmin_rows
 from shoal.session import materialize
 
@@ -80,8 +79,8 @@ def classify_annotations(images: DataFrame, annotations: DataFrame, categories:
     cats = categories.dropDuplicates(["dataset", "split", "category_id"]).select(
         "dataset", "split", "category_id", "name", "supercategory", F.lit(True).alias("_cat"))
     j = ann.join(img, ["dataset", "split", "image_id"], "left")
-    j = join_dimension(j, cats, ["dataset", "split", "category_id"], "left")
-    j = join_dimension(j, dictionary.select("dataset", "name", "class_id"), ["dataset", "name"], "left")
+    j = j.join(cats, ["dataset", "split", "category_id"], "left")
+    j = j.join(dictionary.select("dataset", "name", "class_id"), ["dataset", "name"], "left")
     seg = F.col("segmentation")
     rings = F.from_json(seg, RINGS_TYPE)
     j = j.withColumn("rings", rings)

@@ -196,8 +196,8 @@ def sample_trials(tune_manifests: DataFrame, seed: int = 0,
     """Random-search parameter sets: per case, trials 0..iterations-1, each parameter
     drawn uniformly within its bounds (iterations from the case's first manifest row)."""
     first = argmin_rows(tune_manifests, ["case_key"], [F.col("manifest"), F.col("pos")], ["tuning_params"])
-    trials = first.select("case_key", F.explode(F.sequence(F.lit(0), F.col("tuning_params.iterations") - 1))
-                          .alias("trial")).where(F.col("trial").isNotNull())
+    trials = first.select("case_key", F.explode(F.when(
+        F.col("tuning_params.iterations") > 0, F.sequence(F.lit(0), F.col("tuning_params.iterations") - 1))).alias("trial")).where(F.col("trial").isNotNull())
     draws = [
         (F.lit(float(lo)) + uniform_draw(seed, F.col("case_key"), F.col("trial"), F.lit(p)) * F.lit(float(hi - lo)))
         .alias(p) for p, (lo, hi) in space.items()]

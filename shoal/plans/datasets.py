@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoal.operators import datasets as D
 from shoal.session import materialize, scratch_path
 from shoal.sources.coco import write_training_dataset
-from shoal.sources.tables import read_table
+from shoal.sources.tables import read_table, write_table
 
 
 def _tables(spark: SparkSession, root: str):
@@ -74,16 +74,20 @@ def prepare_training_dataset(spark: SparkSession, root: str) -> DataFrame:
 
     Writes one label file per image and a ``data.yaml`` per dataset under a
     fresh folder of the shared scratch folder (a shared file system on a
-    cluster); returns one row per image with its files and instances.
+    cluster); returns one row per image with its files and instances. Beside
+    that folder stand two tables: ``-files`` has every file with the reason if
+    it could not be written, ``-rejects`` the annotations without a label.
     """
     images, annotations, categories = _tables(spark, root)
     dictionary = D.class_dictionary(categories)
-    labels = materialize(D.coco_polygon_labels(D.classify_annotations(images, annotations, categories, dictionary)))
+    classified = materialize(D.classify_annotations(images, annotations, categories, dictionary))
+    labels = D.coco_polygon_labels(classified)
     prepared = D.prepare_training_dataset(images, labels)
-    out = scratch_path(spark, "training-folders")
-    if out.startswith("file:"):
-        out = out[len("file:"):]
-    write_training_dataset(prepared, D.label_lines(labels), D.dataset_catalog(images, dictionary), out).count()
+    folders = scratch_path(spark, "training-folders")
+    out = folders.removeprefix("file://").removeprefix("file:")
+    report = write_training_dataset(prepared, D.label_lines(labels), D.dataset_catalog(images, dictionary), out)
+    write_table(report, f"{folders}-files")
+    write_table(D.annotation_rejects(classified), f"{folders}-rejects")
     return prepared
 
 

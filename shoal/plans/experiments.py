@@ -80,32 +80,29 @@ def plan_training_runs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def plan_tuning_cases(spark: SparkSession, root: str) -> DataFrame:
-    """The tuning manifest table after writing a 12 models x datasets x 2 optimizers plan.
+    """The new tuning manifest: 12 models x datasets x 2 optimizers, none of them done.
 
-    Datasets are those the existing tuning manifests point at. The existing
-    manifests and then the plan are written to a keyed manifest table; the
-    job returns the table as read back.
+    Datasets are those the existing tuning manifests point at. The plan is
+    written to the manifest table, in place of an earlier one of the same name,
+    with all columns that the other manifests have; these stay as they are.
+    Returned are the plan's rows, as read back.
     """
     existing = read_table(spark, root, "tune_manifests")
     p = TUNING_PLAN
     datasets = existing.select(
         F.regexp_extract("tuning_params.data", r"([^/]*)\.yaml$", 1).alias("dataset")).distinct()
     new = E.plan_tuning_cases(spark, p["manifest"], model_names(), datasets, OPTIMIZERS, p["use_ray"],
-                              p["use_freeze"], p["epochs"], p["iterations"], p["batch"])
-    old = existing.select("manifest", "pos", "case_key", "model_name",
-                          F.regexp_extract("tuning_params.data", r"([^/]*)\.yaml$", 1).alias("dataset"),
-                          F.col("tuning_params.optimizer").alias("optimizer"),
-                          F.col("tuning_params.epochs").alias("epochs"),
-                          F.col("tuning_params.iterations").alias("iterations"),
-                          F.col("tuning_params.batch").alias("batch"), "use_ray", "use_freeze", "done")
-    cols = ["manifest", "pos", "case_key", "model_name", "dataset", "optimizer", "epochs", "iterations", "batch",
-            "use_ray", "use_freeze", "done"]
-    schema = old.select(*cols).schema
-    # the table holds the existing manifests; writing the plan replaces a manifest of the same name
+                              p["use_freeze"], p["epochs"], p["iterations"], p["batch"]).withColumn("best_results", F.lit(None))
     path = scratch_path(spark, "tune-manifests")
-    write_manifest_table(old.select(*cols), path)
-    write_manifest_table(new.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]), path)
-    return read_manifest_table(spark, path, schema)
+    write_manifest_table(existing, path)
+    write_manifest_table(new.select(*[F.col(f.name).cast(f.dataType) for f in existing.schema.fields]), path)
+    written = read_manifest_table(spark, path, existing.schema).where(F.col("manifest") == p["manifest"])
+    t = "tuning_params."
+    return written.select(
+        "manifest", "pos", "case_key", "model_name",
+        F.regexp_extract(t + "data", r"([^/]*)\.yaml$", 1).alias("dataset"), t + "data", "model_params.task",
+        *[t + c for c in ("optimizer", "epochs", "iterations", "batch", "single_cls", "cos_lr")],
+        "use_ray", "use_freeze", "done")
 
 
 def run_status_current(spark: SparkSession, root: str) -> DataFrame:

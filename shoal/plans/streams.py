@@ -12,10 +12,14 @@ from shoal.session import scratch_path
 from shoal.streaming import jobs as J
 
 
+def _files(root: str, table: str) -> str:
+    """A pattern for exactly the table's path: a file stream only takes a single file by a pattern, a folder either way."""
+    return f"{root.rstrip('/')}/{{{table}.parquet}}"
+
+
 def stream_trial_epochs(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "stream-trial-epochs")
-    J.stream_trial_epochs(spark, root, f"{base}/table", f"{base}/checkpoint",
-                           file_glob="trial_epochs.parquet")
+    J.stream_trial_epochs(spark, _files(root, "trial_epochs"), f"{base}/table", f"{base}/checkpoint")
     return J.read_trial_epochs_table(spark, f"{base}/table").select(
         "tune", "session", "trial_dir", "trial_number", "training_iteration", "logged_at",
         "precision_m", "recall_m", "map50_m", "map50_95_m")
@@ -23,13 +27,11 @@ def stream_trial_epochs(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_best_epoch(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "stream-best-epoch")
-    J.stream_best_epoch(spark, root, f"{base}/table", f"{base}/checkpoint",
-                           file_glob="trial_epochs.parquet")
+    J.stream_best_epoch(spark, _files(root, "trial_epochs"), f"{base}/table", f"{base}/checkpoint")
     return J.read_best_epoch_table(spark, f"{base}/table")
 
 
 def stream_run_status(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "stream-run-status")
-    J.stream_run_status(spark, root, f"{base}/table", f"{base}/checkpoint",
-                           file_glob="run_status.parquet")
+    J.stream_run_status(spark, _files(root, "run_status"), f"{base}/table", f"{base}/checkpoint")
     return J.read_run_status_table(spark, f"{base}/table")
