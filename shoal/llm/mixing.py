@@ -17,7 +17,7 @@ from shoal.sources.tables import read_table
 
 SAMPLE_DOCS = 8000  # labelled documents that the classifier is fitted on, at most
 MARKER_WORDS = 256  # words whose presence it looks at
-STEPS, TOLERANCE = 60, 1e-4
+STEPS, TOLERANCE, LEAST_GAIN = 60, 1e-4, 0.01
 SYMBOLS, UPPER = b"#*$%&|<>!", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 #: a domain is what a document's labels say, as "quality-toxic"; shares of tokens wanted of each
@@ -169,10 +169,13 @@ def fit_rates(members: DataFrame, shares: np.ndarray) -> list[np.ndarray]:
     moves: list[np.ndarray] = []
     tokens, common = sums(moves)
     wanted = shares * tokens.sum()
+    before = np.inf
     for _ in range(STEPS):
         missed = tokens - wanted
-        if np.abs(missed).sum() <= TOLERANCE * max(wanted.sum(), 1):
-            break
+        distance = np.abs(missed).sum()
+        if distance <= TOLERANCE * max(wanted.sum(), 1) or distance > (1 - LEAST_GAIN) * before:
+            break  # there, or as near as rates of zero or more allow
+        before = distance
         moves.append(np.linalg.lstsq(common + 1e-9 * np.trace(common) * np.eye(domains), missed, rcond=None)[0])
         tokens, common = sums(moves)
     return moves
