@@ -260,3 +260,25 @@ def label_lines(labels: DataFrame) -> DataFrame:
     coords = F.array_join(F.transform("points", lambda v: F.format_string("%.6f", v)), " ")
     return labels.select("dataset", "split", "image_id", "annotation_id",
                          F.concat_ws(" ", F.col("class_id").cast("string"), coords).alias("line"))
+
+
+def split_leakage(pictures: DataFrame) -> DataFrame:
+    """Images of valid or test whose picture is also in an earlier split of their dataset.
+
+    ``pictures`` has dataset, split, image_id and content; pictures are equal if
+    all their bytes are, by SHA-256. The copies of a picture are counted per
+    split before they meet, so a picture with very many copies is one small row.
+    """
+    keys = ["dataset", "_digest"]
+    known = pictures.where(F.col("split").isin(SPLITS) & F.col("content").isNotNull()).select(
+        "dataset", "split", "image_id", F.sha2("content", 256).alias("_digest"))
+    per_picture = known.groupBy(*keys).agg(*[
+        f(F.when(F.col("split") == s, F.col("image_id"))).alias(f"_{name}_{s}")
+        for s in SPLITS[:2] for name, f in (("n", F.count), ("first", F.min))])
+    later = known.where("split <> 'train'").join(per_picture, keys)
+    in_train = F.col("_n_train") > 0
+    copies = F.col("_n_train") + F.when(F.col("split") == "test", F.col("_n_valid")).otherwise(0)
+    return later.where(copies > 0).select(
+        "dataset", "split", "image_id", F.when(in_train, "train").otherwise("valid").alias("source_split"),
+        F.when(in_train, F.col("_first_train")).otherwise(F.col("_first_valid")).alias("source_image_id"),
+        copies.alias("n_copies"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoal.functions.keys import build_run_key, run_key_parts
+from shoal.functions.keys import build_run_key, file_stem, run_key_parts
 from shoal.operators.common import with_global_ordinal
 
 
@@ -320,4 +320,36 @@ def merge_tune_status(tune_manifests: DataFrame, status: DataFrame) -> DataFrame
                     F.get_json_object(best, "$.trial_id").alias("best_trial_id"), best.alias("best_results_json"))
 
 
+def upsert_tune_results(tune_manifests: DataFrame, status: DataFrame) -> DataFrame:
+    """``tune_manifests`` with the outcomes of successful tuning events, all columns kept.
 
+    A success makes ``done`` true. The latest success whose record is a JSON
+    object replaces the stored record whole; without one the stored one stays.
+    Merging the same events again changes nothing.
+    """
+    record = tune_manifests.schema["best_results"].dataType
+    ok = status.where((F.col("key_kind") == "tune") & (F.col("stage") == "tune") & F.col("ok"))
+    is_object = F.from_json("best_results", "map<string, string>").isNotNull()
+    hits = ok.groupBy("manifest", F.col("key").alias("case_key")).agg(
+        F.lit(True).alias("_success"),
+        F.max(F.when(is_object, F.struct("logged_at", "status_id", "best_results")))["best_results"].alias("_record"))
+    joined = tune_manifests.join(hits, ["manifest", "case_key"], "left").withColumns({
+        "done": F.when(F.col("_success"), F.lit(True)).otherwise(F.col("done")),
+        "best_results": F.when(F.col("_record").isNotNull(), F.from_json("_record", record)).otherwise(F.col("best_results"))})
+    return joined.select(*tune_manifests.columns)
+
+
+def tuned_validation_targets(tune_manifests: DataFrame) -> DataFrame:
+    """Runs retrained from tuning results, each to be validated in three formats.
+
+    Having results decides, not a flag. Such runs are trained with SGD,
+    whatever optimizer the case was tuned for.
+    """
+    formats = F.array(*[F.struct(F.lit(f).alias("format"), F.lit(w).alias("weights_file")) for f, w in (
+        ("Pytorch", "best.pt"), ("TensorRT-F16", "best_trt_fp16.engine"), ("TensorRT-INT8", "best_trt_int8.engine"))])
+    data = F.col("tuning_params.data")
+    rows = tune_manifests.where("best_results IS NOT NULL").select(
+        "manifest", "case_key", F.col("model_name").alias("model"), data.alias("data"),
+        file_stem(F.regexp_extract(data, r"([^/]*)$", 1)).alias("dataset"), F.inline(formats))
+    return rows.select("manifest", "case_key", "format", "model", "data", "dataset", F.lit("SGD").alias("optimizer"),
+                       "weights_file")

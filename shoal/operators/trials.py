@@ -1,8 +1,8 @@
 """Trial analytics: best epochs, leaderboards, narrowed search ranges and random search.
 
-Per-group argmax steps use ``min`` over a struct key (a hash aggregate with a
-map-side partial step) instead of a sort-based window, so a tune that holds a
-large share of all epoch rows is reduced before its shuffle.
+Per-group argmax steps use ``min`` over a struct key, with a map-side partial
+step, instead of a window over all rows, so a tune that holds a large share of
+all epoch rows is reduced before its shuffle.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoal.functions.keys import trial_id, trial_number, tune_key_parts
-from shoal.functions.metrics import f1_score
-from shoal.operators.common import with_global_ordinal
+from shoal.functions.metrics import f1_score, nan_to_null
+from shoal.operators.common import running_sums, with_global_ordinal
 from shoal.session import materialize
 from shoal.sources.trials import SEARCH_PARAMS, TRIAL_KEYS
 
@@ -83,7 +83,12 @@ def attach_params(ranked: DataFrame, params: DataFrame) -> DataFrame:
 
 def trial_leaderboard(epochs: DataFrame, params: DataFrame, k: int = 2) -> DataFrame:
     """Latest session -> best epoch per trial -> top k trials -> their parameters."""
-    best = best_epoch(latest_session(epochs))
+    return leaderboard(latest_session(epochs), params, k)
+
+
+def leaderboard(latest: DataFrame, params: DataFrame, k: int = 2) -> DataFrame:
+    """The top k trials of the epochs of latest sessions, with their parameters."""
+    best = best_epoch(latest)
     board = attach_params(top_trials(best, k), params)
     return board.select("tune", "rank", "session", "trial_number", "training_iteration", "f1_m", "map50_m",
                         "map50_95_m", "params_ok", *SEARCH_PARAMS)
@@ -288,3 +293,31 @@ def iterative_range_search(epochs: DataFrame, params: DataFrame,
     return per_round.join(here, ["tune", "round", "param"], "left").select(
         "tune", "round", "session", "param", "low", "high", "n_trials", "n_within", "next_low", "next_high",
         "next_valid")
+
+
+def parameter_effects(best: DataFrame, params: DataFrame, names: Sequence[str] = SEARCH_PARAMS) -> DataFrame:
+    """Spearman's rank correlation of each search parameter with the trials' best F1, per tune.
+
+    ``best`` has a row per trial. Trials without the parameter don't count for
+    it. The effect is null with fewer than three trials, or if all have the same
+    value or the same score. Ranks come from running counts of the distinct
+    values, so a tune with very many trials isn't sorted in one task.
+    """
+    cells = F.array(*[F.struct(F.lit(p).alias("param"), F.col(p).alias("value")) for p in names])
+    trials = best.select(*TRIAL_KEYS, "f1_m").join(params.select(*TRIAL_KEYS, *names), TRIAL_KEYS)
+    pairs = trials.select("tune", "f1_m", F.inline(cells)).withColumn("value", nan_to_null("value"))
+    sides = F.array(F.struct(F.lit("value").alias("side"), F.col("value").alias("x")),
+                    F.struct(F.lit("score").alias("side"), F.col("f1_m").alias("x")))
+    keys = ["tune", "param", "side"]
+    counts = pairs.where("value IS NOT NULL").select("tune", "param", F.inline(sides)).groupBy(*keys, "x").agg(
+        F.count(F.lit(1)).alias("n"))
+    ranks = running_sums(counts, keys, ["x"], ["n"]).select(
+        *keys, "x", (F.col("n_cum") - (F.col("n") - 1) / 2).alias("rank"))
+    of_value = ranks.where("side = 'value'").select("tune", "param", F.col("x").alias("value"), F.col("rank").alias("_v"))
+    of_score = ranks.where("side = 'score'").select("tune", "param", F.col("x").alias("f1_m"), F.col("rank").alias("_s"))
+    ranked = pairs.join(of_value, ["tune", "param", "value"], "left").join(of_score, ["tune", "param", "f1_m"], "left")
+    score = F.when(F.col("_v").isNotNull(), F.col("_s"))
+    n = F.count("value")
+    effect = F.try_divide(F.covar_pop("_v", score), F.stddev_pop("_v") * F.stddev_pop(score))
+    return ranked.groupBy("tune", "param").agg(
+        n.alias("n_trials"), F.when(n >= 3, F.round(effect, 6)).alias("effect"))

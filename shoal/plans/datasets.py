@@ -15,6 +15,11 @@ def _tables(spark: SparkSession, root: str):
             read_table(spark, root, "categories"))
 
 
+def split_leakage(spark: SparkSession, root: str) -> DataFrame:
+    """Validation and test images that the model may have seen in an earlier split."""
+    return D.split_leakage(read_table(spark, root, "image_files"))
+
+
 def classified(spark: SparkSession, root: str) -> DataFrame:
     images, annotations, categories = _tables(spark, root)
     return D.classify_annotations(images, annotations, categories)

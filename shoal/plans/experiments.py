@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoal.functions.models import backbone_depths, model_names
@@ -10,6 +10,7 @@ from shoal.operators import experiments as E
 from shoal.session import materialize, scratch_path
 from shoal.sources.manifests import read_manifest_table, write_manifest_table
 from shoal.sources.tables import read_table, write_table
+from shoal.sources.trials import SEARCH_PARAMS
 
 OPTIMIZERS = ["SGD", "AdamW"]
 # Parameters the caller lays over every run's stored hyperparameters.
@@ -141,6 +142,31 @@ def merge_tune_status(spark: SparkSession, root: str) -> DataFrame:
     return E.merge_tune_status(read_table(spark, root, "tune_manifests"), read_table(spark, root, "run_status"))
 
 
+def merge_tune_status_table(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert tuning outcomes into the tuning manifest table in place; only manifests with events are rewritten."""
+    stored, status = read_table(spark, root, "tune_manifests"), read_table(spark, root, "run_status")
+    path = scratch_path(spark, "tune-manifests")
+    write_manifest_table(stored, path)
+    table = read_manifest_table(spark, path, stored.schema)
+    touched = table.join(status.where("key_kind = 'tune' AND ok").select("manifest").distinct(), "manifest", "left_semi")
+    # checkpointed: the write below replaces the files the merge reads
+    write_manifest_table(materialize(E.upsert_tune_results(touched, status)), path)
+    config = F.col("best_results.config")
+
+    def part(*names: str) -> Column:
+        return F.when(config.isNotNull(), F.struct(*[config[n].alias(n) for n in names]))
+
+    return read_manifest_table(spark, path, stored.schema).select(
+        *[c for c in stored.columns if c != "best_results"], "best_results.trial_id",
+        part(*SEARCH_PARAMS).alias("search_params"),
+        part("optimizer", "batch", "single_cls", "cos_lr").alias("run_params"), "best_results.metrics")
+
+
+def tuned_validation_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Validation work list of the runs retrained from tuning results."""
+    return E.tuned_validation_targets(read_table(spark, root, "tune_manifests"))
+
+
 def write_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Persist every run manifest as a keyed table and read it back with the explicit schema."""
     path = scratch_path(spark, "run-manifests")

@@ -34,6 +34,11 @@ def ingest_validation_results(spark: SparkSession, root: str) -> DataFrame:
     return results(spark, root)
 
 
+def quality_latency_frontier(spark: SparkSession, root: str) -> DataFrame:
+    """Model variants worth deploying, per dataset."""
+    return S.quality_latency_frontier(results(spark, root))
+
+
 def select_unmarked(spark: SparkSession, root: str) -> DataFrame:
     """Transfer-learning rows of the 12 models, with the '*' marker removed."""
     raw = read_table(spark, root, "val_results")

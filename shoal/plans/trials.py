@@ -19,6 +19,18 @@ def epochs(spark: SparkSession, root: str) -> DataFrame:
     return ST.clean_trial_epochs(read_table(spark, root, "trial_epochs", ST.TRIAL_EPOCHS_SCHEMA))
 
 
+def latest_epochs(spark: SparkSession, root: str, distinct: bool = True) -> DataFrame:
+    """Epochs of each tune's latest session, chosen before anything else is shuffled; ``distinct``
+    drops repeated deliveries."""
+    raw = TR.latest_session(read_table(spark, root, "trial_epochs", ST.TRIAL_EPOCHS_SCHEMA))
+    return ST.clean_trial_epochs(raw) if distinct else ST.typed_trial_epochs(raw)
+
+
+def best_epochs(spark: SparkSession, root: str) -> DataFrame:
+    """The best epoch of every trial of all sessions."""
+    return TR.best_epoch(ST.typed_trial_epochs(read_table(spark, root, "trial_epochs", ST.TRIAL_EPOCHS_SCHEMA)))
+
+
 def params(spark: SparkSession, root: str) -> DataFrame:
     good, _ = ST.parse_trial_params(read_table(spark, root, "trial_params", ST.TRIAL_PARAMS_SCHEMA))
     return good
@@ -39,35 +51,39 @@ def trial_params_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_session(spark: SparkSession, root: str) -> DataFrame:
-    return TR.latest_session(epochs(spark, root)).select(
+    return latest_epochs(spark, root).select(
         "tune", "session", "trial_dir", "training_iteration", "precision_m", "recall_m", "map50_m", "map50_95_m")
 
 
 def best_epoch(spark: SparkSession, root: str) -> DataFrame:
-    return TR.best_epoch(epochs(spark, root)).select(
+    return best_epochs(spark, root).select(
         "tune", "session", "trial_dir", "trial_number", "training_iteration", "f1_m", "map50_m", "map50_95_m")
 
 
 def top_trials(spark: SparkSession, root: str) -> DataFrame:
-    return TR.top_trials(TR.best_epoch(TR.latest_session(epochs(spark, root))), k=2)
+    return TR.top_trials(TR.best_epoch(latest_epochs(spark, root, distinct=False)), k=2)
 
 
 def attach_params(spark: SparkSession, root: str) -> DataFrame:
-    ranked = TR.top_trials(TR.best_epoch(TR.latest_session(epochs(spark, root))), k=2)
+    ranked = TR.top_trials(TR.best_epoch(latest_epochs(spark, root, distinct=False)), k=2)
     return TR.attach_params(ranked, params(spark, root)).select(
         "tune", "session", "rank", "trial_number", "f1_m", "params_ok", *ST.SEARCH_PARAMS, "batch")
 
 
 def trial_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """The two best trials per tune with their parameters, written as the leaderboard table
-    (under the shared scratch folder) and returned as read back."""
-    board = TR.trial_leaderboard(epochs(spark, root), params(spark, root), k=2)
-    return write_table(board, scratch_path(spark, "leaderboard"))
+    (under the shared scratch folder) and returned as read back. Unreadable parameter files are
+    listed in a table beside it."""
+    good, unreadable = ST.parse_trial_params(read_table(spark, root, "trial_params", ST.TRIAL_PARAMS_SCHEMA))
+    board = TR.leaderboard(latest_epochs(spark, root, distinct=False), good, k=2)
+    out = scratch_path(spark, "leaderboard")
+    unreadable.write.parquet(f"{out}/unreadable_params")
+    return write_table(board, f"{out}/board")
 
 
 def leaderboard_wide(spark: SparkSession, root: str) -> DataFrame:
-    ep = epochs(spark, root)
-    return TR.leaderboard_wide(trial_leaderboard(spark, root), read_table(spark, root, "tune_manifests"), ep)
+    return TR.leaderboard_wide(trial_leaderboard(spark, root), read_table(spark, root, "tune_manifests"),
+                               read_table(spark, root, "trial_epochs"))
 
 
 def leaderboard_long(spark: SparkSession, root: str) -> DataFrame:
@@ -79,7 +95,7 @@ def parse_trial_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def best_trial(spark: SparkSession, root: str) -> DataFrame:
-    return TR.best_trial(TR.latest_session(epochs(spark, root)))
+    return TR.best_trial(latest_epochs(spark, root, distinct=False))
 
 
 def best_results_record(spark: SparkSession, root: str) -> DataFrame:
@@ -95,7 +111,7 @@ def sample_trials(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trial_progress_curve(spark: SparkSession, root: str) -> DataFrame:
-    return TR.trial_progress_curve(TR.latest_session(epochs(spark, root)))
+    return TR.trial_progress_curve(latest_epochs(spark, root))
 
 
 def tune_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -115,6 +131,11 @@ def iterative_range_search(spark: SparkSession, root: str) -> DataFrame:
     return TR.iterative_range_search(epochs(spark, root), params(spark, root))
 
 
+def parameter_effects(spark: SparkSession, root: str) -> DataFrame:
+    """Which search parameters move the score, per tune."""
+    return TR.parameter_effects(best_epochs(spark, root), params(spark, root))
+
+
 # DuckDB statements over the same tables that state what some jobs return.
 
 CLEAN_EPOCHS_SQL = """

@@ -40,8 +40,15 @@ def clean_trial_epochs(raw: DataFrame) -> DataFrame:
     (a shuffle on the four keys, which spreads a hot tune over many tasks).
     Late rows are placed by their epoch, not their arrival.
     """
-    deduped = raw.dropDuplicates(EPOCH_KEYS)
-    return deduped.select(
+    return typed_trial_epochs(raw.dropDuplicates(EPOCH_KEYS))
+
+
+def typed_trial_epochs(raw: DataFrame) -> DataFrame:
+    """Like ``clean_trial_epochs`` with repeated deliveries left in.
+
+    Enough for a greatest or smallest value, which copies can't change, and free of a shuffle.
+    """
+    return raw.select(
         *TRIAL_KEYS, trial_number(F.col("trial_dir")).alias("trial_number"), "training_iteration", "logged_at",
         *[nan_to_null(m).alias(m) for m in METRICS],
         *[nan_to_null(c).alias(c) for c in LOSSES],

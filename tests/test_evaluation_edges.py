@@ -35,12 +35,14 @@ def test_mask_iou_of_squares():
 
 def test_region_areas_exact_shapes():
     tri = ring_edges([[0.0, 0.0, 4.0, 0.0, 0.0, 3.0]])
-    with_hole = ring_edges(square(0, 0, 10) + square(2, 2, 4))
+    nested = ring_edges(square(0, 0, 10) + square(2, 2, 4))
     bowtie = ring_edges([[0.0, 0.0, 2.0, 2.0, 2.0, 0.0, 0.0, 2.0]])
-    assert abs(region_areas(tri, np.zeros((0, 4)))[0] - 6.0) < 1e-12
-    assert abs(region_areas(with_hole, ring_edges(square(0, 0, 10)))[0] - 84.0) < 1e-9
-    # the hole is outside the region: a square inside it does not overlap
-    assert region_iou(with_hole, ring_edges(square(3, 3, 2))) == 0.0
+    assert abs(region_areas(tri, ring_edges([]))[0] - 6.0) < 1e-12
+    assert abs(region_areas(nested, ring_edges(square(0, 0, 10)))[0] - 100.0) < 1e-9
+    # an instance is the union of its rings: one inside another is no hole
+    assert abs(region_iou(nested, ring_edges(square(3, 3, 2))) - 0.04) < 1e-12
+    apart = ring_edges(square(0, 0, 2) + square(1, 0, 2))
+    assert abs(region_areas(apart, nested)[0] - 6.0) < 1e-12
     area, _, inter = region_areas(bowtie, ring_edges(square(0, 0, 1)))
     assert abs(area - 2.0) < 1e-12 and abs(inter - 0.5) < 1e-12
     # a rotated square against an axis-aligned one: the overlap is an octagon
@@ -68,7 +70,7 @@ def test_region_areas_against_brute_force_grid():
 
         def inside(e):
             acc = np.zeros(gx.shape, dtype=bool)
-            for x0, y0, x1, y1 in e:
+            for x0, y0, x1, y1, _ in e:
                 cross = (y0 <= gy) != (y1 <= gy)
                 with np.errstate(divide="ignore", invalid="ignore"):
                     xc = x0 + (gy - y0) * (x1 - x0) / (y1 - y0)
