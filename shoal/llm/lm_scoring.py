@@ -2,140 +2,233 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoal.llm.staging import staged
 from shoal.sources.tables import read_table
 
-ORDER = 4  # characters of an n-gram
-SYMBOLS = 48  # of the shared vocabulary: text start, any other character, and the most frequent characters
-START, OTHER = 0, 1
-PIECE = 1_000_000  # characters counted or scored at a time, which bounds the memory of a long text
-
-
-def _pieces(texts: list[str | None], symbol_of: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(text number, n-gram) of every character of ``texts``; an n-gram ends with its character."""
-    rows, parts, size = [], [], 0
-    for row, text in enumerate(texts):
-        text = (text or "").lower()
-        for at in range(0, len(text), PIECE):
-            context = max(0, at - ORDER + 1)
-            codes = np.frombuffer(text[context:at + PIECE].encode("utf-32-le", "surrogatepass"), dtype="<u4")
-            lead = np.full(ORDER - 1 - (at - context), START, dtype=np.int32)
-            symbols = np.concatenate([lead, symbol_of[codes]])
-            grams = np.zeros(len(symbols) - ORDER + 1, dtype=np.int32)
-            for k in range(ORDER):
-                grams = grams * SYMBOLS + symbols[k:k + len(grams)]
-            rows.append(np.full(len(grams), row))
-            parts.append(grams)
-            size += len(grams)
-            if size >= PIECE:
-                yield np.concatenate(rows), np.concatenate(parts)
-                rows, parts, size = [], [], 0
-    if size:
-        yield np.concatenate(rows), np.concatenate(parts)
-
-
-def shared_vocabulary(docs: DataFrame) -> np.ndarray:
-    """The symbol of every code point: the most frequent characters of all texts have one each."""
-
-    def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(0x110000, dtype=np.int64)
-        for batch in source:
-            for text in batch.column(0):
-                codes = np.frombuffer((text.as_py() or "").lower().encode("utf-32-le", "surrogatepass"), dtype="<u4")
-                found = np.bincount(codes)
-                counts[:len(found)] += found
-        codes = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(codes, pa.int32()), pa.array(counts[codes])], ["code", "n"])
-
-    frequent = (docs.select("text").mapInArrow(batches, "code int, n long").groupBy("code").agg(F.sum("n").alias("n"))
-                .orderBy(F.desc("n"), "code").limit(SYMBOLS - 2).collect())
-    symbol_of = np.full(0x110000, OTHER, dtype=np.int32)
-    for symbol, row in enumerate(frequent, start=2):
-        symbol_of[row.code] = symbol
-    return symbol_of
-
-
-def count_ngrams(docs: DataFrame, symbol_of: np.ndarray) -> DataFrame:
-    """(gram, target, background): occurrences in the texts with ``is_target`` and in all texts."""
-    vocabulary = docs.sparkSession.sparkContext.broadcast(symbol_of)
+PIECE = 1_000_000  # characters read, or word pairs counted, at a time, which bounds the memory of a long text
+FREQUENT = 2 ** 17  # most frequent word pairs, whose losses every task has at hand; all others are joined
+START = np.uint64(0)  # stands before a text's first word
+BASE = 0x9E3779B97F4A7C17  # of the words' polynomial hash; odd, so that it has an inverse
+
+SPACE, LETTER, SINGLE = 0, 1, 2
+#: scripts that put no spaces between words; each of their characters counts as a word
+_UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x31F0, 0x31FF), (0x3400, 0x4DBF),
+             (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF))
+
+
+@cache
+def _characters() -> tuple[np.ndarray, np.ndarray]:
+    """Kind and 64-bit number of every code point; white space has number zero."""
+    kinds = np.full(0x110000, SINGLE, dtype=np.uint8)
+    for code in range(0x110000):
+        c = chr(code)
+        if c.isspace():
+            kinds[code] = SPACE
+        elif c.isalnum() or unicodedata.category(c)[0] == "M":
+            kinds[code] = LETTER
+    for first, last in _UNSPACED:
+        kinds[first:last + 1][kinds[first:last + 1] == LETTER] = SINGLE
+    numbers = np.random.default_rng(11).integers(1, 2 ** 64, 0x110000, dtype=np.uint64)
+    numbers[kinds == SPACE] = 0
+    return kinds, numbers
+
+
+@cache
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """BASE to the power of 0 to 2 ** bits - 1, and the inverses, modulo 2 ** 64."""
+    found = []
+    for base in (BASE, pow(BASE, -1, 2 ** 64)):
+        factors = np.full(2 ** bits, base, dtype=np.uint64)
+        factors[0] = 1
+        found.append(np.cumprod(factors, dtype=np.uint64))
+    return found[0], found[1]
+
+
+def word_hashes(text: str) -> Iterator[np.ndarray]:
+    """The 64-bit hashes of a text's words, in order and a piece at a time.
+
+    A word is a run of letters and digits in lower case, or any other visible character.
+    """
+    kind_of, number_of = _characters()
+    text = text.lower()
+    at, size = 0, PIECE
+    while at < len(text):
+        codes = np.frombuffer(text[at:at + size].encode("utf-32-le", "surrogatepass"), dtype="<u4")
+        kinds = kind_of[codes]
+        begins = kinds != SPACE
+        begins[1:] &= (kinds[1:] == SINGLE) | (kinds[:-1] != LETTER)
+        starts, end = np.flatnonzero(begins), len(codes)
+        if at + end < len(text) and len(starts):  # the last word may go on after this piece
+            if len(starts) == 1:
+                size *= 2
+                continue
+            end, starts = int(starts[-1]), starts[:-1]
+        if len(starts):
+            powers, inverses = _powers(max(12, (end - 1).bit_length()))
+            yield np.add.reduceat(number_of[codes[:end]] * powers[:end], starts) * inverses[starts]
+        at, size = at + end, PIECE
+
+
+def word_pairs(text: str | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(hash of the word before, hash of the word) for every word of a text."""
+    last = START
+    for words in word_hashes(text or ""):
+        yield np.concatenate([[last], words[:-1]]), words
+        last = words[-1]
+
+
+def pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """One 64-bit number for each pair of words."""
+    return (before << np.uint64(1) | before >> np.uint64(63)) ^ words
+
+
+def _pair_key(before: Column, word: Column) -> Column:
+    """``pair_keys`` of columns."""
+    return F.shiftleft(before, 1).bitwiseOR(F.shiftrightunsigned(before, 63)).bitwiseXOR(word)
+
+
+def count_pairs(docs: DataFrame) -> DataFrame:
+    """(before, word, target, background): occurrences in the texts with ``is_target`` and in all texts."""
+
+    def counted(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        before, words, chosen = (np.concatenate(p) for p in zip(*parts, strict=True))
+        keys = pair_keys(before, words)
+        order = np.argsort(keys)
+        keys = keys[order]
+        firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        at = order[firsts]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(before[at].view(np.int64)), pa.array(words[at].view(np.int64)),
+             pa.array(np.add.reduceat(chosen[order], firsts)), pa.array(np.diff(np.append(firsts, len(keys))))],
+            ["before", "word", "target", "background"])
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, SYMBOLS ** ORDER), dtype=np.int64)
+        parts, size = [], 0
         for batch in source:
-            chosen = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
-            for rows, grams in _pieces(batch.column(0).to_pylist(), vocabulary.value):
-                counts[0] += np.bincount(grams[chosen[rows]], minlength=SYMBOLS ** ORDER)
-                counts[1] += np.bincount(grams, minlength=SYMBOLS ** ORDER)
-        grams = np.flatnonzero(counts[1])
-        yield pa.RecordBatch.from_arrays([pa.array(grams), *(pa.array(c[grams]) for c in counts)],
-                                         ["gram", "target", "background"])
-
-    return docs.select("text", "is_target").mapInArrow(batches, "gram long, target long, background long").groupBy(
-        "gram").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
-
-
-def token_losses(counts: np.ndarray) -> np.ndarray:
-    """The negative log probability of every n-gram's last character after the ones before it.
-
-    Witten-Bell smoothing: each order is mixed with the next lower one, the
-    more so the more different characters follow a context; the lowest with
-    equal chances.
+            for text, chosen in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
+                for before, words in word_pairs(text.as_py()):
+                    parts.append((before, words, np.full(len(words), chosen, dtype=np.int64)))
+                    size += len(words)
+                    if size >= PIECE:
+                        yield counted(parts)
+                        parts, size = [], 0
+        if parts:
+            yield counted(parts)
+
+    return docs.select("text", "is_target").mapInArrow(
+        batches, "before long, word long, target long, background long").groupBy("before", "word").agg(
+        F.sum("target").alias("target"), F.sum("background").alias("background"))
+
+
+def pair_losses(pairs: DataFrame) -> DataFrame:
+    """(key, n, target_loss, background_loss) of every word pair: negative log chances of its word after the one before.
+
+    Witten-Bell smoothing: the chance after a word is mixed with the word's
+    chance anywhere, the more so the more different words follow; that one with
+    equal chances for all words of all texts. The background model is the one
+    expected of a random part of the texts as large as the target: with a share
+    s of them, n occurrences count as s * n, and as 1 - (1 - s) ** n different ones.
     """
-    counts = counts.reshape((SYMBOLS,) * ORDER)
-    chance: np.ndarray = np.full(SYMBOLS, 1 / SYMBOLS)
-    for order in range(1, ORDER + 1):
-        own = counts.sum(axis=tuple(range(ORDER - order)))
-        kinds = np.count_nonzero(own, axis=-1)[..., None]
-        weight = np.maximum(own.sum(axis=-1, keepdims=True) + kinds, 1e-12)
-        chance = np.where(kinds > 0, (own + kinds * chance) / weight, chance)
-    return -np.log(chance).reshape(-1).astype(np.float32)
+    sums = pairs.agg(F.sum("target").alias("target"), F.sum("background").alias("background")).first()
+    share = (sums.target or sums.background or 1) / (sums.background or 1)
+    models = ("target", "background")
+
+    def size(model: str) -> Column:
+        return F.col(model) * (share if model == "background" else 1.0)
+
+    def kinds(model: str) -> Column:
+        return 1 - F.pow(F.lit(1 - share if model == "background" else 0.0), F.col(model))
+
+    words = staged(pairs.groupBy("word").agg(*[F.sum(m).alias(m) for m in models]), "lm-words")
+    total = words.agg(F.count(F.lit(1)).alias("words"), *[F.sum(size(m)).alias(f"{m}_n") for m in models],
+                      *[F.sum(kinds(m)).alias(f"{m}_kinds") for m in models]).first()
+    even = 1 / max(total.words, 1)
+    chances = words.select("word", *[
+        ((size(m) + total[f"{m}_kinds"] * even) / (total[f"{m}_n"] + total[f"{m}_kinds"]) if total[f"{m}_n"] else F.lit(even))
+        .alias(f"{m}_chance") for m in models])
+    contexts = staged(pairs.groupBy("before").agg(*[F.sum(size(m)).alias(f"{m}_n") for m in models],
+                                                  *[F.sum(kinds(m)).alias(f"{m}_kinds") for m in models]), "lm-contexts")
+    # the same kind of join whatever the number of words: broadcasting them has no size bound
+    joined = pairs.join(chances.hint("merge"), "word").join(contexts.hint("merge"), "before")
+    losses = [-F.log(F.when(F.col(f"{m}_n") > 0, (size(m) + F.col(f"{m}_kinds") * F.col(f"{m}_chance"))
+                            / (F.col(f"{m}_n") + F.col(f"{m}_kinds"))).otherwise(F.col(f"{m}_chance"))) for m in models]
+    return joined.select(_pair_key(F.col("before"), F.col("word")).alias("key"), F.col("background").alias("n"),
+                         *[x.cast("float").alias(f"{m}_loss") for m, x in zip(models, losses, strict=True)])
 
 
 def score_texts(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     """(doc_id, n_tokens, target_loss, background_loss, difference) for every row of ``docs`` (doc_id, text).
 
     The target model is counted over the documents in ``target_ids`` (doc_id), the
-    background model over all. Both have the same characters as vocabulary,
-    the same order and smoothing, and the background counts are scaled to the
-    target's size, so that losses differ by what the texts say, not by how much
-    of them there is. ``difference`` is the mean of target minus background
-    loss per character: the lower, the closer to the target. Texts without
-    characters have null losses; without any target text its model gives equal
-    chances. The models have SYMBOLS ** ORDER n-grams at most, whatever the
-    size of the corpus, and that bounds what is collected and broadcast.
+    background model over all. Both predict each word from the one before,
+    with all words of all texts as vocabulary, the same smoothing and the same
+    size, so that losses differ by what the texts say, not by how much of them
+    there is. ``difference`` is the mean of target minus background loss per
+    word: the lower, the closer to the target. Texts without words have null
+    losses; without any target text its model gives equal chances.
+
+    The models are tables. A text's pairs are joined with them, but for the
+    FREQUENT most frequent ones, which are scored where the text is read.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     chosen = target_ids.select(F.col("doc_id").cast("long")).distinct().withColumn("_chosen", F.lit(True))
-    # the same kind of join whatever the number of labels: broadcasting them has no size bound
     marked = texts.join(chosen.hint("merge"), "doc_id", "left").select("text", F.coalesce("_chosen", F.lit(False)).alias("is_target"))
-    symbol_of = shared_vocabulary(docs)
-    found = count_ngrams(marked, symbol_of).toArrow()
-    counts = np.zeros((2, SYMBOLS ** ORDER))
-    for k, name in enumerate(("target", "background")):
-        counts[k, found["gram"].to_numpy()] = found[name].to_numpy()
-    counts[1] *= (counts[0].sum() or counts[1].sum()) / max(counts[1].sum(), 1)
-    model = docs.sparkSession.sparkContext.broadcast((symbol_of, token_losses(counts[0]), token_losses(counts[1])))
+    losses = staged(pair_losses(staged(count_pairs(marked), "lm-pairs")), "lm-losses")
+    common = losses.orderBy(F.desc("n"), "key").limit(FREQUENT).drop("n").toArrow().sort_by("key")
+    shared = docs.sparkSession.sparkContext.broadcast([common[c].to_numpy() for c in ("key", "target_loss", "background_loss")])
+
+    def sent(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        rows, keys, n = (np.concatenate(p) for p in zip(*parts, strict=True))
+        none = pa.nulls(len(rows), pa.int64())
+        return pa.RecordBatch.from_arrays([pa.array(rows), none, pa.array(keys), pa.array(n), none,
+                                           *[none.cast(pa.float64())] * 2], names)
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, *models = model.value
+        """A row with the sums of each text's frequent pairs, and one for each of its other pairs."""
+        frequent, *models = shared.value
         for batch in source:
-            sums, sizes = np.zeros((2, batch.num_rows)), np.zeros(batch.num_rows, dtype=np.int64)
-            for rows, grams in _pieces(batch.column(1).to_pylist(), vocabulary):
-                sizes += np.bincount(rows, minlength=batch.num_rows)
-                for k, losses in enumerate(models):
-                    sums[k] += np.bincount(rows, losses[grams], minlength=batch.num_rows)
-            means = sums / np.maximum(sizes, 1)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes), *(pa.array(m, mask=sizes == 0) for m in (*means, means[0] - means[1]))],
-                ["doc_id", "n_tokens", "target_loss", "background_loss", "difference"])
-
-    return texts.mapInArrow(batches, "doc_id long, n_tokens long, target_loss double, background_loss double, difference double")
+            rows = batch.column(0).to_numpy()
+            sizes, sums = np.zeros(len(rows), dtype=np.int64), np.zeros((2, len(rows)))
+            parts, waiting = [], 0
+            for k, text in enumerate(batch.column(2)):
+                for before, words in word_pairs(text.as_py()):
+                    keys = pair_keys(before, words).view(np.int64)
+                    at = np.minimum(np.searchsorted(frequent, keys), len(frequent) - 1)
+                    known = frequent[at] == keys
+                    sizes[k] += len(keys)
+                    for total, losses_of in zip(sums, models, strict=True):
+                        total[k] += losses_of[at[known]].sum(dtype=np.float64)
+                    others, n = np.unique(keys[~known], return_counts=True)
+                    parts.append((np.full(len(others), rows[k]), others, n))
+                    waiting += len(others)
+                    if waiting >= PIECE:
+                        yield sent(parts)
+                        parts, waiting = [], 0
+            if parts:
+                yield sent(parts)
+            # the key only spreads these rows: n is zero, so a pair that has it adds nothing
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), batch.column(0), pa.array(np.zeros_like(sizes)),
+                                              pa.array(sizes), *map(pa.array, sums)], names)
+
+    names = ["row", "doc_id", "key", "n", "n_tokens", "target", "background"]
+    parts = texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
+        batches, "row long, doc_id long, key long, n long, n_tokens long, target double, background double")
+    scored = parts.join(losses.drop("n").hint("merge"), "key", "left").groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"),
+        *[(F.sum(F.coalesce(m, F.lit(0.0)) + F.coalesce(F.col("n") * F.col(f"{m}_loss"), F.lit(0.0)))).alias(m)
+          for m in ("target", "background")])
+    means = [F.when(F.col("n_tokens") > 0, F.col(m) / F.col("n_tokens")) for m in ("target", "background")]
+    return scored.select("doc_id", "n_tokens", means[0].alias("target_loss"), means[1].alias("background_loss"),
+                         (means[0] - means[1]).alias("difference"))
 
 
 def lm_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from math import log
 
 import numpy as np
@@ -6,27 +7,37 @@ import numpy as np
 from shoal.llm import lm_scoring as lm
 
 
-def test_losses_match_a_slow_model():
+def test_words_of_any_script():
+    hashes = lambda text: np.concatenate([*lm.word_hashes(text), np.zeros(0, dtype=np.uint64)]).tolist()
+    first, second = hashes("Wörter, wörter")[::2]
+    assert first == second and len(hashes("ab ba\tabc  a-b")) == 6 and hashes(" \n") == hashes("") == []
+    assert len(set(hashes("道可道非常道"))) == 4 and len(set(hashes("λόγος ἔργον слово дело"))) == 4
+
+
+def test_losses_match_a_slow_model(spark):
     rng = random.Random(1)
-    text = "".join(rng.choice("abcab") for _ in range(300))
-    symbol_of = np.full(0x110000, lm.OTHER, dtype=np.int32)
-    symbol_of[[ord(c) for c in "abc"]] = [2, 3, 4]
-    counts = np.zeros(lm.SYMBOLS ** lm.ORDER)
-    for _, grams in lm._pieces([text], symbol_of):
-        counts += np.bincount(grams, minlength=len(counts))
-    losses = lm.token_losses(counts)
-    symbols = [lm.START] * 3 + [symbol_of[ord(c)] for c in text]
-    seen = [tuple(symbols[i:i + 4]) for i in range(len(text))]
-
-    def chance(context, symbol):
-        lower = chance(context[1:], symbol) if context else 1 / lm.SYMBOLS
-        follows = [g[3] for g in seen if g[3 - len(context):3] == context]
-        kinds = len(set(follows))
-        return (follows.count(symbol) + kinds * lower) / (len(follows) + kinds) if follows else lower
-
-    for gram in set(seen):
-        at = sum(int(s) * lm.SYMBOLS ** (3 - k) for k, s in enumerate(gram))
-        assert abs(losses[at] + log(chance(gram[:3], gram[3]))) < 1e-4
+    texts = [[rng.choice("abcde") for _ in range(rng.randint(1, 40))] for _ in range(12)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r for r in lm.score_texts(docs, docs.where("doc_id < 5")).collect()}
+    pairs = [Counter(p for t in part for p in zip(["", *t], t)) for part in (texts[:5], texts)]
+    share = pairs[0].total() / pairs[1].total()
+
+    def loss(text, counts, share):
+        size = lambda found: share * sum(found)
+        kinds = lambda found: sum(1 - (1 - share) ** n for n in found)
+        words = Counter()
+        for (_, word), n in counts.items():
+            words[word] += n
+        total = 0.0
+        for before, word in zip(["", *text], text):
+            anywhere = (share * words[word] + kinds(words.values()) / 5) / (size(words.values()) + kinds(words.values()))
+            after = [n for (b, _), n in counts.items() if b == before]
+            total -= log((share * counts[before, word] + kinds(after) * anywhere) / (size(after) + kinds(after)) if after else anywhere)
+        return total / len(text)
+
+    for i, text in enumerate(texts):
+        assert abs(got[i].target_loss - loss(text, pairs[0], 1)) < 1e-5
+        assert abs(got[i].background_loss - loss(text, pairs[1], share)) < 1e-5
 
 
 def test_target_like_texts_score_lower(spark, monkeypatch):
@@ -38,8 +49,20 @@ def test_target_like_texts_score_lower(spark, monkeypatch):
     got = {r.doc_id: r for r in lm.score_texts(docs, target).collect()}
     held_out = range(40, 80)
     assert max(got[i].difference for i in held_out if i % 2 == 0) < min(got[i].difference for i in held_out if i % 2)
-    assert got[90].difference is None and got[91].n_tokens == 0 and got[5].n_tokens == len(rows[5][1])
+    assert got[90].difference is None and got[91].n_tokens == 0 and got[5].n_tokens == 60
     monkeypatch.setattr(lm, "PIECE", 17)  # long texts are read in pieces
+    monkeypatch.setattr(lm, "FREQUENT", 3)  # most pairs are joined
     again = {r.doc_id: r for r in lm.score_texts(docs, target).collect()}
     assert all(abs(again[i].difference - got[i].difference) < 1e-6 for i in range(80))
     assert lm.score_texts(docs.limit(0), target).count() == 0
+
+
+def test_rare_scripts_are_told_apart(spark):
+    rng = random.Random(3)
+    kinds = {0: "山水石云", 1: "鱼鸟虫兽"}
+    rows = [(i, "".join(rng.choice(kinds[i % 2]) for _ in range(30))) for i in range(40)]
+    rows += [(100 + i, "".join(map(chr, range(33, 127))) * 9) for i in range(40)]  # more frequent than both
+    docs = spark.createDataFrame([*rows, (3, rows[3][1])], "doc_id long, text string")
+    out = lm.score_texts(docs, docs.where("doc_id < 20 AND doc_id % 2 = 0")).collect()
+    got = {r.doc_id: r.difference for r in out}
+    assert len(out) == 81 and max(got[i] for i in range(20, 40, 2)) < min(got[i] for i in range(21, 40, 2))
