@@ -17,7 +17,9 @@ from shoal.sources.tables import read_table
 
 SAMPLE_DOCS = 8000  # labelled documents that the classifier is fitted on, at most
 MARKER_WORDS = 256  # words whose presence it looks at
-STEPS, TOLERANCE, LEAST_GAIN = 60, 1e-4, 0.01
+STEPS, TOLERANCE = 60, 1e-4
+STEP_SIZES = tuple(4.0 ** -k for k in range(7))  # of which each step takes the best
+CLOSENESS = 1e-9  # weight of rates near one against that of meeting the targets
 SYMBOLS, UPPER = b"#*$%&|<>!", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 #: a domain is what a document's labels say, as "quality-toxic"; shares of tokens wanted of each
@@ -128,57 +130,69 @@ def classify(docs: DataFrame, model: DomainClassifier) -> DataFrame:
     return docs.mapInArrow(batches, schema)
 
 
-def _rates(posteriors: np.ndarray, moves: list[np.ndarray]) -> np.ndarray:
-    """Every document's rate after the projected steps ``moves``, starting from one."""
-    rates = np.ones(len(posteriors))
-    for move in moves:
-        rates = np.maximum(0.0, rates - posteriors @ move)
-    return rates
+def _rates(posteriors: np.ndarray, prices: np.ndarray) -> np.ndarray:
+    """Every document's rate: one, less the ``prices`` of its domains, and never below zero."""
+    return np.maximum(0.0, 1.0 - posteriors @ prices)
 
 
-def fit_rates(members: DataFrame, shares: np.ndarray) -> list[np.ndarray]:
-    """The steps of projected gradient descent that lead to the wanted ``shares`` of tokens.
+def fit_rates(members: DataFrame, shares: np.ndarray) -> np.ndarray:
+    """The price of each domain that leads to the wanted ``shares`` of tokens.
 
     ``members`` has n_tokens and posterior. Least squares over one rate per
     document, none below zero: the expected tokens of each domain, rates times
-    tokens times posterior, are to equal its share of all tokens. A step takes
-    each document's rate down its own gradient, scaled by the domains' common
-    tokens; it is the same vector for all documents, so only these vectors
-    travel, and a task works out its documents' rates from them.
+    tokens times posterior, are to equal its share of all tokens. Among equally
+    good rates those nearest to one are wanted; these are one less a price per
+    domain, so the prices, which minimise a convex function, are all that
+    travels.
+
+    Each pass over the documents tries a Newton step in several sizes and a
+    plain gradient step, short enough that it always goes down; the lowest is
+    taken. The fit ends where the gradient vanishes: at the targets, or as near
+    as rates of zero or more allow.
     """
     domains = len(shares)
+    width = domains + domains ** 2 + 1
 
-    def sums(moves: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    def sums(tried: list[np.ndarray]) -> np.ndarray:
+        """For each of the ``tried`` prices: tokens of each domain, common tokens of documents in use, squared rates."""
         def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tokens, common = np.zeros(domains), np.zeros((domains, domains))
+            values = np.zeros((len(tried), width))
             for batch in source:
                 chances = batch.column(1).flatten().to_numpy().reshape(-1, domains)
-                weighted = chances * batch.column(0).to_numpy()[:, None]
-                rates = _rates(chances, moves)
-                tokens += rates @ weighted
-                common += weighted[rates > 0].T @ chances[rates > 0]
-            values = np.concatenate([tokens, common.ravel()])
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values)], ["k", "x"])
+                sizes = batch.column(0).to_numpy()
+                weighted = chances * sizes[:, None]
+                for found, prices in zip(values, tried, strict=True):
+                    rates = _rates(chances, prices)
+                    found[:domains] += rates @ weighted
+                    found[domains:-1] += (weighted[rates > 0].T @ chances[rates > 0]).ravel()
+                    found[-1] += rates ** 2 @ sizes
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(values.size)), pa.array(values.ravel())], ["k", "x"])
 
         rows = members.select("n_tokens", "posterior").mapInArrow(batches, "k long, x double").groupBy("k").agg(F.sum("x").alias("x"))
-        values = np.zeros(domains + domains ** 2)
+        values = np.zeros(len(tried) * width)
         for row in rows.collect():
             values[row.k] = row.x
-        return values[:domains], values[domains:].reshape(domains, domains)
+        return values.reshape(-1, width)
+
+    prices = np.zeros(domains)
+    state = sums([prices])[0]
+    total = state[:domains].sum()
+    if not total:
+        return prices
+    wanted, near = shares * total, CLOSENESS * total
+    steepest = np.linalg.norm(state[domains:-1].reshape(domains, domains), 2) + near  # all documents are in use
+
+    def height(at: np.ndarray, found: np.ndarray) -> float:
+        return found[-1] / 2 + wanted @ at + near / 2 * at @ at
 
-    moves: list[np.ndarray] = []
-    tokens, common = sums(moves)
-    wanted = shares * tokens.sum()
-    before = np.inf
     for _ in range(STEPS):
-        missed = tokens - wanted
-        distance = np.abs(missed).sum()
-        if distance <= TOLERANCE * max(wanted.sum(), 1) or distance > (1 - LEAST_GAIN) * before:
-            break  # there, or as near as rates of zero or more allow
-        before = distance
-        moves.append(np.linalg.lstsq(common + 1e-9 * np.trace(common) * np.eye(domains), missed, rcond=None)[0])
-        tokens, common = sums(moves)
-    return moves
+        slope = wanted - state[:domains] + near * prices
+        if np.abs(slope).sum() <= TOLERANCE * total:
+            break
+        newton = np.linalg.solve(state[domains:-1].reshape(domains, domains) + near * np.eye(domains), slope)
+        tried = [*(prices - size * newton for size in STEP_SIZES), prices - slope / steepest]
+        prices, state = min(zip(tried, sums(tried), strict=True), key=lambda x: height(*x))
+    return prices
 
 
 def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] | None = None,
@@ -195,14 +209,9 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
     model = fit_domains(docs, labelled, sample_docs)
     shares = np.array([(targets or TARGETS).get(d, 0.0) for d in model.domains])
     members = classify(docs.select("text"), model).select("n_tokens", "posterior")
-    moves = fit_rates(staged(members, "mixing-members"), shares / shares.sum()) if shares.sum() > 0 else []
-    rated = classify(docs, model)
-    rate = F.lit(1.0)
-    for move in moves:
-        change = sum((F.col("posterior")[k] * float(x) for k, x in enumerate(move)), F.lit(0.0))
-        rated = rated.withColumn("rate", F.greatest(F.lit(0.0), rate - change))
-        rate = F.col("rate")
-    return rated if moves else rated.withColumn("rate", rate)
+    prices = fit_rates(staged(members, "mixing-members"), shares / shares.sum()) if shares.sum() > 0 else np.zeros(len(shares))
+    charged = sum((F.col("posterior")[k] * float(x) for k, x in enumerate(prices)), F.lit(0.0))
+    return classify(docs, model).withColumn("rate", F.greatest(F.lit(0.0), 1 - charged))
 
 
 def label_domains(labels: DataFrame) -> DataFrame:

@@ -40,3 +40,17 @@ def test_without_labels_or_rows(spark):
     _, docs, labels = made_up(spark, 20)
     assert {r.rate for r in m.mix_to_targets(docs, labels.limit(0)).collect()} == {1.0}
     assert m.mix_to_targets(docs.limit(0), labels).count() == 0
+
+
+def test_four_domains_far_from_their_targets(spark):
+    rng = np.random.default_rng(5)
+    kinds = rng.choice(4, 4000, p=[0.3, 0.3, 0.3, 0.1])
+    sizes = rng.integers(20, 900, len(kinds))
+    shares = np.array([0.01, 0.05, 0.90, 0.04])
+    for sharpness in (1.0, 2.0, 3.0, 5.0, 8.0):
+        scores = np.exp(rng.normal(size=(len(kinds), 4)) + sharpness * np.eye(4)[kinds])
+        chances = scores / scores.sum(axis=1, keepdims=True)
+        members = spark.createDataFrame(list(zip(sizes.tolist(), chances.tolist(), strict=True)), "n_tokens long, posterior array<double>")
+        rates = m._rates(chances, m.fit_rates(members, shares))
+        missed = np.abs((rates * sizes) @ chances / sizes.sum() - shares).sum()
+        assert missed < 1e-3, sharpness
