@@ -21,8 +21,11 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
 #: text armour around an encoded private key
 ARMOUR = re.compile(r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END \1PRIVATE KEY-----")
-#: base64 of an ASN.1 sequence of over 127 bytes (0x30 0x81 or 0x30 0x82)
-ENCODED = re.compile(r"MI[GHIJ][A-Za-z0-9+/]{61,}={0,2}")
+#: how an ASN.1 sequence that opens with a version number starts, in base64 and in hex
+ENCODED = re.compile(r"M(?:[A-H][AEIMQUYcgkosw048]CAQ[AEIM]|I[E-T])")
+HEX_ENCODED = re.compile(r"30(?:[0-7][0-9a-f]|81[0-9a-f]{2}|82[0-9a-f]{4}|83[0-9a-f]{6}|84[0-9a-f]{8})02010[0-3]", re.I | re.A)
+BASE64_DIGITS, HEX_DIGITS = re.compile(r"[A-Za-z0-9+/]+"), re.compile(r"[0-9A-Fa-f]+")
+LINE_BREAK, PADDING = re.compile(r"[\x20\t]*\r?\n[\x20\t]*"), re.compile(r"={0,2}")
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "signed_token", "private_key")
 MIN_ASSIGNED, MIN_ACCESS = 8, 16
@@ -78,21 +81,50 @@ def _decoded(text: str) -> bytes:
         return b""
 
 
+def encoded_keys(text: str) -> list[tuple[int, int]]:
+    """(start, end) of every private key in base64 or hex, which may be wrapped over lines.
+
+    The sequence's own length tells how many digits belong to it.
+    """
+    found = []
+    for starts, digits, bits in ((ENCODED, BASE64_DIGITS, 6), (HEX_ENCODED, HEX_DIGITS, 4)):
+        last = 0
+        for m in starts.finditer(text):
+            if m.start() < last:
+                continue  # inside a key
+            head = text[m.start():m.start() + (8 if bits == 6 else 12)]
+            try:
+                size, at = _length(base64.b64decode(head, validate=True) if bits == 6 else bytes.fromhex(head), 1)
+            except ValueError:
+                continue
+            missing, end, parts = -(-8 * (at + size) // bits), m.start(), []
+            while missing and (run := digits.match(text, end)):
+                parts.append(run[0][:missing])
+                missing -= len(parts[-1])
+                end += len(parts[-1])
+                if missing and (gap := LINE_BREAK.match(text, end)):
+                    end = gap.end()
+            if missing or digits.match(text, end):
+                continue
+            data = "".join(parts)
+            if is_private_key(_decoded(data + "=" * (-len(data) % 4)) if bits == 6 else bytes.fromhex(data)):
+                last = PADDING.match(text, end).end() if bits == 6 else end
+                found.append((m.start(), last))
+    return found
+
+
 def find_secrets(text: str) -> list[Span]:
     """(start, end, kind) of every secret of ``text``, in code points, by start and then by kind.
 
     Assignments, access keys and long hex runs count by their pattern alone.
     Encoded candidates count only if their content has the structure of a
-    private key or of a signed token's header; a hex run that holds a private
-    key is reported as such, too.
+    private key or of a signed token's header; a long hex run that holds a
+    private key is reported as both.
     """
     spans = [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= MIN_ASSIGNED]
     if "AKIA" in text:
         spans += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text) if m.end() - m.start() >= MIN_ACCESS]
-    for m in HEX.finditer(text):
-        spans.append((m.start(), m.end(), "hex"))
-        if m[0].startswith("308") and len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0])):
-            spans.append((m.start(), m.end(), "private_key"))
+    spans += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
     if "eyJ" in text:
         spans += [(m.start(), m.end(), "signed_token") for m in TOKEN.finditer(text) if is_signed_token(m[0])]
     armoured: list[tuple[int, int]] = []
@@ -100,9 +132,7 @@ def find_secrets(text: str) -> list[Span]:
         armoured = [m.span() for m in ARMOUR.finditer(text) if is_private_key(_decoded(m[2])) or "OPENSSH" in m[1]
                     and _decoded(m[2]).startswith(b"openssh-key-v1\0")]
         spans += [(a, b, "private_key") for a, b in armoured]
-    if "MI" in text:
-        spans += [(m.start(), m.end(), "private_key") for m in ENCODED.finditer(text)
-                  if not any(a <= m.start() < b for a, b in armoured) and is_private_key(_decoded(m[0]))]
+    spans += [(a, b, "private_key") for a, b in encoded_keys(text) if not any(x <= a < y for x, y in armoured)]
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 

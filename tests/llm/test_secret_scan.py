@@ -64,3 +64,17 @@ def test_masking_keeps_the_rest(spark):
     assert [tuple(r) for r in s.mask_secrets(docs).orderBy("doc_id").collect()] == [
         (1, "a <secret> b", "x", 12), (2, None, None, None), (3, "clean", "y", 5)]
     assert s.mask_secrets(docs.limit(0)).count() == 0
+
+
+def test_short_and_wrapped_keys():
+    # made-up numbers in the structure of a P-256, an Ed25519 and an RSA key
+    p256 = der(0x30, der(2, b"\1"), der(4, b"\7" * 32), der(0xA0, der(6, b"\x2a\x86\x48\xce\x3d\3\1\7")), der(0xA1, der(3, b"\0\4" + b"\5" * 64)))
+    ed25519 = der(0x30, der(2, b"\0"), der(0x30, der(6, b"\x2b\x65\x70")), der(4, der(4, b"\5" * 32)))
+    assert (len(p256), len(ed25519)) == (121, 48)
+    for key in (p256, ed25519, KEY):
+        for text in (base64.b64encode(key).decode(), key.hex().upper(), key.hex()):
+            for width in (len(text), 64, 40):
+                wrapped = "\n  ".join(text[i:i + width] for i in range(0, len(text), width))
+                found = [x for x in s.find_secrets(f"MAIN\n{wrapped}\nNext line") if x[2] == "private_key"]
+                assert found == [(5, 5 + len(wrapped), "private_key")], (len(key), width, text[:9])
+    assert s.encoded_keys(base64.b64encode(CERTIFICATE_LIKE).decode() + " MIT MINE 3045 " + p256.hex()[:-2]) == []
