@@ -58,7 +58,7 @@ def chunk_ends(data: np.ndarray) -> list[int]:
 
 
 def _chunks(texts: DataFrame) -> DataFrame:
-    """(doc_id, span, high, low) of every chunk: its place and its 128-bit digest.
+    """(doc_key, span, high, low) of every chunk: its place and its 128-bit digest.
 
     A span is start, length and text_key in one number, so that chunks, by far
     the most rows, take few bytes in a shuffle; it sorts by start.
@@ -78,10 +78,10 @@ def _chunks(texts: DataFrame) -> DataFrame:
             at, halves = pa.array(rows, pa.int64()), np.frombuffer(b"".join(digests), dtype="<i8").reshape(-1, 2)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(at), pa.array(spans, pa.int64()), pa.array(halves[:, 0]), pa.array(halves[:, 1])],
-                ["doc_id", "span", "high", "low"])
+                ["doc_key", "span", "high", "low"])
 
-    return texts.select("doc_id", "text_key", F.col("text").cast("binary")).mapInArrow(
-        batches, "doc_id long, span long, high long, low long")
+    return texts.select("doc_key", "text_key", F.col("text").cast("binary")).mapInArrow(
+        batches, "doc_key long, span long, high long, low long")
 
 
 def _long_runs(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -103,16 +103,19 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     in a row. ``n_repeated`` counts the bytes of such runs with the first
     copies included, so it also marks the document that keeps the passage.
     Null texts count as empty. Rows that repeat a doc_id and its text are one
-    document and get the same result; copies without a doc_id come last.
+    document and get the same result. Texts without a doc_id are told apart by
+    all 64 bits of their hash, and come after every doc_id below 2**62.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).withColumn(
-        "text_key", F.xxhash64("text").bitwiseAND(2**KEY_BITS - 1))
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).withColumn("_hash", F.xxhash64("text"))
+    # the two bits that the shift drops are part of text_key
+    texts = texts.withColumns({"text_key": F.col("_hash").bitwiseAND(2**KEY_BITS - 1), "doc_key": F.coalesce(
+        "doc_id", F.shiftrightunsigned("_hash", 2).bitwiseOR(F.lit(2**62)))}).drop("_hash")
     chunks = staged(_chunks(texts), "text-chunks")
-    place = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id"), "span")
+    place = F.struct("doc_key", "span")
     copies = chunks.groupBy("high", "low").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first")).where("n > 1")
     found = chunks.join(copies, ["high", "low"]).select(
-        "doc_id", F.col("span").bitwiseAND(2**KEY_BITS - 1).alias("text_key"), F.struct("span", (place != F.col("first")).alias("later")).alias("span"))
-    spans = found.groupBy("doc_id", "text_key").agg(F.collect_set("span").alias("spans"))
+        "doc_key", F.col("span").bitwiseAND(2**KEY_BITS - 1).alias("text_key"), F.struct("span", (place != F.col("first")).alias("later")).alias("span"))
+    spans = found.groupBy("doc_key", "text_key").agg(F.collect_set("span").alias("spans"))
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
@@ -131,7 +134,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
                 [batch.column(0), *(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.string())],
                 ["doc_id", "n_bytes", "n_repeated", "n_removed", "text"])
 
-    same = texts.doc_id.eqNullSafe(spans.doc_id) & (texts.text_key == spans.text_key)
+    same = (texts.doc_key == spans.doc_key) & (texts.text_key == spans.text_key)
     return texts.join(spans, same, "left").select(texts.doc_id, texts.text.cast("binary"), "spans").mapInArrow(
         batches, "doc_id long, n_bytes long, n_repeated long, n_removed long, text string")
 

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from shoal.llm import chunk_dedup as c
 
@@ -46,3 +47,15 @@ def test_later_copies_go(spark):
         assert got[i].n_removed == len(texts[i].encode()) - len(got[i].text.encode())
     assert all(got[50 + i].text == texts[50 + i] for i in range(20)) and got[82].text == "" and got[80].n_bytes == 0
     assert c.drop_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_texts_without_id_are_told_apart(spark):
+    rng = random.Random(4)
+    passage, clean = prose(rng, 200), prose(rng, 200)
+    key = F.xxhash64("text").bitwiseAND(2**c.KEY_BITS - 1)
+    copy = spark.createDataFrame([(None, passage + " end")], "doc_id long, text string")
+    wanted = copy.select(key).first()[0]
+    other = spark.range(8_000_000).select(F.concat(F.lit(clean), "id").alias("text")).where(key == wanted).first().text
+    docs = spark.createDataFrame([(1, passage), (None, other)], "doc_id long, text string").union(copy)
+    got = c.drop_repeated_passages(docs).collect()
+    assert len(got) == 3 and {r.text for r in got if not r.n_removed} == {passage, other}
