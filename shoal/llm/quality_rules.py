@@ -17,7 +17,7 @@ WINDOW_WORDS = 5
 SYMBOLS = "[#*$%&|<>]"
 SPACES = r"\x20\x09-\x0D"
 SKETCH_K = 800
-MIN_GROUP = 200  # documents that a language and source need for thresholds of their own
+MIN_GROUP = 200  # documents from which a language and source have thresholds wholly of their own
 
 
 @dataclass(frozen=True)
@@ -109,9 +109,11 @@ def thresholds(shares: DataFrame, rules: tuple[Rule, ...] = RULES, min_group: in
     """(lang, source, max_<share> ...): the largest usual value of each share per language and source.
 
     Each group's values go into a quantile sketch while they are read; a large
-    group only sends sketches. Sketches merge, so a group of under
-    ``min_group`` documents takes the thresholds of its language, and a
-    language as small those of all documents, without another pass.
+    group only sends sketches. Sketches merge, so those of a language and of all
+    documents need no other pass. A group of under ``min_group`` documents lies
+    between its language's thresholds and its own, and a small language between
+    those of all documents and its own: the more documents, the nearer to its
+    own, by the root of their number, as the error of a quantile falls with it.
     """
     names = [r.share for r in rules]
     groups = staged(shares.groupBy("lang", "source").agg(
@@ -124,16 +126,21 @@ def thresholds(shares: DataFrame, rules: tuple[Rule, ...] = RULES, min_group: in
             middle = F.kll_sketch_get_quantile_double(rule.share, F.lit(0.5))
             upper = F.kll_sketch_get_quantile_double(rule.share, F.lit(0.75))
             found.append((upper + rule.width * F.greatest(upper - middle, F.lit(rule.least))).alias(prefix + rule.share))
-        return sketches.where(F.col("n") >= (min_group if keys else 0)).select(*keys, *found)
+        trust = F.least(F.lit(1.0), F.sqrt(F.col("n") / max(min_group, 1)))
+        return sketches.where("n > 0").select(*keys, trust.alias(prefix + "trust"), *found)
+
+    def between(share: str) -> Column:
+        value = F.col("all_" + share)
+        for prefix in ("lang_", "own_"):
+            value = value + F.col(prefix + "trust") * (F.col(prefix + share) - value)
+        return value
 
     merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(s).alias(s) for s in names]]
     own = limits(groups, "lang", "source", prefix="own_")
     of_lang = limits(groups.groupBy("lang").agg(*merged), "lang", prefix="lang_")
     of_all = limits(groups.agg(*merged), prefix="all_").withColumn("_one", F.lit(1))
-    joined = (groups.select("lang", "source", F.lit(1).alias("_one")).join(own, ["lang", "source"], "left")
-              .join(of_lang, "lang", "left").join(of_all, "_one", "left"))
-    return joined.select("lang", "source", *[F.coalesce("own_" + s, "lang_" + s, "all_" + s).alias("max_" + s)
-                                             for s in names])
+    joined = own.withColumn("_one", F.lit(1)).join(of_lang, "lang").join(of_all, "_one")
+    return joined.select("lang", "source", *[between(s).alias("max_" + s) for s in names])
 
 
 def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, min_group: int = MIN_GROUP) -> DataFrame:

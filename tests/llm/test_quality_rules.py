@@ -45,3 +45,11 @@ def test_thresholds_follow_the_group(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     assert q.judge_quality(docs).count() == 0 and q.drop_low_quality(docs).count() == 0
+
+
+def test_one_document_less_changes_little(spark):
+    prose = [(i, f"plain words number {i} stand here in a row and say nothing else at all {i * 7}", "en", "prose") for i in range(200)]
+    code = [(500 + i, f"a{i} | b{i} | c{i} | d{i} | e{i} | f{i} | g{i} | h{i} | i{i} | j{i} | k", "en", "tables") for i in range(10, 29)]
+    docs = spark.createDataFrame(prose + code, "doc_id long, text string, lang string, source string")
+    assert all(r.kept for r in q.judge_quality(docs, min_group=19).collect())
+    assert all(r.kept for r in q.judge_quality(docs, min_group=20).collect())
