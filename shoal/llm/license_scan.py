@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,24 @@ SENTENCES = {
     "gpl2-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License, or (at your option) any later version",
     "gpl3-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
     "gpl3-named": "This work is licensed under the GNU General Public License, version 3",
+    "gpl2-only": "under the terms of the GNU General Public License version 2 as published by the Free Software Foundation",
+    "lgpl2-terms": "under the terms of the GNU Library General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
+    "lgpl21-terms": "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version",
+    "lgpl3-terms": "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "agpl3-terms": "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "mpl2-terms": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "epl2-terms": "made available under the terms of the Eclipse Public License 2.0",
+    "epl2-long": "made available under the terms of the Eclipse Public License v2.0",
+    "epl1-terms": "made available under the terms of the Eclipse Public License v1.0",
+    "boost-named": "Distributed under the Boost Software License, Version 1.0",
+    "boost-grant": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license",
+    "unlicense": "This is free and unencumbered software released into the public domain",
+    "zlib-warranty": "This software is provided 'as-is', without any express or implied warranty",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely",
+    "ccbysa4-named": "Licensed under CC BY-SA 4.0",
+    "ccby4-long": "licensed under a Creative Commons Attribution 4.0 International License",
+    "ccbysa4-long": "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+    "ccbync4-long": "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
     "ccbync4-named": "Licensed under CC BY-NC 4.0",
     "ccby4-named": "Licensed under CC BY 4.0",
 }
@@ -45,36 +65,59 @@ RULES = (
     ("GPL-3.0", ("gpl3-named",)),
     ("CC-BY-NC-4.0", ("ccbync4-named",)),
     ("CC-BY-4.0", ("ccby4-named",)),
+    ("GPL-2.0-only", ("gpl2-only",)),
+    ("LGPL-2.0-or-later", ("lgpl2-terms",)),
+    ("LGPL-2.1-or-later", ("lgpl21-terms",)),
+    ("LGPL-3.0-or-later", ("lgpl3-terms",)),
+    ("AGPL-3.0-or-later", ("agpl3-terms",)),
+    ("MPL-2.0", ("mpl2-terms",)),
+    ("EPL-2.0", ("epl2-terms",)),
+    ("EPL-2.0", ("epl2-long",)),
+    ("EPL-1.0", ("epl1-terms",)),
+    ("BSL-1.0", ("boost-named",)),
+    ("BSL-1.0", ("boost-grant",)),
+    ("Unlicense", ("unlicense",)),
+    ("Zlib", ("zlib-warranty", "zlib-grant")),
+    ("CC-BY-SA-4.0", ("ccbysa4-named",)),
+    ("CC-BY-4.0", ("ccby4-long",)),
+    ("CC-BY-SA-4.0", ("ccbysa4-long",)),
+    ("CC-BY-NC-4.0", ("ccbync4-long",)),
 )
 
 #: every known sentence has one of these; texts without them are not taken apart
-HINTS = ("licens", "permission", "redistribut", "copyright", "warrant", "free software")
+HINTS = ("licens", "permission", "redistribut", "copyright", "warrant", "software")
+
+#: words that mark a comment line; marks of other characters go with the punctuation
+_COMMENT_WORDS = r"(?im)^[^\S\n]*(?:dnl|rem)(?=\s)"
 
-#: a sentence ends at punctuation before white space, at a blank line, or before a line that starts like a new one
-_ENDS = r"[.;:!?]+(?=\s|$)|\n(?=[^\S\n]*(?:\n|[#*/-]|\p{Lu}\p{Ll}))"
 
+def normalised(text: Column) -> Column:
+    """Lower case, with every run of other characters than letters and digits as one space.
 
-def normalised(sentence: Column) -> Column:
-    """Lower case, with every run of other characters than letters and digits as one space."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    This also joins wrapped lines and drops the marks of a comment block.
+    """
+    return F.trim(F.regexp_replace(F.lower(F.regexp_replace(text, _COMMENT_WORDS, " ")), r"[^\p{L}\p{N}]+", " "))
 
 
 def scan_licenses(docs: DataFrame, sentences: dict[str, str] | None = None,
                   rules: tuple[tuple[str, tuple[str, ...]], ...] = RULES) -> DataFrame:
     """(doc_id, licenses, sentence_ids) for every row of ``docs`` (doc_id, text) with a known sentence.
 
-    A text's normalised sentences are looked up among the known ones, and the
-    identifiers found, in their order, are searched for each rule's sequence;
-    unknown sentences may stand between. A rule's match is taken out of the
+    The known sentences are searched in the normalised text, wherever its lines
+    break and whatever punctuation divides it, and the identifiers found, in their
+    order, are searched for each rule's sequence; other text may stand between. A rule's match is taken out of the
     sequence, so a licence isn't reported again by a shorter rule. ``licenses``
     is sorted and without repeats, and empty if the sentences are there but no
     rule is complete. Null and empty texts have no sentences.
     """
     sentences = sentences or SENTENCES
-    known = F.create_map(*[c for name, s in sentences.items() for c in (normalised(F.lit(s)), F.lit(name))])
+    names_of = {re.sub(r"[\W_]+", " ", s.lower()).strip(): name for name, s in sentences.items()}
+    known = F.create_map(*[F.lit(x) for pair in names_of.items() for x in pair])
+    # of two that start alike, the longer one
+    pattern = f"(?<![^ ])({'|'.join(sorted(names_of, key=len, reverse=True))})(?![^ ])"
     lowered = F.lower("text")
     hinted = docs.where(F.coalesce(*[F.when(lowered.contains(h), True) for h in HINTS], F.lit(False)))
-    names = F.filter(F.transform(F.split("text", _ENDS), lambda s: known[normalised(s)]), lambda name: name.isNotNull())
+    names = F.transform(F.regexp_extract_all(normalised(F.col("text")), F.lit(pattern), F.lit(1)), lambda s: known[s])
     found = hinted.select(F.col("doc_id").cast("long"), names.alias("sentence_ids")).where("size(sentence_ids) > 0")
     rest: Column = F.concat(F.lit(" "), F.array_join("sentence_ids", "  "), F.lit(" "))
     matches = []

@@ -1,3 +1,5 @@
+import textwrap
+
 from shoal.llm import license_scan as lic
 
 
@@ -18,3 +20,22 @@ def test_rules(spark):
     got = {r.doc_id: r.licenses for r in lic.scan_licenses(docs).collect()}
     assert got == {k: names for k, (_, names) in texts.items() if names is not None}
     assert lic.scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_notices_in_comment_blocks(spark):
+    s = lic.SENTENCES
+    gpl2 = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+            "License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.")
+    whole = {
+        "GPL-2.0-or-later": gpl2,
+        "LGPL-2.1-or-later": gpl2.replace("General", "Lesser General").replace("version 2 ", "version 2.1 "),
+        "AGPL-3.0-or-later": gpl2.replace("General", "Affero General").replace("; either version 2", ", either version 3"),
+        "MIT": f"{s['mit-grant']}: {s['mit-notice']}. {s['mit-warranty']}.", "ISC": s["isc-grant"] + ".",
+        "BSD-3-Clause": f"{s['bsd-grant']}: 1. {s['bsd-source']}. 2. {s['bsd-binary']}. 3. {s['bsd-names']}.",
+        "MPL-2.0": s["mpl2-terms"] + ".", "Unlicense": s["unlicense"] + ".",
+    }
+    cases = [(name, mark + f"\n{mark}".join(textwrap.wrap(text, width)) + "\ncode()")
+             for name, text in whole.items() for mark in ("", " * ", "# ", "// ", "-- ", "dnl ") for width in (40, 72)]
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(cases)], "doc_id long, text string")
+    got = {r.doc_id: r.licenses for r in lic.scan_licenses(docs).collect()}
+    assert got == {i: [name] for i, (name, _) in enumerate(cases)}
