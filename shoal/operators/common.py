@@ -20,8 +20,8 @@ def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: T.StructTy
 
 
 def with_global_ordinal(df: DataFrame, order: Sequence[Column | str], name: str = "ord",
-                        start: int = 0, partitions: int | None = None) -> DataFrame:
-    """Number rows in a total order without moving them through one task.
+                        start: int = 0, partitions: int | None = None, type: str = "int") -> DataFrame:
+    """Number rows in a total order without moving them through one task; ``type`` is the numbers' type.
 
     Rows are range-partitioned and sorted on ``order``; each partition counts
     its rows; a running sum over the per-partition counts (one row per
@@ -43,7 +43,7 @@ def with_global_ordinal(df: DataFrame, order: Sequence[Column | str], name: str
     )
     out = ranged.join(F.broadcast(offsets), "_pid", "left")
     return out.withColumn(
-        name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local") + F.lit(start)).cast("int")
+        name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local") + F.lit(start)).cast(type)
     ).drop("_pid", "_mid", "_local", "_off")
 
 
