@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,19 +18,37 @@ from shoal.sources.tables import read_table
 
 END = 2  # id that closes every document
 SLICE = 1_000_000  # characters tokenized, or ids sent on, at a time
-KNOWN_WORDS, LONG_WORD = 2 ** 17, 64  # bounds of the memory for words' ids
+KNOWN_WORDS, LONG_WORD = 2 ** 18, 64  # bounds of the memory for words' ids
+LATIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!\"#$%&()*+,\-./:;=?@^_~]*)")  # and the marks after it
 BUCKET = 2 ** 58  # sequence numbers kept for each length
 
 
 class WordIds(dict):
-    """Little-endian 32-bit ids of words, each tokenized once while there is room to remember it."""
+    """Little-endian 32-bit ids of words, each tokenized once while there is room to remember it.
+
+    Runs of Latin letters, most words of most texts, go straight to the
+    tokenizer's merges; its other steps would take ten times as long for them.
+    """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         super().__init__()
-        self._tokenizer = tokenizer
+        self._tokenizer, self._merges = tokenizer, tokenizer.model
+        self.apart = self._encode("a b") == self._encode("a") + self._encode("b") and self._encode("a\n") == self._encode("a")
+        if self.apart:
+            # what the merges get to see of a letter
+            self._letters = {ord(c): tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(c))[0][0]
+                             for c in map(chr, range(256)) if LATIN_WORD.fullmatch(c)}
+
+    def _encode(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        latin = LATIN_WORD.fullmatch(word)
+        if latin:
+            ids = array("I", [t.id for t in self._merges.tokenize(latin[1].translate(self._letters))]).tobytes()
+            ids += self[latin[2]] if latin[2] else b""
+        else:
+            ids = self._encode(word)
         if len(word) < LONG_WORD:
             if len(self) >= KNOWN_WORDS:
                 self.clear()
@@ -35,7 +56,9 @@ class WordIds(dict):
         return ids
 
     def of_text(self, text: str) -> np.ndarray:
-        """Ids of a whole text. No token reaches over a space or line break, so words are tokenized apart."""
+        """Ids of a whole text, whose words are tokenized apart if no token reaches over a space or line break."""
+        if not self.apart:
+            return np.frombuffer(self._encode(text), dtype="<u4")
         text, at, found = text.replace("\n", " "), 0, []
         while at < len(text):
             end = text.find(" ", at + SLICE)
@@ -45,6 +68,12 @@ class WordIds(dict):
         return np.frombuffer(b"".join(found), dtype="<u4")
 
 
+@cache
+def word_ids(described: str) -> WordIds:
+    """The words that this process knows, for a tokenizer's description; later tasks go on with them."""
+    return WordIds(Tokenizer.from_str(described))
+
+
 def binary_lengths(n: int, longest: int) -> list[int]:
     """``n`` as a sum of powers of two: ``longest`` as often as it fits, then each smaller one at most once."""
     rest = n % longest
@@ -77,7 +106,7 @@ def pack(docs: DataFrame, tokenizer_file: str, longest: int = 4096) -> DataFrame
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(Tokenizer.from_str(described.value))
+        words = word_ids(described.value)
         rows, size = [], 0
         for batch in source:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):

@@ -15,11 +15,17 @@ WORDS = p.WordIds(TOKENIZER)
 
 
 @given(st.lists(st.one_of(st.text(max_size=8), st.sampled_from(
-    [" ", "\n", "\t", "\x1c", " ", "́", "don't", "ΟΔΟΣ", "<|endoftext|>", "12", "é!"])), max_size=8).map("".join))
+    [" ", "\n", "\t", "\x1c", " ", "́", "don't", "Straße", "ÀÉÎ", "Ÿø", "a", "é", ".,", "&&&", "_", "-", "<", "'", ";", "ΟΔΟΣ", "<|endoftext|>", "12", "é!"])), max_size=8).map("".join))
 def test_words_apart_give_the_same_ids(text):
     assert WORDS.of_text(text).tolist() == TOKENIZER.encode(text, add_special_tokens=False).ids
 
 
+def test_tokens_with_spaces():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    text = "Some words, and\n\nmore  words"
+    assert p.WordIds(tokenizer).of_text(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @given(st.integers(0, 10_000), st.integers(0, 12))
 def test_binary_lengths(n, bits):
     lengths = p.binary_lengths(n, 1 << bits)
