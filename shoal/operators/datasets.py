@@ -236,28 +236,9 @@ def merged_split_dataset(files: DataFrame, prefix: str = "export_") -> DataFrame
     return images.select(*cols).unionByName(others.select(*cols))
 
 
-def prepare_training_dataset(images: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per image of the source datasets' three splits: files and accepted instances.
-
-    Background images keep a row (and an empty label file on disk) with 0
-    instances.
-    """
-    img = filter_datasets(images).dropDuplicates(["dataset", "split", "image_id"])
-    per = labels.groupBy("dataset", "split", "image_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.array_sort(F.collect_list("class_id")).alias("_c"))
-    j = img.join(per, ["dataset", "split", "image_id"], "left")
-    return j.select(
-        "dataset", "split", "image_id",
-        F.concat(F.lit("images/"), F.col("split"), F.lit("/"), F.col("file_name")).alias("image_file"),
-        F.concat(F.lit("labels/"), F.col("split"), F.lit("/"), file_stem(F.col("file_name")), F.lit(".txt"))
-        .alias("label_file"),
-        F.coalesce("_n", F.lit(0)).cast("int").alias("n_instances"),
-        F.coalesce("_c", F.array().cast("array<int>")).alias("class_ids"))
-
-
 def label_lines(labels: DataFrame) -> DataFrame:
-    """Label text per annotation: '<class> x1 y1 x2 y2 ...' with six decimals."""
-    coords = F.array_join(F.transform("points", lambda v: F.format_string("%.6f", v)), " ")
+    """Label text per annotation: '<class> x1 y1 x2 y2 ...', with all digits that a coordinate has."""
+    coords = F.array_join(F.col("points").cast("array<string>"), " ")
     return labels.select("dataset", "split", "image_id", "annotation_id",
                          F.concat_ws(" ", F.col("class_id").cast("string"), coords).alias("line"))
 

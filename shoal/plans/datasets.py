@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoal.operators import datasets as D
-from shoal.session import materialize, scratch_path
-from shoal.sources.coco import write_training_dataset
+from shoal.operators import training_folders as TF
+from shoal.session import lasting_path, materialize, scratch_path
+from shoal.sources.file_trees import list_files, read_contents, write_files
 from shoal.sources.tables import read_table, write_table
 
 
@@ -74,26 +76,75 @@ def merged_split_dataset(spark: SparkSession, root: str) -> DataFrame:
     return D.merged_split_dataset(read_table(spark, root, "file_index"))
 
 
+def _lay_out(spark: SparkSession, root: str, folders: str) -> tuple[DataFrame, DataFrame]:
+    """Write the training folders under ``folders``; returns their images and the datasets' catalog."""
+    images, annotations, categories = _tables(spark, root)
+    pictures = read_table(spark, root, "image_files")
+    dictionary = D.class_dictionary(categories)
+    classified = materialize(D.classify_annotations(images, annotations, categories, dictionary))
+    labels, catalog = D.coco_polygon_labels(classified), D.dataset_catalog(images, dictionary)
+    prepared = materialize(TF.prepare_training_dataset(images, labels, pictures))
+    write_files(TF.text_parts(prepared, labels, catalog), folders)
+    write_files(TF.image_parts(prepared, pictures), folders)
+    reports = scratch_path(spark, "training-folders")
+    write_table(TF.unwritten_files(prepared), f"{reports}-files")
+    write_table(D.annotation_rejects(classified), f"{reports}-rejects")
+    return prepared, catalog
+
+
+def _folders(spark: SparkSession, root: str, name: str) -> str:
+    return lasting_path(spark, name, *_tables(spark, root), read_table(spark, root, "image_files"))
+
+
 def prepare_training_dataset(spark: SparkSession, root: str) -> DataFrame:
     """Lay out the training folders and list their images.
 
-    Writes one label file per image and a ``data.yaml`` per dataset under a
-    fresh folder of the shared scratch folder (a shared file system on a
-    cluster); returns one row per image with its files and instances. Beside
-    that folder stand two tables: ``-files`` has every file with the reason if
-    it could not be written, ``-rejects`` the annotations without a label.
+    Writes images, one label file per stem and a ``data.yaml`` per dataset; runs
+    over the same tables write the same files in the same folder. Beside it,
+    each run leaves two tables: ``-files`` has the files that could not be
+    written and the label files that images share, ``-rejects`` the
+    annotations without a label.
+    """
+    prepared, _ = _lay_out(spark, root, _folders(spark, root, "training-folders"))
+    return prepared
+
+
+def setup_datasets(spark: SparkSession, root: str) -> DataFrame:
+    """Set up all dataset folders and list their files.
+
+    Beside each training folder stands its copy ``export_<name>`` with all splits
+    in one, for exporting engines. All descriptors are also together in a
+    folder of their own, as ``<dataset>.yaml``.
+    """
+    folders = _folders(spark, root, "datasets")
+    _, catalog = _lay_out(spark, root, folders)
+    copies = materialize(D.merged_split_dataset(list_files(spark, folders)))
+    sources = copies.select(F.concat_ws("/", "dataset", "kind", "split", "file_name").alias("target"), F.col("source_path").alias("path"))
+    write_files(read_contents(sources, folders).select(F.col("target").alias("path"), "content"), folders)
+    merged = TF.merged_copies(catalog)
+    write_files(TF.descriptor_parts(merged), folders)
+    descriptors = TF.descriptor_parts(catalog.unionByName(merged))
+    write_files(descriptors.withColumn("path", F.regexp_replace("path", f"/{TF.DESCRIPTOR}$", ".yaml")), f"{folders}-descriptors")
+    files = list_files(spark, folders)
+    labels = read_contents(files.where("kind = 'labels'"), folders)
+    return TF.describe_files(labels.unionByName(files.where("kind IS DISTINCT FROM 'labels'"), allowMissingColumns=True), copies)
+
+
+def prepare_training_dataset_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write the label files and descriptors of all datasets to a folder and read them back from there.
+
+    One row per label file, with its lines and what its dataset's descriptor says.
     """
     images, annotations, categories = _tables(spark, root)
     dictionary = D.class_dictionary(categories)
-    classified = materialize(D.classify_annotations(images, annotations, categories, dictionary))
-    labels = D.coco_polygon_labels(classified)
-    prepared = D.prepare_training_dataset(images, labels)
-    folders = scratch_path(spark, "training-folders")
-    out = folders.removeprefix("file://").removeprefix("file:")
-    report = write_training_dataset(prepared, D.label_lines(labels), D.dataset_catalog(images, dictionary), out)
-    write_table(report, f"{folders}-files")
-    write_table(D.annotation_rejects(classified), f"{folders}-rejects")
-    return prepared
+    labels = materialize(D.coco_polygon_labels(D.classify_annotations(images, annotations, categories, dictionary)))
+    no_pictures = images.select(*TF.IMAGE, F.lit(None).cast("binary").alias("content"))
+    prepared = TF.prepare_training_dataset(images, labels, no_pictures)
+    folders = lasting_path(spark, "label-folders", images, annotations, categories)
+    write_files(TF.text_parts(prepared, labels, D.dataset_catalog(images, dictionary)), folders)
+    files = read_contents(list_files(spark, folders), folders)
+    descriptors = TF.read_descriptors(files.where(F.col("file_name") == TF.DESCRIPTOR).where("kind IS NULL"))
+    return TF.read_labels(files.where("kind = 'labels'")).drop("split").join(descriptors, "dataset", "left")
 
 
 # DuckDB statements over the same tables that state what some jobs return.

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def build_session(master: str = "local[*]", app: str = "shoal", shuffle_partitions: int = 8,
@@ -57,6 +59,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_path(spark: SparkSession, name: str, *inputs: DataFrame) -> str:
+    """The folder under the shared checkpoint folder that every run of a job over the same stored files uses.
+
+    ``inputs`` are tables as read. Once one of their files changes, the job gets
+    another folder, so that nothing of the old input is left among the new.
+    """
+    files = [df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time") for df in inputs]
+    stamp = reduce(DataFrame.unionByName, files).distinct().agg(F.hex(F.bit_xor(F.xxhash64("*")))).first()[0]
+    return f"{checkpoint_dir(spark)}/{name}-{(stamp or 'empty').lower()}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage: write ``df`` to the shared checkpoint folder and read it from there.
 

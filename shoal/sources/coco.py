@@ -1,4 +1,4 @@
-"""COCO annotation files as tables, and the training-folder layout as a sink.
+"""COCO annotation files as tables.
 
 Spark's JSON and binary readers skip files whose names start with '_' (such
 as ``_annotations.coco.json``), so a Python data source reads them: one
@@ -14,8 +14,7 @@ import os
 import sys
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -91,63 +90,3 @@ def read_coco(spark: SparkSession, root: str, table: str) -> DataFrame:
         raise ValueError(f"table must be one of {sorted(TABLE_SCHEMAS)}")
     spark.dataSource.register(CocoDataSource)
     return spark.read.format("coco").option("table", table).load(root)
-
-
-def _write_files(out_root: str):
-    def write(batches):
-        import uuid
-
-        import pandas as pd
-        for b in batches:
-            paths, errors = [], []
-            for rel, text in zip(b["rel_path"], b["text"]):
-                path = os.path.join(out_root, rel)
-                folder = os.path.dirname(path)
-                os.makedirs(folder, exist_ok=True)
-                # a short temporary name, so only the final name is bound by the file system's limits
-                tmp = os.path.join(folder, f".tmp-{uuid.uuid4().hex}")
-                error = None
-                try:
-                    with open(tmp, "w", encoding="utf-8") as fh:
-                        fh.write(text)
-                    os.replace(tmp, path)
-                except OSError as exc:
-                    error = f"{type(exc).__name__}: {exc.strerror}"
-                    if os.path.exists(tmp):
-                        os.remove(tmp)
-                paths.append(rel)
-                errors.append(error)
-            yield pd.DataFrame({"rel_path": paths, "error": errors})
-    return write
-
-
-def write_training_dataset(prepared: DataFrame, label_lines: DataFrame, catalog: DataFrame,
-                           out_root: str) -> DataFrame:
-    """Write ``<out_root>/<dataset>/labels/<split>/<stem>.txt`` (empty for background images)
-    and ``<out_root>/<dataset>/data.yaml``; returns each relative path with
-    ``error`` NULL when written, else why not (a name the file system cannot
-    hold, for instance). Images whose names differ only in the suffix share a
-    label file: the one with the smallest id gets it, the others are reported.
-
-    Each file is written whole by one task (to a temporary name, then
-    renamed), so a rerun over the same input leaves the same files.
-    """
-    per_image = label_lines.groupBy("dataset", "split", "image_id").agg(
-        F.array_join(F.array_sort(F.collect_list(F.struct("annotation_id", "line")))["line"], "\n").alias("_t"))
-    same_file = Window.partitionBy("dataset", "label_file").orderBy("image_id")
-    placed = prepared.withColumn("_nth", F.row_number().over(same_file))
-    clashes = placed.where("_nth > 1").select(
-        F.concat_ws("/", "dataset", "label_file").alias("rel_path"),
-        F.concat(F.lit("another image has this label file; not written for image "), F.col("image_id")).alias("error"))
-    labels = placed.where("_nth = 1").join(per_image, ["dataset", "split", "image_id"], "left").select(
-        F.concat_ws("/", "dataset", "label_file").alias("rel_path"),
-        F.concat(F.coalesce("_t", F.lit("")), F.when(F.col("_t").isNotNull(), F.lit("\n")).otherwise(F.lit("")))
-        .alias("text"))
-    names = F.array_join(F.transform("names", lambda n: F.concat(F.lit("'"), F.replace(n, F.lit("'"), F.lit("''")), F.lit("'"))), ", ")
-    yaml = catalog.select(
-        F.concat_ws("/", "dataset", F.lit("data.yaml")).alias("rel_path"),
-        F.concat(F.lit("path: "), F.col("path"), F.lit("\ntrain: "), F.coalesce("train", F.lit("")),
-                 F.lit("\nval: "), F.coalesce("val", F.lit("")), F.lit("\ntest: "), F.coalesce("test", F.lit("")),
-                 F.lit("\nnc: "), F.col("nc").cast("string"), F.lit("\nnames: ["), names, F.lit("]\n")).alias("text"))
-    written = labels.unionByName(yaml).mapInPandas(_write_files(out_root), "rel_path string, error string")
-    return written.unionByName(clashes)

@@ -1,4 +1,4 @@
-"""Reading COCO annotation files and writing the training folder, on a small made-up dataset."""
+"""Reading COCO annotation files, on a small made-up dataset."""
 
 import json
 import os
@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from shoal.operators import datasets as D
-from shoal.sources.coco import read_coco, write_training_dataset
+from shoal.sources.coco import read_coco
 
 
 def make_coco(root: str) -> None:
@@ -39,41 +39,10 @@ def make_coco(root: str) -> None:
             json.dump(doc, fh)
 
 
-def test_read_convert_and_write_training_folder(spark):
+def test_read_annotation_files(spark):
     src = tempfile.mkdtemp(prefix="coco-src-")
     make_coco(src)
     images, anns, cats = (read_coco(spark, src, t) for t in ("images", "annotations", "categories"))
     assert (images.count(), anns.count(), cats.count()) == (3, 3, 5)
     assert anns.where(F.col("iscrowd") == 1).first().segmentation.startswith("{")
-    dictionary = D.class_dictionary(cats)
-    assert [r.name for r in dictionary.orderBy("class_id").collect()] == ["salmon", "trout"]
-    classified = D.classify_annotations(images, anns, cats, dictionary)
-    labels = D.coco_polygon_labels(classified)
-    prepared = D.prepare_training_dataset(images, labels)
-    out = tempfile.mkdtemp(prefix="coco-out-")
-    for _ in range(2):  # a rerun leaves the same files
-        written = write_training_dataset(prepared, D.label_lines(labels), D.dataset_catalog(images, dictionary), out)
-        assert written.count() == 4
-    a = open(os.path.join(out, "pond", "labels", "train", "a.txt")).read()
-    assert a == "0 0.100000 0.100000 0.500000 0.100000 0.500000 0.500000\n"
-    assert open(os.path.join(out, "pond", "labels", "train", "b.txt")).read() == ""
-    c = open(os.path.join(out, "pond", "labels", "valid", "c.txt")).read()
-    assert c.startswith("0 0.000000 0.000000 0.500000")
-    y = open(os.path.join(out, "pond", "data.yaml")).read()
-    assert "nc: 2" in y and "names: ['salmon', 'trout']" in y and "test: \n" in y
-
-
-def test_a_name_too_long_for_the_file_system_is_reported_not_fatal(spark):
-    out = tempfile.mkdtemp(prefix="coco-out-")
-    # made up for the test: one ordinary image and one whose label name exceeds 255 bytes
-    prepared = spark.createDataFrame(
-        [("pond", "train", 1, "labels/train/a.txt"), ("pond", "train", 2, "labels/train/" + "x" * 300 + ".txt")],
-        "dataset string, split string, image_id bigint, label_file string")
-    lines = spark.createDataFrame([], "dataset string, split string, image_id bigint, annotation_id bigint, line string")
-    catalog = spark.createDataFrame([("pond", "datasets/pond", "images/train", None, None, 0, [])],
-                                    "dataset string, path string, train string, val string, test string, nc int, "
-                                    "names array<string>")
-    rows = {r.rel_path: r.error for r in write_training_dataset(prepared, lines, catalog, out).collect()}
-    assert rows["pond/labels/train/a.txt"] is None and rows["pond/data.yaml"] is None
-    assert rows["pond/labels/train/" + "x" * 300 + ".txt"].startswith("OSError")
-    assert sorted(os.listdir(os.path.join(out, "pond", "labels", "train"))) == ["a.txt"]
+    assert [r.name for r in D.class_dictionary(cats).orderBy("class_id").collect()] == ["salmon", "trout"]

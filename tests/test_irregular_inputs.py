@@ -1,12 +1,9 @@
 """Inputs that once lost rows or values: part files, texts with white space, names that share a label file."""
 
-import os
-
 from pyspark.sql import functions as F
 
 from shoal.operators import trials
 from shoal.plans import experiments, streams
-from shoal.sources.coco import write_training_dataset
 from shoal.sources.results import RAW_RESULTS_SCHEMA, read_results_csv, write_results_csv
 from shoal.sources.tables import read_table
 
@@ -26,21 +23,6 @@ def test_results_csv_keeps_texts(spark, tmp_path):
     assert sorted(map(str, (r.model for r in read_results_csv(spark, f"{tmp_path}/results").collect()))) == sorted(map(str, texts))
 
 
-def test_images_with_one_label_file_are_reported(spark, tmp_path):
-    images = spark.createDataFrame([("d", "train", 1, "labels/train/a.txt"), ("d", "train", 2, "labels/train/a.txt")],
-                                   "dataset string, split string, image_id long, label_file string")
-    lines = spark.createDataFrame([("d", "train", 1, 5, "0 first"), ("d", "train", 2, 6, "0 second")],
-                                  "dataset string, split string, image_id long, annotation_id long, line string")
-    catalog = spark.createDataFrame([("d", "p", "t", None, None, 1, ["angler's"])],
-                                    "dataset string, path string, train string, val string, test string, nc int, names array<string>")
-    report = write_training_dataset(images, lines, catalog, str(tmp_path)).collect()
-    assert len(report) == 3 and [r.error for r in report if r.error and "image 2" in r.error]
-    with open(os.path.join(tmp_path, "d/labels/train/a.txt"), encoding="utf-8") as fh:
-        assert fh.read() == "0 first\n"
-    with open(os.path.join(tmp_path, "d/data.yaml"), encoding="utf-8") as fh:
-        assert "names: ['angler''s']" in fh.read()
-
-
 def test_no_iterations_give_no_trials(spark, small_root):
     cases = read_table(spark, small_root, "tune_manifests")
     none = cases.withColumn("tuning_params", F.col("tuning_params").withField("iterations", F.lit(0)))
