@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from shoal.functions.keys import build_run_key, file_stem, run_key_parts
 from shoal.operators.common import with_global_ordinal
+from shoal.operators.datasets import source_datasets
 
 
 # Stage flag of a run manifest -> validation format it enables.
@@ -91,7 +92,7 @@ def validation_targets(manifests: DataFrame) -> DataFrame:
 
 def artifact_paths(manifests: DataFrame) -> DataFrame:
     """Per run and format: merged-split descriptor and weights file (export and validation join keys)."""
-    fmts = [("Pytorch", "best.pt")] + [(fmt, f"best_{suffix}.engine") for _, fmt, suffix in ENGINE_FORMATS]
+    fmts = [("Pytorch", "best.pt")] + [(fmt, f"best_trt_{suffix}.engine") for _, fmt, suffix in ENGINE_FORMATS]
     cells = F.array(*[F.struct(F.lit(f).alias("format"), F.lit(n).alias("_file")) for f, n in fmts])
     p = run_key_parts(F.col("run_key"))
     long = manifests.select("manifest", "run_key", F.col("hyperparams.project").alias("_project"),
@@ -169,48 +170,33 @@ def merge_params(manifests: DataFrame, overrides: Mapping[str, str] | Sequence[t
     return manifests.select("manifest", "run_key", params.alias("params"))
 
 
-def plan_training_runs(spark: SparkSession, images: DataFrame, manifest: str, project: str, models: Sequence[str],
-                       optimizers: Sequence[str], frozen: Mapping[str, int], epochs: int, batch: int,
-                       extra: Mapping[str, object] | None = None) -> DataFrame:
-    """The run manifest: every source dataset with images x model x optimizer, plus a frozen run
-    per frozen model, with derived learning rate and freeze depth and all flags false.
+def plan_training_runs(images: DataFrame, plans: Mapping[str, Mapping[str, int]], models: Sequence[str],
+                       optimizers: Sequence[str], extra: Mapping[str, object] | None = None) -> DataFrame:
+    """Run manifests: every source dataset with images x model x optimizer, all flags false.
 
-    ``pos`` counts from 0 in order dataset, model, optimizer, unfrozen first.
-    Extra parameters (lr0, freeze, cos_lr, single_cls, epochs, batch) override
-    the derived ones.
+    ``plans`` gives for each manifest the models that it freezes, with their
+    backbone depths; a frozen model is planned only frozen. ``pos`` numbers a manifest's
+    rows from 0 by dataset, then models and optimizers in list order. Extra
+    parameters (lr0, freeze, cos_lr, single_cls, epochs, batch) override the derived ones.
     """
     extra = dict(extra or {})
-    combos = []
-    for mi, m in enumerate(models):
-        for oi, o in enumerate(optimizers):
-            for fz in ([False, True] if m in frozen else [False]):
-                combos.append((m, o, fz, frozen.get(m) if fz else None, (mi, oi, int(fz))))
-    combos.sort(key=lambda c: c[4])
-    per_dataset = len(combos)
-    datasets = images.where(~F.col("dataset").contains("export")).select("dataset").distinct()
-
+    combos = [(m, o) for m in dict.fromkeys(models) for o in dict.fromkeys(optimizers)]
+    datasets = source_datasets(images).select("dataset").distinct()
     datasets = with_global_ordinal(datasets, ["dataset"], "_d")
-    cells = F.array(*[F.struct(F.lit(i).alias("_c"), F.lit(m).alias("model_name"), F.lit(o).alias("optimizer"),
-                               F.lit(fz).alias("_frozen"), F.lit(d).cast("int").alias("_depth"))
-                      for i, (m, o, fz, d, _) in enumerate(combos)])
+    cells = F.array(*[F.struct(
+        F.lit(name).alias("manifest"), F.lit(i).alias("_c"), F.lit(m).alias("model_name"), F.lit(o).alias("optimizer"),
+        F.lit(m in frozen).alias("_frozen"), F.lit(frozen.get(m)).cast("int").alias("_depth"))
+        for name, frozen in plans.items() for i, (m, o) in enumerate(combos)])
     grid = datasets.select("dataset", "_d", F.inline(cells))
-    lr0 = F.when(F.col("optimizer") == "AdamW", F.lit(0.001)).otherwise(F.lit(0.01))
-    values = {
-        "lr0": lr0, "freeze": F.col("_depth"), "cos_lr": F.lit(True), "single_cls": F.lit(True),
-        "epochs": F.lit(epochs).cast("int"), "batch": F.lit(batch).cast("int"),
-    }
-    types = {"lr0": "double", "freeze": "int", "cos_lr": "boolean", "single_cls": "boolean", "epochs": "int",
-             "batch": "int"}
-    for k, v in extra.items():
-        if k in values:
-            values[k] = F.lit(v).cast(types[k])
-    run_key = build_run_key(F.col("dataset"), F.col("model_name"), F.col("_frozen"), F.col("optimizer"))
+    values = {"lr0": (F.when(F.col("optimizer") == "AdamW", 0.001).otherwise(0.01), "double"), "freeze": (F.col("_depth"), "int"),
+              "cos_lr": (F.lit(True), "boolean"), "single_cls": (F.lit(True), "boolean"),
+              "epochs": (F.lit(None), "int"), "batch": (F.lit(None), "int")}
     return grid.select(
-        F.lit(manifest).alias("manifest"), (F.col("_d") * per_dataset + F.col("_c")).cast("int").alias("pos"),
-        run_key.alias("run_key"), "model_name", "optimizer",
-        *[values[k].cast(types[k]).alias(k) for k in ("lr0", "freeze", "cos_lr", "single_cls", "epochs", "batch")],
-        *[F.lit(False).alias(f) for f, _ in FLAG_FORMATS],
-        F.lit(project).alias("project"))
+        "manifest", (F.col("_d") * len(combos) + F.col("_c")).cast("int").alias("pos"),
+        build_run_key(F.col("dataset"), F.col("model_name"), F.col("_frozen"), F.col("optimizer")).alias("run_key"),
+        "model_name", "optimizer",
+        *[(F.lit(extra[k]) if k in extra else value).cast(type_).alias(k) for k, (value, type_) in values.items()],
+        *[F.lit(False).alias(f) for f, _ in FLAG_FORMATS])
 
 
 def plan_tuning_cases(spark: SparkSession, manifest: str, models: Sequence[str], datasets: Sequence[str] | DataFrame,

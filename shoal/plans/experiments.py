@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from shoal.functions.models import backbone_depths, model_names
 from shoal.operators import experiments as E
-from shoal.session import materialize, scratch_path
-from shoal.sources.manifests import read_manifest_table, write_manifest_table
+from shoal.session import lasting_path, scratch_path
+from shoal.sources.manifests import has_manifests, read_manifest_table, write_manifest_table
 from shoal.sources.tables import read_table, write_table
 from shoal.sources.trials import SEARCH_PARAMS
 
 OPTIMIZERS = ["SGD", "AdamW"]
 # Parameters the caller lays over every run's stored hyperparameters.
 PARAM_OVERRIDES = {"epochs": "100", "patience": "20"}
-TRAINING_PLAN = {"manifest": "plan_grid.json", "project": "runs/plan_grid", "epochs": 80, "batch": 8}
+# The first training round trains whole models, the second one with every backbone frozen.
+TRAINING_PLANS = {"first_run.json": {}, "second_run.json": backbone_depths()}
+TRAINING_PARAMS = {"epochs": 80, "batch": 8}
 TUNING_PLAN = {"manifest": "tuning_grid.json", "use_ray": True, "use_freeze": False, "epochs": 50,
                "iterations": 50, "batch": 8}
 
@@ -67,15 +69,14 @@ def merge_params(spark: SparkSession, root: str) -> DataFrame:
 
 
 def plan_training_runs(spark: SparkSession, root: str) -> DataFrame:
-    """Every source dataset with images x 12 models x 2 optimizers, plus the frozen variants.
+    """The manifests of both training rounds: every source dataset with images x 12 models x 2 optimizers.
 
-    The plan is written as a keyed manifest table (replacing a manifest of
-    the same name) and returned as read back from it.
+    They are written to a lasting manifest table, in place of manifests of the
+    same names, and returned as read back from it.
     """
-    p = TRAINING_PLAN
-    plan = E.plan_training_runs(spark, read_table(spark, root, "images"), p["manifest"], p["project"],
-                                model_names(), OPTIMIZERS, backbone_depths(), p["epochs"], p["batch"]).drop("project")
-    path = scratch_path(spark, "run-plan")
+    images = read_table(spark, root, "images")
+    plan = E.plan_training_runs(images, TRAINING_PLANS, model_names(), OPTIMIZERS, TRAINING_PARAMS)
+    path = lasting_path(spark, "training-plans", images)
     write_manifest_table(plan, path)
     return read_manifest_table(spark, path, plan.schema)
 
@@ -120,20 +121,30 @@ def failed_stages(spark: SparkSession, root: str) -> DataFrame:
     return E.failed_stages(read_table(spark, root, "run_status"))
 
 
+def _lasting_manifests(spark: SparkSession, name: str, stored: DataFrame) -> str:
+    """Path of the manifest table that status events are merged into; it starts as ``stored``."""
+    path = lasting_path(spark, name, stored)
+    if not has_manifests(spark, path):
+        write_manifest_table(stored, path)
+    return path
+
+
+def _touched(table: DataFrame, events: DataFrame) -> DataFrame:
+    """Rows of the manifests that ``events`` are about."""
+    return table.join(events.select("manifest").distinct(), "manifest", "left_semi")
+
+
 def merge_run_status(spark: SparkSession, root: str) -> DataFrame:
     """Upsert the status events into the run manifest table in place.
 
-    The table (the stored manifests, as a keyed table under the shared
-    scratch folder) is read, merged with the events and written back over
-    the manifests it holds; merging the same events again changes nothing.
+    The table outlives the job: the next run merges its events into what this
+    one left. Only manifests with a successful event are written anew, and merging the
+    same events again changes nothing.
     """
-    path = scratch_path(spark, "run-manifests")
-    write_manifest_table(manifests(spark, root), path)
+    status = read_table(spark, root, "run_status")
+    path = _lasting_manifests(spark, "run-manifests", manifests(spark, root))
     table = read_manifest_table(spark, path, E.RUN_MANIFEST_SCHEMA)
-    merged = E.merge_run_status(table, read_table(spark, root, "run_status"))
-    # checkpointed: the write below replaces the files the merge reads
-    merged = materialize(merged.select(*[f.name for f in E.RUN_MANIFEST_SCHEMA.fields]))
-    write_manifest_table(merged, path)
+    write_manifest_table(E.merge_run_status(_touched(table, status.where("key_kind = 'run' AND ok")), status), path)
     return read_manifest_table(spark, path, E.RUN_MANIFEST_SCHEMA).select(
         "manifest", "run_key", "done", "trt32", "trt16", "trt8")
 
@@ -145,12 +156,9 @@ def merge_tune_status(spark: SparkSession, root: str) -> DataFrame:
 def merge_tune_status_table(spark: SparkSession, root: str) -> DataFrame:
     """Upsert tuning outcomes into the tuning manifest table in place; only manifests with events are rewritten."""
     stored, status = read_table(spark, root, "tune_manifests"), read_table(spark, root, "run_status")
-    path = scratch_path(spark, "tune-manifests")
-    write_manifest_table(stored, path)
+    path = _lasting_manifests(spark, "tune-manifests", stored)
     table = read_manifest_table(spark, path, stored.schema)
-    touched = table.join(status.where("key_kind = 'tune' AND ok").select("manifest").distinct(), "manifest", "left_semi")
-    # checkpointed: the write below replaces the files the merge reads
-    write_manifest_table(materialize(E.upsert_tune_results(touched, status)), path)
+    write_manifest_table(E.upsert_tune_results(_touched(table, status.where("key_kind = 'tune' AND ok")), status), path)
     config = F.col("best_results.config")
 
     def part(*names: str) -> Column:

@@ -59,14 +59,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def lasting_path(spark: SparkSession, name: str, *inputs: DataFrame) -> str:
+def lasting_path(spark: SparkSession, name: str, *inputs: DataFrame, growing: bool = False) -> str:
     """The folder under the shared checkpoint folder that every run of a job over the same stored files uses.
 
     ``inputs`` are tables as read. Once one of their files changes, the job gets
     another folder, so that nothing of the old input is left among the new.
+    ``growing`` tables may get further files: only their oldest one has to stay the same.
     """
-    files = [df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time") for df in inputs]
-    stamp = reduce(DataFrame.unionByName, files).distinct().agg(F.hex(F.bit_xor(F.xxhash64("*")))).first()[0]
+    columns = ["file_modification_time", "file_path", "file_size"]
+    files = reduce(DataFrame.unionByName, [df.select(*[f"_metadata.{c}" for c in columns]) for df in inputs])
+    if growing:
+        files = files.agg(F.min(F.struct(*columns)).alias("oldest"))
+    stamp = files.distinct().agg(F.hex(F.bit_xor(F.xxhash64("*")))).first()[0]
     return f"{checkpoint_dir(spark)}/{name}-{(stamp or 'empty').lower()}"
 
 

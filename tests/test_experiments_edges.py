@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from shoal.functions.models import backbone_depths, model_names
+from shoal.functions.models import model_names
 from shoal.operators import experiments as E
 
 STATUS = ("status_id bigint, key_kind string, key string, manifest string, stage string, ok boolean, "
@@ -77,16 +77,15 @@ def test_current_state_uses_latest_event_not_arrival(spark):
 
 def test_plan_training_runs_grid_and_order(spark):
     images = spark.createDataFrame([("b",), ("a",), ("a",), ("export_a",)], "dataset string")
-    out = E.plan_training_runs(spark, images, "p", "runs/p", model_names(), ["SGD", "AdamW"], {}, 80, 8).collect()
-    assert len(out) == 2 * 12 * 2
-    first = sorted(out, key=lambda r: r.pos)[:3]
-    assert [r.run_key for r in first] == ["a/rv8n-seg_SGD", "a/rv8n-seg_AdamW", "a/rv8s-seg_SGD"]
-    assert {r.lr0 for r in out if r.optimizer == "AdamW"} == {0.001}
-    frozen = E.plan_training_runs(spark, images, "p", "runs/p", ["rv8l-seg"], ["SGD"], backbone_depths(), 80, 8,
-                                  extra={"batch": 16}).collect()
-    assert sorted((r.run_key, r.freeze, r.batch) for r in frozen) == [
-        ("a/rv8l-seg*_SGD", 10, 16), ("a/rv8l-seg_SGD", None, 16), ("b/rv8l-seg*_SGD", 10, 16),
-        ("b/rv8l-seg_SGD", None, 16)]
+    plans = {"whole": {}, "frozen": {"rv8s-seg": 10}}
+    out = E.plan_training_runs(images, plans, model_names(), ["SGD", "AdamW"], {"batch": 16}).collect()
+    for name in plans:
+        rows = sorted((r for r in out if r.manifest == name), key=lambda r: r.pos)
+        assert [r.pos for r in rows] == list(range(2 * 12 * 2))
+        star = "*" if name == "frozen" else ""
+        assert [r.run_key for r in rows[:3]] == ["a/rv8n-seg_SGD", "a/rv8n-seg_AdamW", f"a/rv8s-seg{star}_SGD"]
+        assert {r.freeze for r in rows if r.model_name == "rv8s-seg"} == {10 if star else None}
+    assert {r.lr0 for r in out if r.optimizer == "AdamW"} == {0.001} and {(r.batch, r.epochs) for r in out} == {(16, None)}
 
 
 def test_merge_params_caller_wins(spark):
