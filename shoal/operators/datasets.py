@@ -73,7 +73,9 @@ def classify_annotations(images: DataFrame, annotations: DataFrame, categories:
     """
     if dictionary is None:
         dictionary = class_dictionary(categories)
-    ann = annotations.dropDuplicates(["dataset", "split", "annotation_id"])
+    # copies of an annotation name the same image: one partitioning serves their removal and the image join
+    ann = annotations.repartition("dataset", "split", "image_id").dropDuplicates(
+        ["dataset", "split", "image_id", "annotation_id"])
     img = images.dropDuplicates(["dataset", "split", "image_id"]).select(
         "dataset", "split", "image_id", "file_name", "width", "height", F.lit(True).alias("_img"))
     cats = categories.dropDuplicates(["dataset", "split", "category_id"]).select(

@@ -93,16 +93,14 @@ def model_size_report(spark: SparkSession, root: str) -> DataFrame:
 def append_results(spark: SparkSession, root: str) -> DataFrame:
     """Existing results plus one timing row per run and format averaged from the speed log.
 
-    The results table (a copy of the stored results, under the shared
-    scratch folder) receives the new rows as an append; existing files are
-    not rewritten. Returns the table as read back.
+    Only the new rows are written, to a folder that becomes part of the results
+    table; the stored files stay as they are. Returns the table as read back.
     """
-    path = scratch_path(spark, "results-table")
-    R.read_results_table(spark, table_path(root, "val_results")).write.mode("overwrite").parquet(path)
     new_rows = (read_table(spark, root, "speed_log").groupBy("run_key", "format", "dataset")
                 .agg(*[F.avg(s).alias(s) for s in STAGES]).drop("run_key"))
-    R.append_results_to_table(new_rows, path)
-    return R.read_results_table(spark, path).select(
+    appended = scratch_path(spark, "appended-results")
+    R.append_results_to_table(new_rows, appended)
+    return R.read_results_table(spark, table_path(root, "val_results"), appended).select(
         "source_file", "model", "dataset", "optimizer", "format", "f1_m", *STAGES)
 
 

@@ -181,3 +181,22 @@ def test_unscorable_variants_match_the_failures_of_a_full_evaluation(spark):
     want = [("d/m", "Pytorch", "unparsable_run_key"), ("e/m_SGD", "TensorRT-F16", "no_ground_truth")]
     assert sorted(map(tuple, full.collect())) == want
     assert sorted(map(tuple, EV.unscorable_variants(variants, gt).collect())) == want
+
+
+def test_precision_curves_do_not_depend_on_the_slices(spark):
+    import random
+
+    from shoal.operators.precision_curves import precision_curves
+    rng = random.Random(3)
+    rows = [("r" if i % 5 else "s", "F", "B", i % 3, 40 + i % 3, round(rng.random(), 2), i, [rng.random() < 0.6, rng.random() < 0.2])
+            for i in range(400)]
+    matches = spark.createDataFrame(rows, "run_key string, format string, kind string, class_id int, n_gt long, "
+                                          "confidence double, pred_id long, tp array<boolean>").repartition(3)
+    found = []
+    for partitions in (1, 9):
+        curves = precision_curves(matches, 2, partitions)
+        assert curves.where("class_id IS NULL AND run_key = 'r'").count() == 1 or partitions > 1
+        bins = curves.where("class_id IS NOT NULL").groupBy("run_key", "class_id", "threshold", "bin").agg(F.max("precision"))
+        best = curves.where("class_id IS NULL").groupBy("run_key").agg(F.max(F.struct("f1", -F.col("confidence"))))
+        found.append((sorted(map(tuple, bins.collect())), sorted(map(str, best.collect()))))
+    assert found[0] == found[1] and len(found[0][0]) > 100
