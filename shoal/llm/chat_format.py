@@ -47,7 +47,8 @@ class PartVisitor:
     within the turn, and is recorded with its reference and the number of
     tokens that it takes once expanded: an image one per patch, audio a fixed
     number per second, a document a fixed number per page. Unknown sizes count
-    as one unit. A part of another type raises ValueError.
+    as one unit. A part of another type, or of none, becomes ``<|unknown:n|>`` and
+    one token; its record keeps the type that it had.
     """
 
     def __init__(self, patch: int = 14, audio_tokens: float = 25.0, page_tokens: int = 512) -> None:
@@ -58,10 +59,7 @@ class PartVisitor:
         for part in parts:
             if part is None:
                 continue
-            visit = getattr(self, f"visit_{part['type']}", None)
-            if visit is None:
-                raise ValueError(f"unknown content part: {part['type']}")
-            visit(part, out)
+            getattr(self, f"visit_{part['type']}", self.visit_unknown)(part, out)
         return out
 
     def visit_text(self, part: dict, out: Flattened) -> None:
@@ -77,9 +75,12 @@ class PartVisitor:
     def visit_document(self, part: dict, out: Flattened) -> None:
         self._attach(part, out, (part.get("pages") or 1) * self.page_tokens)
 
-    def _attach(self, part: dict, out: Flattened, tokens: int) -> None:
+    def visit_unknown(self, part: dict, out: Flattened) -> None:
+        self._attach(part, out, 1, "unknown")
+
+    def _attach(self, part: dict, out: Flattened, tokens: int, mark: str | None = None) -> None:
         out.attachments.append({"type": part["type"], "uri": part.get("uri"), "tokens": tokens})
-        out.text += f"<|{part['type']}:{len(out.attachments)}|>"
+        out.text += f"<|{mark or part['type']}:{len(out.attachments)}|>"
 
 
 def format_turn(role: str, content: str) -> str:

@@ -7,10 +7,12 @@ from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -159,6 +161,31 @@ class ItemIndex:
         return [(*key, *value) for key, value in best.items()]
 
 
+def item_indexes(items: DataFrame, shard_chars: int = SHARD_CHARS) -> list[Broadcast[ItemIndex]]:
+    """Indexes of all ``items`` for the executors, each of ``shard_chars`` characters at most."""
+    if "question" not in items.columns:
+        items = items.select("item_id", F.col("text").alias("question"), F.lit(None).cast("string").alias("answer"))
+    length = F.length(F.concat_ws(" ", "question", "answer"))
+    n_shards = ceil((items.agg(F.sum(length)).first()[0] or 0) / shard_chars * 1.5) or 1
+    sharded = items.withColumn("_shard", F.pmod(F.xxhash64("item_id", "question"), F.lit(n_shards)))
+    indexes = []
+    for shard in range(n_shards):
+        rows = sharded.where(F.col("_shard") == shard).select("item_id", "question", "answer").toArrow().to_pylist()
+        pairs = [(r["item_id"], *(split_item(r["question"] or "") if r["answer"] is None else (r["question"] or "", r["answer"])))
+                 for r in rows]
+        indexes.append(items.sparkSession.sparkContext.broadcast(ItemIndex(pairs)))
+    return indexes
+
+
+def _leaks_in(index: ItemIndex, texts: pa.Array) -> Iterator[tuple[int, int, float, float, float]]:
+    """``ItemIndex.leaks`` of a column of texts, BATCH_CHARS at a time."""
+    texts = texts.to_pylist()
+    sizes = np.cumsum([len(t or "") for t in texts]) // BATCH_CHARS
+    for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(sizes)) + 1):
+        for text, *found in index.leaks([texts[i] for i in part]):
+            yield int(part[text]), *found
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, shard_chars: int = SHARD_CHARS) -> DataFrame:
     """(doc_id, item_id, score, question_overlap, answer_overlap): the test items that each document contains.
 
@@ -171,44 +198,40 @@ def find_leaks(docs: DataFrame, items: DataFrame, shard_chars: int = SHARD_CHARS
     texts and items contain and match nothing; items with equal texts are all
     reported.
     """
-    spark = docs.sparkSession
-    if "question" not in items.columns:
-        items = items.select("item_id", F.col("text").alias("question"), F.lit(None).cast("string").alias("answer"))
-    length = F.length(F.concat_ws(" ", "question", "answer"))
-    n_shards = ceil((items.agg(F.sum(length)).first()[0] or 0) / shard_chars * 1.5) or 1
-    sharded = items.withColumn("_shard", F.pmod(F.xxhash64("item_id", "question"), F.lit(n_shards)))
     kept = docs.select(F.col("doc_id").cast("long"), "text")
     parts = []
-    for shard in range(n_shards):
-        rows = sharded.where(F.col("_shard") == shard).select("item_id", "question", "answer").toArrow().to_pylist()
-        pairs = [(r["item_id"], *(split_item(r["question"] or "") if r["answer"] is None else (r["question"] or "", r["answer"])))
-                 for r in rows]
-        index = spark.sparkContext.broadcast(ItemIndex(pairs))
+    for index in item_indexes(items, shard_chars):
 
         def batches(source: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in source:
-                ids, texts = batch.column(0), batch.column(1).to_pylist()
-                sizes = np.cumsum([len(t or "") for t in texts]) // BATCH_CHARS
-                for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(sizes)) + 1):
-                    rows = index.value.leaks([texts[i] for i in part])
-                    columns = list(zip(*rows, strict=True)) or [[]] * 5
-                    docs_of = ids.take(pa.array(part[np.array(columns[0], dtype=np.int64)], pa.int64()))
-                    yield pa.RecordBatch.from_arrays(
-                        [docs_of, pa.array(columns[1], pa.int64()), *(pa.array(c, pa.float64()) for c in columns[2:])],
-                        ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"])
+                columns = list(zip(*_leaks_in(index.value, batch.column(1)), strict=True)) or [[]] * 5
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(columns[0], pa.int64())), pa.array(columns[1], pa.int64()),
+                     *(pa.array(c, pa.float64()) for c in columns[2:])],
+                    ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"])
 
         parts.append(kept.mapInArrow(batches, "doc_id long, item_id long, score double, question_overlap double, "
                                               "answer_overlap double"))
-    found = parts[0]
-    for part in parts[1:]:
-        found = found.unionByName(part)
-    return found
+    return reduce(DataFrame.unionByName, parts)
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the documents that contain a test item; rows without a doc_id stay."""
-    leaking = find_leaks(docs, items).where("doc_id IS NOT NULL").select("doc_id").distinct()
-    return docs.join(leaking, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the rows that contain a test item, as ``find_leaks`` finds them.
+
+    Rows are dropped where their text is read: each is judged by itself,
+    whatever its doc_id.
+    """
+    at = docs.columns.index("text")
+    for index in item_indexes(items):
+
+        def clean(source: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
+            for batch in source:
+                keep = np.ones(batch.num_rows, dtype=bool)
+                keep[[row for row, *_ in _leaks_in(index.value, batch.column(at))]] = False
+                yield batch.filter(pa.array(keep))
+
+        docs = docs.mapInArrow(clean, docs.schema)
+    return docs
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

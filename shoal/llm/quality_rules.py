@@ -165,9 +165,9 @@ def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, min_group: i
 
 
 def drop_low_quality(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents that the rules reject; rows without a doc_id stay."""
-    rejected = judge_quality(docs).where("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the rows that the rules reject; each row is judged by its own text, whatever its doc_id."""
+    rows = docs.select(F.struct("*").alias("doc_id"), "text", "lang", "source")  # the row itself stands for its id
+    return judge_quality(rows).where("kept").select("doc_id.*")
 
 
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoal.llm.components import connected_components
 from shoal.llm.staging import staged
@@ -124,30 +125,45 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     becomes a component_id, unless its group has no other. Equal fingerprints
     are one node of the graph, so copies are never paired.
     """
-    prints = staged(fingerprints(docs, shingle_words), "fingerprints")
+    return _with_components(staged(fingerprints(docs, shingle_words), "fingerprints"), max_bits).select(
+        "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def _with_components(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``prints`` (doc_id, fp) with component, which no other group has, and component_id."""
     values = staged(prints.groupBy("fp").agg(F.min("doc_id").alias("first_doc")), "fingerprint-values")
     components = connected_components(linked_fingerprints(values, max_bits))
     named = (values.join(components, values.fp == components.node, "left")
              .select("fp", "first_doc", F.coalesce("component", "fp").alias("component")))
     smallest = named.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    of_value = named.join(smallest, "component").select("fp", "component_id")
-    return prints.join(of_value, "fp").select(
-        "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+    return prints.join(named.join(smallest, "component").select("fp", "component", "component_id"), "fp")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the one with the smallest doc_id.
+    """``docs`` with one row of each near-duplicate group: the one with the smallest doc_id.
 
-    All columns stay as they are. Of rows that repeat a doc_id one stays; rows
-    without a doc_id stay, as nothing tells them apart.
+    All columns stay as they are. Rows that share a doc_id, or have none, are told
+    apart by their fingerprints: different texts stay, and of copies one does. A row without a doc_id
+    only stays if its group has no other.
     """
-    groups = staged(near_duplicate_groups(docs, shingle_words, max_bits), "near-duplicate-groups")
-    named = groups.where("doc_id IS NOT NULL")
-    leaving = named.where("doc_id <> component_id").select("doc_id").distinct()
-    repeated = named.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    once = docs.join(leaving.union(repeated), "doc_id", "left_anti")
-    again = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return once.select(*docs.columns).unionByName(again.select(*docs.columns))
+    groups = staged(_with_components(staged(fingerprints(docs, shingle_words), "fingerprints"), max_bits), "near-duplicate-groups")
+    shared = groups.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id")
+    leaving = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    once = docs.where("doc_id IS NOT NULL").join(leaving.union(shared), "doc_id", "left_anti").select(*docs.columns)
+    # few rows: their fingerprints are made again, as a doc_id doesn't tell which is whose
+    doubtful = docs.join(shared, "doc_id", "left_semi").select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))
+    rows = doubtful.select(F.struct(*docs.columns).alias("row"), F.col("text").cast("binary").alias("text"))
+    at = rows.columns.index("text")
+
+    def marked(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in source:
+            values = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in batch.column(at)), dtype=np.uint64, count=batch.num_rows)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.view(np.int64))], ["row", "fp"])
+
+    found = rows.mapInArrow(marked, T.StructType([rows.schema["row"], T.StructField("fp", T.LongType())]))
+    known = groups.select("fp", "component", "component_id").distinct()
+    first = found.join(known, "fp").where(F.col("row.doc_id").eqNullSafe(F.col("component_id"))).dropDuplicates(["component"])
+    return once.unionByName(first.select("row.*"))
 
 
 def simhash_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

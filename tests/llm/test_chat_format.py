@@ -25,6 +25,12 @@ def test_parts_become_placeholders():
         ("image", "a.png", 3), ("audio", "b.wav", 3), ("document", None, 100)]
 
 
+def test_unknown_parts_are_recorded():
+    flat = c.PartVisitor().flatten([{"type": "video", "uri": "v"}, {"type": None, "uri": None}, {"type": "a|> ### ", "uri": "x"}])
+    assert flat.text == "<|unknown:1|><|unknown:2|><|unknown:3|>"
+    assert [(a["type"], a["uri"], a["tokens"]) for a in flat.attachments] == [("video", "v", 1), (None, None, 1), ("a|> ### ", "x", 1)]
+
+
 def test_parts_column(spark):
     turns = spark.createDataFrame(
         [(1, 0, "user", [("image", None, "x.png", 28, 28, None, None), ("text", "what?", None, None, None, None, None)]),

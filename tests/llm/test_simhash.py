@@ -1,7 +1,6 @@
 import random
 
 import xxhash
-from pyspark.sql import functions as F
 
 from shoal.llm import simhash
 
@@ -78,12 +77,12 @@ def test_links_connect_exactly_the_close_fingerprints(spark):
 
 
 def test_one_of_each_group_stays(spark):
-    rows = [(3, "a b c d", 1), (1, "a b c d", 2), (1, "a b c d", 2), (9, "other words stand here", 3), (None, "a b c d", 4)]
+    rows = [(3, "a b c d", 1), (1, "a b c d", 2), (1, "a b c d", 2), (9, "other words stand here", 3), (None, "a b c d", 4),
+            (1, "quite another text", 5), (3, "and a third text here", 6), (None, "no name but its own text", 7), (None, "no name but its own text", 7)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, fingerprint long")
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(tuple(r) for r in kept.where(F.col("doc_id").isNotNull()).collect()) == [rows[1], rows[3]]
-    assert kept.where("doc_id IS NULL").count() == 1
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[k] for k in (1, 3, 5, 6, 7)], key=str)
 
 
 def test_empty_table(spark):
