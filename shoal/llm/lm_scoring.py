@@ -129,8 +129,11 @@ def count_pairs(docs: DataFrame) -> DataFrame:
         F.sum("target").alias("target"), F.sum("background").alias("background"))
 
 
-def pair_losses(pairs: DataFrame) -> DataFrame:
-    """(key, n, target_loss, background_loss) of every word pair: negative log chances of its word after the one before.
+COUNTS = [f"{m}_{c}" for m in ("target", "background") for c in ("pair", "word", "before", "kinds")]
+
+
+class Models:
+    """Chances of words under the target and the background model, without the document that asks.
 
     Witten-Bell smoothing: the chance after a word is mixed with the word's
     chance anywhere, the more so the more different words follow; that one with
@@ -138,31 +141,64 @@ def pair_losses(pairs: DataFrame) -> DataFrame:
     expected of a random part of the texts as large as the target: with a share
     s of them, n occurrences count as s * n, and as 1 - (1 - s) ** n different ones.
     """
+
+    def __init__(self, target: int, background: int) -> None:
+        self.share = (target or background or 1) / (background or 1)
+        self.totals: dict[str, tuple[float, float]] = {}
+        self.even = 1.0
+
+    def size(self, model: str) -> Column:
+        return F.col(model) * (self.share if model == "background" else 1.0)
+
+    def kinds(self, model: str) -> Column:
+        return 1 - F.pow(F.lit(1 - self.share if model == "background" else 0.0), F.col(model))
+
+    def losses(self, model: str, counts: list[np.ndarray], own: list[np.ndarray], is_in: np.ndarray | bool) -> np.ndarray:
+        """Negative log chances of word pairs.
+
+        ``counts`` are those of the pair, its word, the word before and the kinds
+        that follow it; ``own`` the first three within the document, which are taken out if it ``is_in`` the model.
+        """
+        part = self.share if model == "background" else 1.0
+        pair, word, before = (np.maximum(n - part * np.where(is_in, o, 0), 0.0) for n, o in zip(counts[:3], own, strict=True))
+        n, kinds = self.totals[model]
+        anywhere = (word + kinds * self.even) / (n + kinds) if n + kinds else np.full(len(word), self.even)
+        after = np.where(before > 1e-9, (pair + counts[3] * anywhere) / np.maximum(before + counts[3], 1e-9), anywhere)
+        return -np.log(np.where(own[0] > 0, after, 1.0))
+
+
+def pair_models(pairs: DataFrame) -> tuple[DataFrame, Models]:
+    """(key, n, and COUNTS) of every word pair, and the models that make chances of them."""
     sums = pairs.agg(F.sum("target").alias("target"), F.sum("background").alias("background")).first()
-    share = (sums.target or sums.background or 1) / (sums.background or 1)
-    models = ("target", "background")
-
-    def size(model: str) -> Column:
-        return F.col(model) * (share if model == "background" else 1.0)
-
-    def kinds(model: str) -> Column:
-        return 1 - F.pow(F.lit(1 - share if model == "background" else 0.0), F.col(model))
-
-    words = staged(pairs.groupBy("word").agg(*[F.sum(m).alias(m) for m in models]), "lm-words")
-    total = words.agg(F.count(F.lit(1)).alias("words"), *[F.sum(size(m)).alias(f"{m}_n") for m in models],
-                      *[F.sum(kinds(m)).alias(f"{m}_kinds") for m in models]).first()
-    even = 1 / max(total.words, 1)
-    chances = words.select("word", *[
-        ((size(m) + total[f"{m}_kinds"] * even) / (total[f"{m}_n"] + total[f"{m}_kinds"]) if total[f"{m}_n"] else F.lit(even))
-        .alias(f"{m}_chance") for m in models])
-    contexts = staged(pairs.groupBy("before").agg(*[F.sum(size(m)).alias(f"{m}_n") for m in models],
-                                                  *[F.sum(kinds(m)).alias(f"{m}_kinds") for m in models]), "lm-contexts")
+    models = Models(sums.target or 0, sums.background or 0)
+    names = ("target", "background")
+    words = staged(pairs.groupBy("word").agg(*[F.sum(m).alias(m) for m in names]), "lm-words")
+    total = words.agg(F.count(F.lit(1)).alias("words"), *[F.sum(models.size(m)).alias(f"{m}_n") for m in names],
+                      *[F.sum(models.kinds(m)).alias(f"{m}_kinds") for m in names]).first()
+    models.even = 1 / max(total.words, 1)
+    models.totals = {m: (total[f"{m}_n"] or 0.0, total[f"{m}_kinds"] or 0.0) for m in names}
+    sizes = words.select("word", *[models.size(m).alias(f"{m}_word") for m in names])
+    contexts = staged(pairs.groupBy("before").agg(*[F.sum(models.size(m)).alias(f"{m}_before") for m in names],
+                                                  *[F.sum(models.kinds(m)).alias(f"{m}_kinds") for m in names]), "lm-contexts")
     # the same kind of join whatever the number of words: broadcasting them has no size bound
-    joined = pairs.join(chances.hint("merge"), "word").join(contexts.hint("merge"), "before")
-    losses = [-F.log(F.when(F.col(f"{m}_n") > 0, (size(m) + F.col(f"{m}_kinds") * F.col(f"{m}_chance"))
-                            / (F.col(f"{m}_n") + F.col(f"{m}_kinds"))).otherwise(F.col(f"{m}_chance"))) for m in models]
+    joined = pairs.join(sizes.hint("merge"), "word").join(contexts.hint("merge"), "before").withColumns(
+        {f"{m}_pair": models.size(m) for m in names})
     return joined.select(_pair_key(F.col("before"), F.col("word")).alias("key"), F.col("background").alias("n"),
-                         *[x.cast("float").alias(f"{m}_loss") for m, x in zip(models, losses, strict=True)])
+                         *[F.col(c).cast("float").alias(c) for c in COUNTS]), models
+
+
+def own_counts(pieces: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Keys of a text's different word pairs, and how often it has each pair, its word and its word before."""
+    found = list(pieces)
+    if not found:
+        return np.zeros(0, dtype=np.int64), [np.zeros(0, dtype=np.int64)] * 3
+    before, words = (np.concatenate(p) for p in zip(*found, strict=True))
+    often = []
+    for values in (words, before):
+        _, where, n = np.unique(values, return_inverse=True, return_counts=True)
+        often.append(n[where])
+    keys, first, n = np.unique(pair_keys(before, words).view(np.int64), return_index=True, return_counts=True)
+    return keys, [n, often[0][first], often[1][first]]
 
 
 def score_texts(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
@@ -172,65 +208,92 @@ def score_texts(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     background model over all. Both predict each word from the one before,
     with all words of all texts as vocabulary, the same smoothing and the same
     size, so that losses differ by what the texts say, not by how much of them
-    there is. ``difference`` is the mean of target minus background loss per
-    word: the lower, the closer to the target. Texts without words have null
-    losses; without any target text its model gives equal chances.
+    there is. A document's own words are taken out of the counts that score it,
+    so that being in the target doesn't help it. ``difference`` is the mean of
+    target minus background loss per word: the lower, the closer to the
+    target. Texts without words have null losses; without any target text its
+    model gives equal chances.
 
     The models are tables. A text's pairs are joined with them, but for the
     FREQUENT most frequent ones, which are scored where the text is read.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
     chosen = target_ids.select(F.col("doc_id").cast("long")).distinct().withColumn("_chosen", F.lit(True))
-    marked = texts.join(chosen.hint("merge"), "doc_id", "left").select("text", F.coalesce("_chosen", F.lit(False)).alias("is_target"))
-    losses = staged(pair_losses(staged(count_pairs(marked), "lm-pairs")), "lm-losses")
-    common = losses.orderBy(F.desc("n"), "key").limit(FREQUENT).drop("n").toArrow().sort_by("key")
-    shared = docs.sparkSession.sparkContext.broadcast([common[c].to_numpy() for c in ("key", "target_loss", "background_loss")])
-
-    def sent(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        rows, keys, n = (np.concatenate(p) for p in zip(*parts, strict=True))
-        none = pa.nulls(len(rows), pa.int64())
-        return pa.RecordBatch.from_arrays([pa.array(rows), none, pa.array(keys), pa.array(n), none,
-                                           *[none.cast(pa.float64())] * 2], names)
-
-    def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(chosen.hint("merge"), "doc_id", "left").select(
+        "doc_id", "text", F.coalesce("_chosen", F.lit(False)).alias("is_target"))
+    table, models = pair_models(staged(count_pairs(texts), "lm-pairs"))
+    table = staged(table, "lm-models")
+    common = table.orderBy(F.desc("n"), "key").limit(FREQUENT).drop("n").toArrow().sort_by("key")
+    shared = docs.sparkSession.sparkContext.broadcast([common[c].to_numpy() for c in ("key", *COUNTS)])
+    own_names = ["n", "n_word", "n_before"]
+
+    def both(counts: list[np.ndarray], own: list[np.ndarray], is_target: np.ndarray | bool) -> list[np.ndarray]:
+        return [own[0] * models.losses(m, counts[4 * k:4 * k + 4], own, is_in) for k, (m, is_in) in enumerate(
+            (("target", is_target), ("background", True)))]
+
+    names = ["row", "doc_id", "is_target", "key", *own_names, "n_tokens", "target", "background"]
+    ends = [(n, pa.int64()) for n in ("doc_id", "n_tokens")] + [(n, pa.float64()) for n in ("target", "background")]
+
+    def sent(parts: list[tuple]) -> pa.RecordBatch:
+        rows, is_target, *others = (np.concatenate(p) for p in zip(*parts, strict=True))
+        none = {n: pa.nulls(len(rows), t) for n, t in ends}
+        return pa.RecordBatch.from_arrays([pa.array(rows), none["doc_id"], pa.array(is_target), *map(pa.array, others),
+                                           none["n_tokens"], none["target"], none["background"]], names)
+
+    def read(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row with the sums of each text's frequent pairs, and one for each of its other pairs."""
-        frequent, *models = shared.value
+        frequent, *counts = shared.value
         for batch in source:
             rows = batch.column(0).to_numpy()
             sizes, sums = np.zeros(len(rows), dtype=np.int64), np.zeros((2, len(rows)))
             parts, waiting = [], 0
-            for k, text in enumerate(batch.column(2)):
-                for before, words in word_pairs(text.as_py()):
-                    keys = pair_keys(before, words).view(np.int64)
-                    at = np.minimum(np.searchsorted(frequent, keys), len(frequent) - 1)
-                    known = frequent[at] == keys
-                    sizes[k] += len(keys)
-                    for total, losses_of in zip(sums, models, strict=True):
-                        total[k] += losses_of[at[known]].sum(dtype=np.float64)
-                    others, n = np.unique(keys[~known], return_counts=True)
-                    parts.append((np.full(len(others), rows[k]), others, n))
-                    waiting += len(others)
-                    if waiting >= PIECE:
-                        yield sent(parts)
-                        parts, waiting = [], 0
+            for k, (is_target, text) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3), strict=True)):
+                keys, own = own_counts(word_pairs(text.as_py()))
+                at, known = _known(frequent, keys)
+                sizes[k] = own[0].sum()
+                for total, losses in zip(sums, both([c[at[known]] for c in counts], [o[known] for o in own], is_target), strict=True):
+                    total[k] = losses.sum(dtype=np.float64)
+                rare = len(keys) - known.sum()
+                parts.append((np.full(rare, rows[k]), np.full(rare, is_target), keys[~known], *(o[~known] for o in own)))
+                waiting += rare
+                if waiting >= PIECE:
+                    yield sent(parts)
+                    parts, waiting = [], 0
             if parts:
                 yield sent(parts)
             # the key only spreads these rows: n is zero, so a pair that has it adds nothing
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), batch.column(0), pa.array(np.zeros_like(sizes)),
+            zeros = pa.array(np.zeros_like(sizes))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), batch.column(2), batch.column(0), zeros, zeros, zeros,
                                               pa.array(sizes), *map(pa.array, sums)], names)
 
-    names = ["row", "doc_id", "key", "n", "n_tokens", "target", "background"]
-    parts = texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
-        batches, "row long, doc_id long, key long, n long, n_tokens long, target double, background double")
-    scored = parts.join(losses.drop("n").hint("merge"), "key", "left").groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"),
-        *[(F.sum(F.coalesce(m, F.lit(0.0)) + F.coalesce(F.col("n") * F.col(f"{m}_loss"), F.lit(0.0)))).alias(m)
-          for m in ("target", "background")])
+    def joined(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Losses of the other pairs."""
+        for batch in source:
+            is_target = batch.column("is_target").to_numpy(zero_copy_only=False)
+            own, counts = ([batch.column(c).fill_null(0).to_numpy() for c in columns] for columns in (own_names, COUNTS))
+            sums = [np.where(own[0] > 0, x, 0) + batch.column(m).fill_null(0).to_numpy()
+                    for m, x in zip(("target", "background"), both(counts, own, is_target), strict=True)]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("row", "doc_id", "n_tokens")), *map(pa.array, sums)],
+                                             ["row", "doc_id", "n_tokens", "target", "background"])
+
+    numbered = texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "is_target", "text")
+    parts = numbered.mapInArrow(read, "row long, doc_id long, is_target boolean, key long, " + ", ".join(f"{n} long" for n in own_names)
+                                + ", n_tokens long, target double, background double")
+    scored = parts.join(table.drop("n").hint("merge"), "key", "left").mapInArrow(
+        joined, "row long, doc_id long, n_tokens long, target double, background double").groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"), F.sum("target").alias("target"), F.sum("background").alias("background"))
     means = [F.when(F.col("n_tokens") > 0, F.col(m) / F.col("n_tokens")) for m in ("target", "background")]
     return scored.select("doc_id", "n_tokens", means[0].alias("target_loss"), means[1].alias("background_loss"),
                          (means[0] - means[1]).alias("difference"))
 
 
+def _known(frequent: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of ``keys`` among the sorted ``frequent`` ones, and which of them are there."""
+    if not len(frequent):
+        return np.zeros(len(keys), dtype=np.int64), np.zeros(len(keys), dtype=bool)
+    at = np.minimum(np.searchsorted(frequent, keys), len(frequent) - 1)
+    return at, frequent[at] == keys
+
+
 def lm_scores(spark: SparkSession, root: str) -> DataFrame:
     """Scores of the whole documents table against its documents labelled as good and not toxic."""
     good = read_table(spark, root, "labels").where("quality = 1 AND toxic = 0")

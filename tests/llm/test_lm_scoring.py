@@ -22,22 +22,33 @@ def test_losses_match_a_slow_model(spark):
     pairs = [Counter(p for t in part for p in zip(["", *t], t)) for part in (texts[:5], texts)]
     share = pairs[0].total() / pairs[1].total()
 
-    def loss(text, counts, share):
-        size = lambda found: share * sum(found)
+    def loss(text, counts, share, is_in):
         kinds = lambda found: sum(1 - (1 - share) ** n for n in found)
-        words = Counter()
+        words, own = Counter(), Counter(zip(["", *text], text)) if is_in else Counter()
         for (_, word), n in counts.items():
             words[word] += n
         total = 0.0
         for before, word in zip(["", *text], text):
-            anywhere = (share * words[word] + kinds(words.values()) / 5) / (size(words.values()) + kinds(words.values()))
-            after = [n for (b, _), n in counts.items() if b == before]
-            total -= log((share * counts[before, word] + kinds(after) * anywhere) / (size(after) + kinds(after)) if after else anywhere)
+            anywhere = (share * (words[word] - (text.count(word) if is_in else 0)) + kinds(words.values()) / 5) / (
+                share * words.total() + kinds(words.values()))
+            after = {w: n for (b, w), n in counts.items() if b == before}
+            left = share * sum(n - own[before, w] for w, n in after.items())
+            pair = share * (counts[before, word] - own[before, word])
+            total -= log((pair + kinds(after.values()) * anywhere) / (left + kinds(after.values())) if left else anywhere)
         return total / len(text)
 
     for i, text in enumerate(texts):
-        assert abs(got[i].target_loss - loss(text, pairs[0], 1)) < 1e-5
-        assert abs(got[i].background_loss - loss(text, pairs[1], share)) < 1e-5
+        assert abs(got[i].target_loss - loss(text, pairs[0], 1, i < 5)) < 1e-5
+        assert abs(got[i].background_loss - loss(text, pairs[1], share, True)) < 1e-5
+
+
+def test_being_in_the_target_does_not_help(spark):
+    rng = random.Random(5)
+    words = [f"w{int(rng.paretovariate(0.6))}" for _ in range(60_000)]  # many of them stand in one text only
+    docs = spark.createDataFrame([(i, " ".join(words[i * 100:i * 100 + 100])) for i in range(600)], "doc_id long, text string")
+    got = {r.doc_id: r.difference for r in lm.score_texts(docs, docs.where("doc_id < 300")).collect()}
+    inside, outside = ([got[i] for i in part] for part in (range(300), range(300, 600)))
+    assert abs(np.mean(inside) - np.mean(outside)) < np.std(outside)
 
 
 def test_target_like_texts_score_lower(spark, monkeypatch):
