@@ -69,15 +69,31 @@ def read_run_manifests(manifests: DataFrame) -> tuple[DataFrame, DataFrame]:
     return runs, rejects
 
 
+def pending(plans: DataFrame, key: str, state: DataFrame | None = None, names: Sequence[str] | None = None,
+            missing_is_pending: bool = True) -> DataFrame:
+    """Planned work that isn't done yet.
+
+    The ``done`` flag of a plan decides, or that of ``state`` (key, done) if there is such a
+    table. A missing flag, or a key that ``state`` lacks, counts as ``missing_is_pending`` says.
+    ``names`` leaves the work with these keys only.
+    """
+    if names is not None:
+        plans = plans.where(F.col(key).isin(list(names)))
+    if state is None:
+        return plans.where(~F.coalesce(F.col("done"), F.lit(not missing_is_pending)))
+    known = state.groupBy(key).agg(F.max("done").alias("_done"))
+    return plans.join(known, key, "left").where(~F.coalesce(F.col("_done"), F.lit(not missing_is_pending))).select(*plans.columns)
+
+
 def pending_training_runs(manifests: DataFrame) -> DataFrame:
     """Planned runs not yet done: done false or missing."""
-    return manifests.where(~F.coalesce(F.col("done"), F.lit(False))).select(
+    return pending(manifests, "run_key").select(
         "manifest", "pos", "run_key", "model_name", F.col("done").isNull().alias("done_missing"))
 
 
 def pending_tunes(tune_manifests: DataFrame) -> DataFrame:
     """Tuning cases not yet done; only the done flag decides."""
-    return tune_manifests.where(~F.coalesce(F.col("done"), F.lit(False))).select(
+    return pending(tune_manifests, "case_key").select(
         "manifest", "pos", "case_key", "model_name", F.col("best_results").isNotNull().alias("has_results"))
 
 

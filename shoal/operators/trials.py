@@ -8,6 +8,8 @@ all epoch rows is reduced before its shuffle.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -146,6 +148,21 @@ def best_trial(latest: DataFrame) -> DataFrame:
     return best.select("tune", *cols, f1_score("precision_m", "recall_m", on_zero=0.0).alias("f1_m"))
 
 
+def nest_by_prefix(df: DataFrame, separator: str = "/") -> DataFrame:
+    """Columns named ``<group>/<field>`` become one struct column per group; other columns stay as they are.
+
+    A group without any value in a row is null there.
+    """
+    groups: dict[str, list[tuple[Column, str]]] = {}
+    for name in df.columns:
+        group, found, field = name.partition(separator)
+        if found:
+            groups.setdefault(group, []).append((F.col(f"`{name}`"), field))
+    nested = [F.when(reduce(or_, [c.isNotNull() for c, _ in fields]), F.struct(*[c.alias(f) for c, f in fields])).alias(group)
+              for group, fields in groups.items()]
+    return df.select(*[F.col(f"`{c}`") for c in df.columns if separator not in c], *nested)
+
+
 def best_results_record(best: DataFrame, params: DataFrame) -> DataFrame:
     """Nest the best trial's parameters and metrics into one record per tune."""
     p = params.select(*TRIAL_KEYS, F.lit(True).alias("_ok"), *SEARCH_PARAMS, "optimizer", "batch")

@@ -46,6 +46,15 @@ def test_pending_runs_missing_flag_is_pending(spark):
     assert sorted(r.run_key for r in E.pending_training_runs(m).collect()) == ["d/b_SGD", "d/c_SGD"]
 
 
+def test_pending_by_state_and_by_name(spark):
+    m = manifest(spark, [("p", n, key, "a", True, None, None, None) for n, key in enumerate("abcd")])
+    state = spark.createDataFrame([("a", False), ("b", True), ("b", False), ("c", None)], "run_key string, done boolean")
+    keys = lambda **how: sorted(r.run_key for r in E.pending(m, "run_key", **how).collect())
+    assert keys() == [] and keys(state=state) == ["a", "c", "d"]
+    assert keys(state=state, missing_is_pending=False) == ["a"]
+    assert keys(state=state, names=["d", "b", "x"]) == ["d"] and keys(state=state, names=[]) == []
+
+
 def test_merge_run_status_sets_flags_once_and_is_idempotent(spark):
     m = manifest(spark, [("p", 0, "d/a_SGD", "a", False, None, True, False)])
     ev = spark.createDataFrame([

@@ -94,3 +94,10 @@ def test_wide_and_long_leaderboards_round_trip(spark):
     assert got[("d_m_SGD", 1)] == (4, 0.9) and got[("d_m_SGD", 2)] == (2, 0.85)
     assert got[("e_m_SGD", 1)] == (None, None)
     assert sorted(r.row_number for r in long) == [1, 2, 3, 4]
+
+
+def test_nest_by_prefix_leaves_empty_groups_out(spark):
+    rows = spark.createDataFrame([(1, 0.5, None, "x"), (2, None, None, None)], "id int, `a/lr.0` double, `a/b/c` string, `m/f` string")
+    out = {r.id: r for r in TR.nest_by_prefix(rows).collect()}
+    assert out[1].asDict(recursive=True) == {"id": 1, "a": {"lr.0": 0.5, "b/c": None}, "m": {"f": "x"}}
+    assert out[2].a is None and out[2].m is None
