@@ -43,7 +43,6 @@ class _TreeWriter(DataSourceArrowWriter):
         made: set[str] = set()
         name = stream = None
         part = f"{root}/{self.unfinished}/{uuid.uuid4().hex}"
-        fs.create_dir(f"{root}/{self.unfinished}")
 
         def finish() -> None:
             if stream is not None:
@@ -58,6 +57,8 @@ class _TreeWriter(DataSourceArrowWriter):
             for path, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 if path != name:
                     finish()
+                    if name is None:  # tasks without files leave no folder behind
+                        fs.create_dir(f"{root}/{self.unfinished}")
                     name, stream = path, fs.open_output_stream(part, compression=None)
                 if content.is_valid:
                     stream.write(content.as_buffer())
