@@ -19,8 +19,9 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 #: a signed token: header, payload and signature, base64url without padding
 TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
-#: text armour around an encoded private key
-ARMOUR = re.compile(r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END \1PRIVATE KEY-----")
+#: text armour around an encoded private key, and what may stand in it before the key
+ARMOUR = re.compile(r"-----BEGIN ([A-Z0-9 ]*)PRIVATE KEY-----")
+ARMOUR_HEADER = re.compile(r"[A-Za-z][A-Za-z0-9-]*:\x20.*")
 #: how an ASN.1 sequence that opens with a version number starts, in base64 and in hex
 ENCODED = re.compile(r"M(?:[A-H][AEIMQUYcgkosw048]CAQ[AEIM]|I[E-T])")
 HEX_ENCODED = re.compile(r"30(?:[0-7][0-9a-f]|81[0-9a-f]{2}|82[0-9a-f]{4}|83[0-9a-f]{6}|84[0-9a-f]{8})02010[0-3]", re.I | re.A)
@@ -44,25 +45,71 @@ def _length(data: bytes, at: int) -> tuple[int, int]:
     return int.from_bytes(data[at + 1:at + 1 + size], "big"), at + 1 + size
 
 
+def _elements(data: bytes) -> list[int] | None:
+    """Tags of the elements of an ASN.1 sequence that fills ``data``; None unless all nested lengths fit to the end."""
+    tags: list[int] = []
+    try:
+        size, first = _length(data, 1)
+        if data[:1] != b"\x30" or first + size != len(data):
+            return None
+        waiting = [(first, len(data), True)]
+        while waiting:
+            at, end, top = waiting.pop()
+            while at < end:
+                tag = data[at]
+                size, start = _length(data, at + 1)
+                at = start + size
+                if top:
+                    tags.append(tag)
+                if tag & 0x20:  # has elements of its own
+                    waiting.append((start, at, False))
+            if at != end:
+                return None
+    except ValueError:
+        return None
+    return tags
+
+
 def is_private_key(data: bytes) -> bool:
-    """Whether ``data`` is one ASN.1 sequence that fills it, opens with a version number, and nests elements that fit.
+    """Whether ``data`` is one ASN.1 sequence that opens with a version number, and whose nested elements all fit.
 
     This holds for RSA, DSA, EC and PKCS #8 keys, and for none of the
     certificates or public keys, whose first element is not a number.
     """
-    try:
-        if data[:1] != b"\x30":
-            return False
-        size, at = _length(data, 1)
-        if at + size != len(data) or data[at:at + 2] != b"\x02\x01" or data[at + 2] > 3:
-            return False
-        parts = 0
-        while at < len(data):
-            size, at = _length(data, at + 1)
-            at, parts = at + size, parts + 1
-        return at == len(data) and parts >= 2
-    except (ValueError, IndexError):
+    tags = _elements(data)
+    if not tags or len(tags) < 2 or tags[0] != 2:
         return False
+    at = _length(data, 1)[1]
+    return data[at + 1] == 1 and data[at + 2] <= 3
+
+
+def _armoured_keys(text: str) -> list[tuple[int, int]]:
+    """(start, end) of every private key in text armour.
+
+    Its lines may stand behind the comment mark that the first one has, or be one
+    line with its breaks written as ``\\n``. Encrypted keys count: in PKCS #8 by their
+    two elements, with a header that says so by whole cipher blocks.
+    """
+    found, last, unclosed = [], 0, set()
+    for m in ARMOUR.finditer(text):
+        if m.start() < last or m[1] in unclosed:
+            continue
+        close = f"-----END {m[1]}PRIVATE KEY-----"
+        end = text.find(close, m.end())
+        if end < 0:
+            unclosed.add(m[1])
+        if end < 0 or text.find("-----BEGIN ", m.end(), end) >= 0:
+            continue
+        mark = text[text.rfind("\n", 0, m.start()) + 1:m.start()].strip()
+        lines = [line.strip().removeprefix(mark).strip() for line in re.split(r"\\r|\\n|\n", text[m.end():end])]
+        headers = [line for line in lines if ARMOUR_HEADER.fullmatch(line)]
+        data = _decoded("".join(line for line in lines if line not in headers))
+        if (is_private_key(data) or "OPENSSH" in m[1] and data.startswith(b"openssh-key-v1\0")
+                or m[1] == "ENCRYPTED " and _elements(data) == [0x30, 4]
+                or any("ENCRYPTED" in h for h in headers) and data and len(data) % 8 == 0):
+            last = end + len(close)
+            found.append((m.start(), last))
+    return found
 
 
 def is_signed_token(text: str) -> bool:
@@ -127,11 +174,8 @@ def find_secrets(text: str) -> list[Span]:
     spans += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
     if "eyJ" in text:
         spans += [(m.start(), m.end(), "signed_token") for m in TOKEN.finditer(text) if is_signed_token(m[0])]
-    armoured: list[tuple[int, int]] = []
-    if "PRIVATE KEY-----" in text:
-        armoured = [m.span() for m in ARMOUR.finditer(text) if is_private_key(_decoded(m[2])) or "OPENSSH" in m[1]
-                    and _decoded(m[2]).startswith(b"openssh-key-v1\0")]
-        spans += [(a, b, "private_key") for a, b in armoured]
+    armoured = _armoured_keys(text) if "PRIVATE KEY-----" in text else []
+    spans += [(a, b, "private_key") for a, b in armoured]
     spans += [(a, b, "private_key") for a, b in encoded_keys(text) if not any(x <= a < y for x, y in armoured)]
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 

@@ -78,3 +78,31 @@ def test_short_and_wrapped_keys():
                 found = [x for x in s.find_secrets(f"MAIN\n{wrapped}\nNext line") if x[2] == "private_key"]
                 assert found == [(5, 5 + len(wrapped), "private_key")], (len(key), width, text[:9])
     assert s.encoded_keys(base64.b64encode(CERTIFICATE_LIKE).decode() + " MIT MINE 3045 " + p256.hex()[:-2]) == []
+
+
+def test_forms_of_armour():
+    """Keys and their wrappings are made up; the numbers in them mean nothing."""
+    encrypted = der(0x30, der(0x30, der(6, b"\x2a\x86\x48"), der(0x30, der(4, b"\3" * 8))), der(4, b"\7" * 128))
+    wrap = lambda data: "\n".join(x for x in re.findall(".{1,64}", base64.b64encode(data).decode()))
+    armour = lambda name, body: f"-----BEGIN {name}PRIVATE KEY-----\n{body}\n-----END {name}PRIVATE KEY-----"
+    plain = armour("", wrap(KEY))
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0011\n\n"
+    forms = [plain, plain.replace("\n", "\r\n"), plain.replace("\n", "\\n"), plain.replace("\n", "\n# "), plain.replace("\n", "\n    // "),
+             armour("ENCRYPTED ", wrap(encrypted)), armour("RSA ", headers + wrap(b"\5" * 160))]
+    for before, form in zip(["", "", '{"private_key": "', "# ", "    // ", "", "x = 1\n"], forms, strict=True):
+        found = [x for x in s.find_secrets(before + form + " end") if x[2] == "private_key"]
+        assert found == [(len(before), len(before) + len(form), "private_key")], form[:80]
+    for wrong in (armour("", wrap(encrypted)), armour("", wrap(CERTIFICATE_LIKE)), armour("RSA ", headers + wrap(b"\5" * 161)),
+                  armour("", "your key here"), plain[:-9], armour("ENCRYPTED ", wrap(encrypted[:-1]))):
+        assert not [x for x in s.find_secrets(wrong) if x[2] == "private_key" and x[0] == 0], wrong[:80]
+
+
+def test_nested_lengths_have_to_fit():
+    inner = der(0x30, der(6, b"\x2b\x65\x70"))
+    key = der(0x30, der(2, b"\0"), inner, der(4, der(4, b"\5" * 32)))
+    assert s.is_private_key(key)
+    assert not s.is_private_key(key.replace(inner, inner[:3] + b"\x09" + inner[4:]))
+    deep = b""
+    for _ in range(3000):
+        deep = der(0x30, deep)
+    assert not s.is_private_key(deep)
