@@ -48,10 +48,30 @@ SENTENCES = {
     "ccbync4-long": "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
     "ccbync4-named": "Licensed under CC BY-NC 4.0",
     "ccby4-named": "Licensed under CC BY 4.0",
+    "spdx-tag": "SPDX-License-Identifier",
+    "apache-title": "Apache License Version 2.0, January 2004",
+    "gpl2-title": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "gpl3-title": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "lgpl2-title": "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "lgpl21-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "lgpl3-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "agpl3-title": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "mpl2-title": "Mozilla Public License Version 2.0",
+    "epl1-title": "Eclipse Public License - v 1.0",
+    "epl2-title": "Eclipse Public License - v 2.0",
+    "boost-title": "Boost Software License - Version 1.0",
+    "ccby4-title": "Creative Commons Attribution 4.0 International Public License",
+    "ccbysa4-title": "Creative Commons Attribution-ShareAlike 4.0 International Public License",
+    "ccbync4-title": "Creative Commons Attribution-NonCommercial 4.0 International Public License",
 }
 
 #: (licence, its sentences in order); the first rule that matches a sentence sequence wins over its shorter ones
 RULES = (
+    # a whole licence ends with the notice that it asks for
+    ("Apache-2.0", ("apache-title", "apache-header", "apache-comply")),
+    ("GPL-2.0", ("gpl2-title", "gpl-free", "gpl2-terms")),
+    ("GPL-3.0", ("gpl3-title", "gpl-free", "gpl3-terms")),
+    ("AGPL-3.0", ("agpl3-title", "gpl-free", "agpl3-terms")),
     ("MIT", ("mit-grant", "mit-notice", "mit-warranty")),
     ("MIT", ("mit-named",)),
     ("MIT", ("mit-licensed",)),
@@ -82,11 +102,29 @@ RULES = (
     ("CC-BY-4.0", ("ccby4-long",)),
     ("CC-BY-SA-4.0", ("ccbysa4-long",)),
     ("CC-BY-NC-4.0", ("ccbync4-long",)),
+    ("Apache-2.0", ("apache-title",)),
+    ("GPL-2.0", ("gpl2-title",)),
+    ("GPL-3.0", ("gpl3-title",)),
+    ("LGPL-2.0", ("lgpl2-title",)),
+    ("LGPL-2.1", ("lgpl21-title",)),
+    ("LGPL-3.0", ("lgpl3-title",)),
+    ("AGPL-3.0", ("agpl3-title",)),
+    ("MPL-2.0", ("mpl2-title",)),
+    ("EPL-1.0", ("epl1-title",)),
+    ("EPL-2.0", ("epl2-title",)),
+    ("BSL-1.0", ("boost-title",)),
+    ("CC-BY-4.0", ("ccby4-title",)),
+    ("CC-BY-SA-4.0", ("ccbysa4-title",)),
+    ("CC-BY-NC-4.0", ("ccbync4-title",)),
 )
 
-#: every known sentence has one of these; texts without them are not taken apart
+#: every sentence above has one of these; texts without them are not taken apart
 HINTS = ("licens", "permission", "redistribut", "copyright", "warrant", "software")
 
+#: a licence expression after its tag, such as "(MIT OR Apache-2.0) AND GPL-2.0-only WITH Classpath-exception-2.0"
+_TAGGED = (r"(?i)SPDX-License-Identifier:[ \t(]*([a-z0-9][a-z0-9.+-]*(?:[ \t)]+(?:and|or|with)[ \t(]+[a-z0-9][a-z0-9.+-]*)*)")
+_BETWEEN_TAGGED = r"(?i)[ \t)]+with[ \t(]+[^ \t)]+|[ \t)]+(?:and|or)[ \t(]+"
+
 #: words that mark a comment line; marks of other characters go with the punctuation
 _COMMENT_WORDS = r"(?im)^[^\S\n]*(?:dnl|rem)(?=\s)"
 
@@ -99,6 +137,13 @@ def normalised(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(F.regexp_replace(text, _COMMENT_WORDS, " ")), r"[^\p{L}\p{N}]+", " "))
 
 
+def tagged_licenses(text: Column) -> Column:
+    """Identifiers that the licence tags of a text name, without exceptions to them; NONE and NOASSERTION name none."""
+    named = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(_TAGGED), F.lit(1)),
+                                  lambda x: F.split(F.regexp_replace(x, _BETWEEN_TAGGED, " "), " ")))
+    return F.filter(named, lambda x: ~F.upper(x).isin("", "NONE", "NOASSERTION"))
+
+
 def scan_licenses(docs: DataFrame, sentences: dict[str, str] | None = None,
                   rules: tuple[tuple[str, tuple[str, ...]], ...] = RULES) -> DataFrame:
     """(doc_id, licenses, sentence_ids) for every row of ``docs`` (doc_id, text) with a known sentence.
@@ -108,17 +153,21 @@ def scan_licenses(docs: DataFrame, sentences: dict[str, str] | None = None,
     order, are searched for each rule's sequence; other text may stand between. A rule's match is taken out of the
     sequence, so a licence isn't reported again by a shorter rule. ``licenses``
     is sorted and without repeats, and empty if the sentences are there but no
-    rule is complete. Null and empty texts have no sentences.
+    rule is complete. A licence tag is a sentence too, "spdx-tag", and adds the
+    identifiers after it as they are written there. Null and empty texts have
+    no sentences.
     """
     sentences = sentences or SENTENCES
     names_of = {re.sub(r"[\W_]+", " ", s.lower()).strip(): name for name, s in sentences.items()}
     known = F.create_map(*[F.lit(x) for pair in names_of.items() for x in pair])
     # of two that start alike, the longer one
     pattern = f"(?<![^ ])({'|'.join(sorted(names_of, key=len, reverse=True))})(?![^ ])"
-    lowered = F.lower("text")
-    hinted = docs.where(F.coalesce(*[F.when(lowered.contains(h), True) for h in HINTS], F.lit(False)))
+    hinted = docs
+    if all(any(h in s for h in HINTS) for s in names_of):
+        lowered = F.lower("text")
+        hinted = docs.where(F.coalesce(*[F.when(lowered.contains(h), True) for h in HINTS], F.lit(False)))
     names = F.transform(F.regexp_extract_all(normalised(F.col("text")), F.lit(pattern), F.lit(1)), lambda s: known[s])
-    found = hinted.select(F.col("doc_id").cast("long"), names.alias("sentence_ids")).where("size(sentence_ids) > 0")
+    found = hinted.select(F.col("doc_id").cast("long"), names.alias("sentence_ids"), F.col("text").alias("_text")).where("size(sentence_ids) > 0")
     rest: Column = F.concat(F.lit(" "), F.array_join("sentence_ids", "  "), F.lit(" "))
     matches = []
     for k, (_, sequence) in enumerate(rules):
@@ -126,8 +175,9 @@ def scan_licenses(docs: DataFrame, sentences: dict[str, str] | None = None,
         found = found.withColumn(f"_rest{k}", rest)
         matches.append(F.col(f"_rest{k}").contains(whole))
         rest = F.replace(F.col(f"_rest{k}"), F.lit(whole), F.lit(" | "))
-    licenses = F.array_sort(F.array_distinct(F.array_compact(F.array(
-        *[F.when(m, F.lit(name)) for m, (name, _) in zip(matches, rules, strict=True)]))))
+    ruled = F.array_compact(F.array(*[F.when(m, F.lit(name)) for m, (name, _) in zip(matches, rules, strict=True)]))
+    tagged = F.when(F.array_contains("sentence_ids", "spdx-tag"), tagged_licenses(F.col("_text"))).otherwise(F.array().cast("array<string>"))
+    licenses = F.array_sort(F.array_union(ruled, tagged))
     return found.select("doc_id", licenses.alias("licenses"), "sentence_ids")
 
 

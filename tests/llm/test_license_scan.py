@@ -1,3 +1,4 @@
+import random
 import textwrap
 
 from shoal.llm import license_scan as lic
@@ -39,3 +40,56 @@ def test_notices_in_comment_blocks(spark):
     docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(cases)], "doc_id long, text string")
     got = {r.doc_id: r.licenses for r in lic.scan_licenses(docs).collect()}
     assert got == {i: [name] for i, (name, _) in enumerate(cases)}
+
+
+def test_tags_and_whole_licences(spark):
+    s = lic.SENTENCES
+    texts = {
+        1: ("// SPDX-License-Identifier: MIT\nint main() {}", ["MIT"]),
+        2: ("/* spdx-license-identifier: (MIT OR Apache-2.0) AND GPL-2.0-only WITH Classpath-exception-2.0 */",
+            ["Apache-2.0", "GPL-2.0-only", "MIT"]),
+        3: ("# SPDX-License-Identifier: NOASSERTION\n# SPDX-License-Identifier:", []),
+        5: ("                 Apache License\n           Version 2.0, January 2004\n        http://www.apache.org/licenses/\n\n"
+            "   TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION", ["Apache-2.0"]),
+        6: ("                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n (its terms)\n\n"
+            f"    {s['gpl-free']}: {s['gpl3-terms']}.", ["GPL-3.0"]),
+        7: ("SPDX-License-Identifier: ISC\nReleased under the MIT License. SPDX-License-Identifier: MIT", ["ISC", "MIT"]),
+    }
+    docs = spark.createDataFrame([(k, t) for k, (t, _) in texts.items()], "doc_id long, text string")
+    assert {r.doc_id: r.licenses for r in lic.scan_licenses(docs).collect()} == {k: names for k, (_, names) in texts.items()}
+
+
+def test_own_sentences_need_no_usual_word(spark):
+    docs = spark.createDataFrame([(1, "You may do\nas you please!"), (2, "Something else")], "doc_id long, text string")
+    got = lic.scan_licenses(docs, {"free": "You may do as you please"}, (("Own", ("free",)),)).collect()
+    assert [(r.doc_id, r.licenses, r.sentence_ids) for r in got] == [(1, ["Own"], ["free"])]
+
+
+def plain_scan(text):
+    """Licences of a text by sentences and rules alone, found one by one in plain Python."""
+    words = " " + " ".join("".join(c if c.isalnum() else " " for c in text.lower()).split()) + " "
+    known = {" " + " ".join("".join(c if c.isalnum() else " " for c in s.lower()).split()) + " ": k for k, s in lic.SENTENCES.items()}
+    found, at = [], 0
+    while at < len(words):
+        here = max((s for s in known if words.startswith(s, at)), key=len, default=None)
+        found += [known[here]] if here else []
+        at += len(here) - 1 if here else 1
+    names = set()
+    for name, sequence in lic.RULES:
+        k = 0
+        while k <= len(found) - len(sequence):
+            if tuple(found[k:k + len(sequence)]) == sequence:
+                names.add(name)
+                found[k:k + len(sequence)] = [None]
+            k += 1
+    return sorted(names), bool(found)
+
+
+def test_equals_a_plain_scan(spark):
+    rng = random.Random(9)
+    parts = [s for k, s in lic.SENTENCES.items() if k != "spdx-tag"]
+    runs = [". ".join(lic.SENTENCES[k] for k in sequence) for _, sequence in lic.RULES]
+    texts = [" and, ".join(rng.choice([rng.choice(parts), rng.choice(runs), "Some prose"]) for _ in range(rng.randint(1, 9))) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.licenses for r in lic.scan_licenses(docs).collect()}
+    assert got == {i: names for i, t in enumerate(texts) for names, any_found in [plain_scan(t)] if any_found}
