@@ -6,7 +6,7 @@ import re
 from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from math import ceil, log
 
@@ -16,6 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoal.llm.staging import staged
 from shoal.sources.tables import read_table
 
 K1, B = 1.2, 0.75
@@ -59,28 +60,41 @@ class Item:
     weights: dict[int, float]  # by term: its share of what the item scores on itself
 
 
+@dataclass
+class Benchmark:
+    """What BM25 has to know of all test items."""
+
+    items: int
+    words: int  # of all items, repeats included
+    longest: int  # words of an item
+    found_in: dict[bytes, int]  # by word: the items that have it
+
+
 class ItemIndex:
     """Inverted index of test items; an item's BM25 scores are given as shares of what it scores on itself.
 
     Items stand in blocks of BLOCK, and a term's postings are the blocks that
-    have it, each with the largest weight that the term has there.
+    have it, each with the largest weight that the term has there. If the index
+    holds a part of a benchmark, ``whole`` describes all of it, so that an
+    item's scores don't depend on the part it is in.
     """
 
-    def __init__(self, items: list[tuple[int, str, str]], threshold: float = MIN_SCORE) -> None:
+    def __init__(self, items: list[tuple[int, str, str]], threshold: float = MIN_SCORE, whole: Benchmark | None = None) -> None:
         self.threshold = threshold
         texts = [(i, words_of(q), words_of(a)) for i, q, a in items]
         texts = sorted((t for t in texts if t[1] or t[2]), key=lambda t: len(t[1]) + len(t[2]))
         counts = [Counter(q + a) for _, q, a in texts]
         lengths = [c.total() for c in counts]
-        self.longest = max(lengths, default=0)
-        mean = sum(lengths) / max(len(lengths), 1)
-        found_in = Counter(w for c in counts for w in c)
-        self.terms = {w: t for t, w in enumerate(found_in)}
+        own_words = Counter(w for c in counts for w in c)
+        whole = whole or Benchmark(len(texts), sum(lengths), max(lengths, default=0), own_words)
+        self.longest, found_in = whole.longest, whole.found_in
+        mean = whole.words / max(whole.items, 1)
+        self.terms = {w: t for t, w in enumerate(own_words)}
         self.items: list[Item] = []
         tops: dict[tuple[int, int], float] = defaultdict(float)
         for k, ((item_id, question, answer), count) in enumerate(zip(texts, counts, strict=True)):
             norm = K1 * (1 - B + B * lengths[k] / mean)
-            weights = {self.terms[w]: log(1 + (len(texts) - found_in[w] + 0.5) / (found_in[w] + 0.5))
+            weights = {self.terms[w]: log(1 + (whole.items - found_in[w] + 0.5) / (found_in[w] + 0.5))
                        * n * (K1 + 1) / (n + norm) for w, n in count.items()}
             own = sum(weights.values())
             size = max(1, min(SHINGLE_WORDS, len(question)))
@@ -94,7 +108,7 @@ class ItemIndex:
         for (t, b), x in tops.items():
             lists[t].append((b, x))
         self.base = np.zeros(-(-len(texts) // BLOCK))
-        for w, n in found_in.most_common():
+        for w, n in own_words.most_common():
             held = lists[self.terms[w]]
             if n <= max(3, USUAL_SHARE * len(texts)):
                 break
@@ -161,19 +175,52 @@ class ItemIndex:
         return [(*key, *value) for key, value in best.items()]
 
 
+def _item_of(row: dict) -> tuple[int, str, str]:
+    """(item_id, question, answer) of a row; without an answer, the question's last sentence is one."""
+    question = row["question"] or ""
+    return row["item_id"], *(split_item(question) if row["answer"] is None else (question, row["answer"]))
+
+
+def _described(sharded: DataFrame) -> tuple[Benchmark, DataFrame]:
+    """Sizes of all items, and (word, n, shards): the number of items that have each word, and the shards of these."""
+
+    def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in source:
+            rows = []
+            for row in batch.to_pylist():
+                _, question, answer = _item_of(row)
+                words = words_of(question) + words_of(answer)
+                rows += [(row["_shard"], None, len(words))] if words else []
+                rows += [(row["_shard"], word, None) for word in dict.fromkeys(words)]
+            shards, words, sizes = zip(*rows, strict=True) if rows else ([],) * 3
+            yield pa.RecordBatch.from_arrays([pa.array(shards, pa.int64()), pa.array(words, pa.binary()), pa.array(sizes, pa.int64())],
+                                             ["shard", "word", "size"])
+
+    found = staged(sharded.select("item_id", "question", "answer", "_shard").mapInArrow(batches, "shard long, word binary, size long"),
+                   "benchmark-words")
+    sizes = found.where("size IS NOT NULL").agg(F.count("size"), F.sum("size"), F.max("size")).first()
+    words = found.where("word IS NOT NULL").groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.collect_set("shard").alias("shards"))
+    return Benchmark(sizes[0], sizes[1] or 0, sizes[2] or 0, {}), staged(words, "benchmark-word-counts")
+
+
 def item_indexes(items: DataFrame, shard_chars: int = SHARD_CHARS) -> list[Broadcast[ItemIndex]]:
-    """Indexes of all ``items`` for the executors, each of ``shard_chars`` characters at most."""
+    """Indexes of all ``items`` for the executors, each of about ``shard_chars`` characters at most.
+
+    Scores are those of one index of all items, however many there are.
+    """
     if "question" not in items.columns:
         items = items.select("item_id", F.col("text").alias("question"), F.lit(None).cast("string").alias("answer"))
     length = F.length(F.concat_ws(" ", "question", "answer"))
     n_shards = ceil((items.agg(F.sum(length)).first()[0] or 0) / shard_chars * 1.5) or 1
     sharded = items.withColumn("_shard", F.pmod(F.xxhash64("item_id", "question"), F.lit(n_shards)))
+    whole, words = _described(sharded) if n_shards > 1 else (None, None)  # a single index sees all items by itself
     indexes = []
     for shard in range(n_shards):
         rows = sharded.where(F.col("_shard") == shard).select("item_id", "question", "answer").toArrow().to_pylist()
-        pairs = [(r["item_id"], *(split_item(r["question"] or "") if r["answer"] is None else (r["question"] or "", r["answer"])))
-                 for r in rows]
-        indexes.append(items.sparkSession.sparkContext.broadcast(ItemIndex(pairs)))
+        if whole:
+            own = words.where(F.array_contains("shards", F.lit(shard).cast("long"))).select("word", "n").toArrow()
+            whole = replace(whole, found_in=dict(zip(own["word"].to_pylist(), own["n"].to_pylist(), strict=True)))
+        indexes.append(items.sparkSession.sparkContext.broadcast(ItemIndex([_item_of(r) for r in rows], whole=whole)))
     return indexes
 
 

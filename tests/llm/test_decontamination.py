@@ -45,7 +45,8 @@ def test_finds_items_and_nothing_else(spark):
     docs = spark.createDataFrame(docs, "doc_id long, text string, item_id long")
     items = spark.createDataFrame(items, "item_id long, question string, answer string")
     assert {(r.doc_id, r.item_id) for r in m.find_leaks(docs, items).collect()} == leaks
-    assert {(r.doc_id, r.item_id) for r in m.find_leaks(docs, items, shard_chars=900).collect()} == leaks
+    rounded = lambda df: sorted((r.doc_id, r.item_id, *(round(x, 9) for x in r[2:])) for r in df.collect())
+    assert rounded(m.find_leaks(docs, items, shard_chars=900)) == rounded(m.find_leaks(docs, items))  # in parts, as in one index
     kept = m.drop_contaminated(docs, items)
     assert kept.columns == docs.columns and kept.count() == 34
     assert m.find_leaks(docs, items.limit(0)).count() == 0 and m.find_leaks(docs.limit(0), items).count() == 0
@@ -54,3 +55,28 @@ def test_finds_items_and_nothing_else(spark):
 def test_one_text_items():
     assert m.split_item("What is it? A thing.") == ("What is it?", "A thing.")
     assert m.split_item("only one.") == ("only one.", "") and m.split_item(" ") == (" ", "")
+
+
+def test_equals_a_plain_search(spark):
+    rng = random.Random(12)
+    items = [(i, made_up(rng, rng.randint(6, 25)) + "?", made_up(rng, 3)) for i in range(40)]
+    docs = []
+    for i in range(120):
+        _, question, answer = rng.choice(items)
+        words = question.split()
+        kept = words[:rng.randint(len(words) // 2, len(words))]  # some hold too little of the question
+        docs.append((i, " ".join([made_up(rng, rng.randrange(60)), *kept, rng.choice([answer, "no answer"]), made_up(rng, rng.randrange(60))])))
+    index = m.ItemIndex(items)
+    expected = set()
+    for i, text in docs:
+        words = m.words_of(text)
+        words += [b""] * (-len(words) % index.longest + index.longest)
+        for start in range(0, len(words) - index.longest, index.longest):
+            passage = words[start:start + 2 * index.longest]
+            for item, score in zip(index.items, slow_scores(index, passage), strict=True):
+                if (score >= m.MIN_SCORE and len(item.question & m.shingles(passage, item.size)) >= m.MIN_QUESTION * len(item.question)
+                        and len(item.answer & set(passage)) >= m.MIN_ANSWER * len(item.answer)):
+                    expected.add((i, item.item_id))
+    found = m.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                         spark.createDataFrame(items, "item_id long, question string, answer string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected and 20 < len(expected) < 110
