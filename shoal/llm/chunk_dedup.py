@@ -16,7 +16,7 @@ from shoal.sources.tables import read_table
 LEAST, MOST = 24, 2048  # bytes of a chunk
 CUT_BITS = 5  # of the rolling hash that are zero at a cut: one place in 32, after the least size
 LEAST_REMOVED = 100  # bytes of repeated chunks in a row; less is a phrase, not a passage
-KEY_BITS = 19  # of a text's hash, which tell texts with the same doc_id apart
+KEY_BITS = 19  # of a text's hash, kept beside its key
 START_AT = KEY_BITS + MOST.bit_length()
 _GEAR = np.random.default_rng(7).integers(0, 2**32, 256, dtype=np.uint32)
 
@@ -103,13 +103,18 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     in a row. ``n_repeated`` counts the bytes of such runs with the first
     copies included, so it also marks the document that keeps the passage.
     Null texts count as empty. Rows that repeat a doc_id and its text are one
-    document and get the same result. Texts without a doc_id are told apart by
-    all 64 bits of their hash, and come after every doc_id below 2**62.
+    document and get the same result. Texts without a doc_id, and different
+    ones that share it, are told apart by all 64 bits of a hash, and come after
+    every doc_id below 2**62.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).withColumn("_hash", F.xxhash64("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).withColumn("_hash", F.xxhash64("doc_id", "text"))
+    shared = staged(texts.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("_hash").alias("a"), F.max("_hash").alias("b"))
+                    .where("a <> b").select("doc_id", F.lit(True).alias("_shared")), "shared-doc-ids")
     # the two bits that the shift drops are part of text_key
-    texts = texts.withColumns({"text_key": F.col("_hash").bitwiseAND(2**KEY_BITS - 1), "doc_key": F.coalesce(
-        "doc_id", F.shiftrightunsigned("_hash", 2).bitwiseOR(F.lit(2**62)))}).drop("_hash")
+    texts = texts.join(shared, "doc_id", "left").withColumns({
+        "text_key": F.col("_hash").bitwiseAND(2**KEY_BITS - 1),
+        "doc_key": F.when(F.col("doc_id").isNull() | F.col("_shared"), F.shiftrightunsigned("_hash", 2).bitwiseOR(F.lit(2**62)))
+        .otherwise(F.col("doc_id"))}).drop("_hash", "_shared")
     chunks = staged(_chunks(texts), "text-chunks")
     place = F.struct("doc_key", "span")
     copies = chunks.groupBy("high", "low").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first")).where("n > 1")

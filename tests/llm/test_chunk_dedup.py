@@ -1,6 +1,8 @@
 import random
+import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from shoal.llm import chunk_dedup as c
@@ -49,13 +51,43 @@ def test_later_copies_go(spark):
     assert c.drop_repeated_passages(docs.limit(0)).count() == 0
 
 
-def test_texts_without_id_are_told_apart(spark):
+@pytest.mark.parametrize("shared", [None, 7])
+def test_texts_with_the_same_or_no_id_are_told_apart(spark, shared):
     rng = random.Random(4)
     passage, clean = prose(rng, 200), prose(rng, 200)
-    key = F.xxhash64("text").bitwiseAND(2**c.KEY_BITS - 1)
-    copy = spark.createDataFrame([(None, passage + " end")], "doc_id long, text string")
+    doc_id = F.lit(shared).cast("long")
+    key = F.xxhash64(doc_id, "text").bitwiseAND(2**c.KEY_BITS - 1)
+    copy = spark.createDataFrame([(shared, passage + " end")], "doc_id long, text string")
     wanted = copy.select(key).first()[0]
     other = spark.range(8_000_000).select(F.concat(F.lit(clean), "id").alias("text")).where(key == wanted).first().text
-    docs = spark.createDataFrame([(1, passage), (None, other)], "doc_id long, text string").union(copy)
+    docs = spark.createDataFrame([(1, passage), (shared, other)], "doc_id long, text string").union(copy)
     got = c.drop_repeated_passages(docs).collect()
     assert len(got) == 3 and {r.text for r in got if not r.n_removed} == {passage, other}
+
+
+def plain_removal(texts):
+    """Texts by id without repeated passages, found chunk by chunk in plain Python."""
+    places = {}
+    for i, text in sorted(texts.items()):
+        data = text.encode()
+        ends = c.chunk_ends(np.frombuffer(data, dtype=np.uint8))
+        for a, b in zip([0, *ends], ends, strict=False):
+            places.setdefault(data[a:b], []).append((i, a, b))
+    gone = {i: bytearray(len(t.encode())) for i, t in texts.items()}
+    for found in places.values():
+        for i, a, b in found[1:]:
+            gone[i][a:b] = b"\1" * (b - a)
+    kept = {}
+    for i, text in texts.items():
+        short = re.sub(rb"\x01+", lambda m: m[0] if len(m[0]) >= c.LEAST_REMOVED else bytes(len(m[0])), bytes(gone[i]))
+        kept[i] = bytes(x for x, out in zip(text.encode(), short, strict=True) if not out).decode()
+    return kept
+
+
+def test_equals_a_plain_removal(spark):
+    rng = random.Random(6)
+    passages = [prose(rng, rng.randint(5, 120)) for _ in range(12)]
+    texts = {i: " ".join(rng.choice([rng.choice(passages), prose(rng, 30)]) for _ in range(rng.randint(0, 8))) for i in range(150)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in c.drop_repeated_passages(docs).collect()}
+    assert got == plain_removal(texts) and got != texts
