@@ -19,7 +19,7 @@ SAMPLE_DOCS = 8000  # labelled documents that the classifier is fitted on, at mo
 MARKER_WORDS = 256  # words whose presence it looks at
 STEPS, TOLERANCE = 60, 1e-4
 STEP_SIZES = tuple(4.0 ** -k for k in range(7))  # of which each step takes the best
-CLOSENESS = 1e-9  # weight of rates near one against that of meeting the targets
+CLOSENESS = (1e-6, 1e-9)  # weights of rates near one against that of meeting the targets, one after the other
 SYMBOLS, UPPER = b"#*$%&|<>!", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 #: a domain is what a document's labels say, as "quality-toxic"; shares of tokens wanted of each
@@ -147,8 +147,9 @@ def fit_rates(members: DataFrame, shares: np.ndarray) -> np.ndarray:
 
     Each pass over the documents tries a Newton step in several sizes and a
     plain gradient step, short enough that it always goes down; the lowest is
-    taken. The fit ends where the gradient vanishes: at the targets, or as near
-    as rates of zero or more allow.
+    taken. The fit ends at the targets, or where the gradient vanishes: as near
+    to them as rates of zero or more allow. Prices of targets out of reach are
+    huge; a greater weight of rates near one leads to them in a few steps.
     """
     domains = len(shares)
     width = domains + domains ** 2 + 1
@@ -179,16 +180,22 @@ def fit_rates(members: DataFrame, shares: np.ndarray) -> np.ndarray:
     total = state[:domains].sum()
     if not total:
         return prices
-    wanted, near = shares * total, CLOSENESS * total
+    wanted, weights = shares * total, [c * total for c in CLOSENESS]
+    near = weights.pop(0)
     steepest = np.linalg.norm(state[domains:-1].reshape(domains, domains), 2) + near  # all documents are in use
 
     def height(at: np.ndarray, found: np.ndarray) -> float:
         return found[-1] / 2 + wanted @ at + near / 2 * at @ at
 
     for _ in range(STEPS):
-        slope = wanted - state[:domains] + near * prices
-        if np.abs(slope).sum() <= TOLERANCE * total:
+        missed = wanted - state[:domains]
+        if np.abs(missed).sum() <= TOLERANCE * total:
             break
+        if np.abs(missed + near * prices).sum() <= TOLERANCE * total:
+            if not weights:
+                break
+            near = weights.pop(0)
+        slope = missed + near * prices
         newton = np.linalg.solve(state[domains:-1].reshape(domains, domains) + near * np.eye(domains), slope)
         tried = [*(prices - size * newton for size in STEP_SIZES), prices - slope / steepest]
         prices, state = min(zip(tried, sums(tried), strict=True), key=lambda x: height(*x))

@@ -54,3 +54,19 @@ def test_four_domains_far_from_their_targets(spark):
         rates = m._rates(chances, m.fit_rates(members, shares))
         missed = np.abs((rates * sizes) @ chances / sizes.sum() - shares).sum()
         assert missed < 1e-3, sharpness
+
+
+def test_misses_targets_by_as_little_as_a_plain_solver(spark):
+    """Least squares over rates of zero or more, by small projected-gradient steps on a few documents."""
+    rng = np.random.default_rng(8)
+    for shares in ([0.98, 0.01, 0.01], [0.2, 0.5, 0.3], [0.0, 0.0, 1.0]):
+        chances = rng.dirichlet([0.7] * 3, 12)
+        sizes = rng.integers(5, 200, len(chances))
+        held = chances * sizes[:, None] / sizes.sum()
+        rates = np.ones(len(chances))
+        step = 1 / np.linalg.norm(held, 2) ** 2
+        for _ in range(200_000):
+            rates = np.maximum(0, rates - step * held @ (rates @ held - shares))
+        members = spark.createDataFrame(list(zip(sizes.tolist(), chances.tolist(), strict=True)), "n_tokens long, posterior array<double>")
+        found = m._rates(chances, m.fit_rates(members, np.array(shares)))
+        assert np.linalg.norm(found @ held - shares) <= np.linalg.norm(rates @ held - shares) + 1e-3

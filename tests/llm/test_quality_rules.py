@@ -1,3 +1,5 @@
+import math
+import random
 import re
 
 from shoal.llm import quality_rules as q
@@ -53,3 +55,25 @@ def test_one_document_less_changes_little(spark):
     docs = spark.createDataFrame(prose + code, "doc_id long, text string, lang string, source string")
     assert all(r.kept for r in q.judge_quality(docs, min_group=19).collect())
     assert all(r.kept for r in q.judge_quality(docs, min_group=20).collect())
+
+
+def test_thresholds_match_sorted_values(spark):
+    """Small groups fit into a sketch whole, so its quantiles are those of the sorted values."""
+    rng = random.Random(4)
+    rows = [(lang, source, rng.random() ** 3) for lang, source, n in (("en", "web", 90), ("en", "code", 7), ("de", "web", 40)) for _ in range(n)]
+    rule = q.Rule("symbol_share", 6.0, 0.01)
+    got = {(r.lang, r.source): r.max_symbol_share for r in q.thresholds(
+        spark.createDataFrame(rows, "lang string, source string, symbol_share double"), (rule,), min_group=50).collect()}
+
+    def limit(values):
+        values = sorted(values)
+        middle, upper = (values[math.ceil(x * len(values)) - 1] for x in (0.5, 0.75))
+        return upper + rule.width * max(upper - middle, rule.least), min(1, (len(values) / 50) ** 0.5)
+
+    for lang, source in got:
+        value = limit([x for *_, x in rows])[0]
+        for group in ([x for a, _, x in rows if a == lang], [x for a, b, x in rows if (a, b) == (lang, source)]):
+            own, trust = limit(group)
+            value += trust * (own - value)
+        assert abs(got[lang, source] - value) < 1e-9
+    assert len(got) == 3
