@@ -2,8 +2,10 @@
 and a brute-force recomputation."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from shoal.functions import geometry
 from shoal.functions.geometry import box_iou_matrix, greedy_match, region_areas, region_iou, ring_edges
 from shoal.operators import evaluation as EV
 
@@ -90,6 +92,41 @@ def test_greedy_takes_highest_iou_then_lowest_index():
     assert tp[:, 0].tolist() == [True, True] and not tp[:, 1].any()
 
 
+def test_many_images_are_matched_together(monkeypatch):
+    rng = np.random.default_rng(5)
+
+    def item(k, number, box, rings):
+        x, y = rng.integers(0, 12, 2).tolist()
+        return {number: k, "class_id": int(rng.integers(0, 2)), "confidence": float(rng.integers(0, 4)) / 4,
+                box: [x, y, 9.0, 9.0], rings: square(x, y, 9) + square(x + 4, y + 4, 7) * int(rng.integers(0, 2))}
+
+    preds = [[item(10 * k + i, "pred_id", "box", "rings") for i in range(k % 6)] for k in range(300)]
+    gts = [[item(i, "annotation_id", "gt_box", "gt_rings") for i in range(k % 5)] or None for k in range(300)]
+    calls, areas = [], geometry._slab_areas
+    monkeypatch.setattr(geometry, "_slab_areas", lambda *columns: calls.append(1) or areas(*columns))
+    rows, found, kinds = EV._match_images(pa.array(preds), pa.array(gts), [0.5, 0.7])
+    assert len(calls) < 10
+    got = {(p["pred_id"], kind): (best[i], tp[i].tolist()) for kind, (best, tp) in kinds.items() for i, p in enumerate(found.to_pylist())}
+    assert len(got) == 2 * sum(map(len, preds)) and all(p["pred_id"] // 10 == r for p, r in zip(found.to_pylist(), rows, strict=True))
+    for image, truth in zip(preds, gts, strict=True):  # one image, class and pair at a time
+        for c in (0, 1):
+            own = sorted((p for p in image if p["class_id"] == c), key=lambda p: (-p["confidence"], p["pred_id"]))
+            some = [g for g in truth or [] if g["class_id"] == c]
+            boxes = box_iou_matrix(*(np.array(b, dtype=float).reshape(-1, 4) for b in ([p["box"] for p in own], [g["gt_box"] for g in some])))
+            masks = np.array([[region_iou(ring_edges(p["rings"]), ring_edges(g["gt_rings"])) for g in some] for p in own]).reshape(boxes.shape)
+            for kind, iou in (("B", boxes), ("M", masks)):
+                free = np.ones((2, len(some)), dtype=bool)
+                for i, p in enumerate(own):
+                    hits = []
+                    for t, limit in enumerate((0.5, 0.7)):
+                        able = [j for j in range(len(some)) if free[t, j] and iou[i, j] >= limit]
+                        hits.append(bool(able))
+                        if able:
+                            free[t, max(able, key=lambda j: (iou[i, j], -j))] = False
+                    best, tp = got[p["pred_id"], kind]
+                    assert abs(best - iou[i].max(initial=0)) < 1e-12 and tp == hits
+
+
 def test_average_precision_hand_worked(spark):
     gt = spark.createDataFrame([("d", 1, 10, 0, [0.0, 0.0, 10.0, 10.0], square(0, 0, 10)),
                                 ("d", 1, 11, 0, [100.0, 100.0, 10.0, 10.0], square(100, 100, 10))], GT)
