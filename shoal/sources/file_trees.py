@@ -11,9 +11,10 @@ import os
 import sys
 import uuid
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSource
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BATCH = 2 ** 24  # bytes of files sent on at a time
+LISTED = 10_000  # files listed at a time
 LONGEST_NAME = 255  # bytes of a file's name that file systems can hold
 LISTING = "path string, dataset string, split string, kind string, file_name string, size_bytes long"
 
@@ -78,6 +80,19 @@ class _TreeWriter(DataSourceArrowWriter):
         self._clear()
 
 
+def _files(fs: FileSystem, folder: str, recursive: bool) -> Iterator[tuple[str, int]]:
+    """Path and size of the files in a folder. A mounted one is read as it goes, however many it holds; stores list a folder at once."""
+    if isinstance(fs, LocalFileSystem):
+        with os.scandir(folder) as entries:
+            for entry in entries:
+                if entry.is_file():
+                    yield entry.path, entry.stat().st_size
+                elif recursive and entry.is_dir():
+                    yield from _files(fs, entry.path, True)
+    else:
+        yield from ((f.path, f.size) for f in fs.get_file_info(FileSelector(folder, recursive=recursive)) if f.type == FileType.File)
+
+
 class _Folder(InputPartition):
     def __init__(self, path: str, dataset: str, kind: str | None, split: str | None) -> None:
         super().__init__(path)
@@ -104,14 +119,12 @@ class _TreeReader(DataSourceReader):
 
     def read(self, partition: _Folder) -> Iterator[pa.RecordBatch]:
         fs, root = open_root(self.path)
-        files = [f for f in fs.get_file_info(FileSelector(partition.path, recursive=partition.split is not None))
-                 if f.type == FileType.File]
-        for at in range(0, len(files), 10_000):
-            some = files[at:at + 10_000]
+        found = _files(fs, partition.path, partition.split is not None)
+        while some := list(islice(found, LISTED)):
             same = lambda value: pa.array([value] * len(some), pa.string())
             yield pa.RecordBatch.from_arrays(
-                [pa.array([f.path[len(root) + 1:] for f in some]), same(partition.dataset), same(partition.split), same(partition.kind),
-                 pa.array([f.path[len(partition.path) + 1:] for f in some]), pa.array([f.size for f in some], pa.int64())],
+                [pa.array([path[len(root) + 1:] for path, _ in some]), same(partition.dataset), same(partition.split), same(partition.kind),
+                 pa.array([path[len(partition.path) + 1:] for path, _ in some]), pa.array([size for _, size in some], pa.int64())],
                 ["path", "dataset", "split", "kind", "file_name", "size_bytes"])
 
 

@@ -2,12 +2,14 @@
 
 import os
 from collections import Counter
+from contextlib import contextmanager
 
 import pytest
 
 from shoal.operators import datasets as D
 from shoal.operators import training_folders as TF
 from shoal.plans import datasets as plans
+from shoal.sources import file_trees
 from shoal.sources.file_trees import list_files, read_contents, write_files
 
 IMAGE = "dataset string, split string, image_id long, "
@@ -113,3 +115,26 @@ def test_setup_writes_merged_copies(spark, small_root):
               if key[0].startswith("export_") and key[1] != TF.DESCRIPTOR}
     assert copies == best and copies
     assert {d for d, path in first if path == TF.DESCRIPTOR} == {d for d, _ in first}
+
+
+def test_large_folders_are_listed_a_part_at_a_time(tmp_path, monkeypatch):
+    folder = tmp_path / "reef/images/train"
+    (folder / "deeper").mkdir(parents=True)
+    for k in range(40):
+        (folder / f"{k}.jpg").write_bytes(b"x" * k)
+    (folder / "deeper/last.jpg").write_bytes(b"x")
+    seen, scandir = [], os.scandir
+
+    @contextmanager
+    def counted(path):
+        with scandir(path) as entries:
+            yield (seen.append(e.name) or e for e in entries)
+
+    monkeypatch.setattr(file_trees.os, "scandir", counted)
+    monkeypatch.setattr(file_trees, "LISTED", 7)
+    batches = file_trees._TreeReader(str(tmp_path)).read(file_trees._Folder(str(folder), "reef", "images", "train"))
+    first = next(batches)
+    assert len(first) == 7 and len(seen) < 12
+    rows = [r for batch in (first, *batches) for r in batch.to_pylist()]
+    assert {r["file_name"]: r["size_bytes"] for r in rows} == {**{f"{k}.jpg": k for k in range(40)}, "deeper/last.jpg": 1}
+    assert all(r["path"] == f"reef/images/train/{r['file_name']}" for r in rows)
