@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoal.functions import geometry
 from shoal.functions.geometry import box_iou_matrix, greedy_match, region_areas, region_iou, ring_edges
 from shoal.operators import evaluation as EV
+from shoal.plans import evaluation as plans
 
 PRED = ("pred_id bigint, run_key string, format string, dataset string, split string, image_id bigint, "
         "class_id int, confidence double, box array<double>, rings array<array<double>>")
@@ -237,3 +238,27 @@ def test_precision_curves_do_not_depend_on_the_slices(spark):
         best = curves.where("class_id IS NULL").groupBy("run_key").agg(F.max(F.struct("f1", -F.col("confidence"))))
         found.append((sorted(map(tuple, bins.collect())), sorted(map(str, best.collect()))))
     assert found[0] == found[1] and len(found[0][0]) > 100
+
+
+def counted(df):
+    """``df``, and how many of its rows have been computed so far."""
+    rows = df.sparkSession.sparkContext.accumulator(0)
+    return df.sparkSession.createDataFrame(df.rdd.map(lambda row: rows.add(1) or row), df.schema), rows
+
+
+def evaluation_tables(spark, monkeypatch):
+    """Stands in for the stored tables; returns the counts of ground truth and prediction rows."""
+    gt, n_gt = counted(spark.createDataFrame([("d", 1, 10, 0, [0.0, 0.0, 10.0, 10.0], square(0, 0, 10))], GT))
+    preds, n_preds = counted(spark.createDataFrame([
+        (1, "d/m_SGD", "Pytorch", "d", "valid", 1, 0, 0.9, [0.0, 0.0, 10.0, 10.0], square(0, 0, 10))], PRED))
+    speed = spark.createDataFrame([("d/m_SGD", "Pytorch", 1, 1.0, 2.0, 0.0, 1.0)], "run_key string, format string, "
+                                  "image_id bigint, preprocess double, inference double, loss double, postprocess double")
+    monkeypatch.setattr(plans, "ground_truth", lambda *_: gt)
+    monkeypatch.setattr(plans, "read_table", lambda _, __, name: {"predictions": preds, "speed_log": speed}[name])
+    return n_gt, n_preds
+
+
+def test_ground_truth_is_worked_out_once(spark, monkeypatch):
+    n_gt, _ = evaluation_tables(spark, monkeypatch)
+    assert [r.map50_95 for r in plans.average_precision(spark, "").collect()] == [1.0, 1.0]
+    assert n_gt.value == 1
