@@ -262,3 +262,9 @@ def test_ground_truth_is_worked_out_once(spark, monkeypatch):
     n_gt, _ = evaluation_tables(spark, monkeypatch)
     assert [r.map50_95 for r in plans.average_precision(spark, "").collect()] == [1.0, 1.0]
     assert n_gt.value == 1
+
+
+def test_evaluation_reads_predictions_for_matching_and_for_variants_only(spark, monkeypatch):
+    n_gt, n_preds = evaluation_tables(spark, monkeypatch)
+    assert [(r.model, r.map50_b, r.inference) for r in plans.evaluate_predictions(spark, "").collect()] == [("m", 1.0, 2.0)]
+    assert (n_gt.value, n_preds.value) == (1, 2)
