@@ -4,19 +4,23 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoal.llm.staging import staged
 from shoal.sources.tables import read_table
 
-PIECE = 1_000_000  # characters read, or word pairs counted, at a time, which bounds the memory of a long text
-FREQUENT = 2 ** 17  # most frequent word pairs, whose losses every task has at hand; all others are joined
+PIECE = 1_000_000  # characters read at a time, which bounds the memory of a long text
+BLOCK = 8_000_000  # characters of the texts that are counted and scored together; larger blocks send fewer word pairs
+FREQUENT = 255  # occurrences from which on a count takes nine bytes instead of one
+KEY_BITS = 52  # of the numbers that stand for words and word pairs in the models
+DROPPED = np.uint64(64 - KEY_BITS)
 START = np.uint64(0)  # stands before a text's first word
+START_WORD = np.array([START])
 BASE = 0x9E3779B97F4A7C17  # of the words' polynomial hash; odd, so that it has an inverse
 
 SPACE, LETTER, SINGLE = 0, 1, 2
@@ -78,62 +82,126 @@ def word_hashes(text: str) -> Iterator[np.ndarray]:
         at, size = at + end, PIECE
 
 
-def word_pairs(text: str | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(hash of the word before, hash of the word) for every word of a text."""
-    last = START
-    for words in word_hashes(text or ""):
-        yield np.concatenate([[last], words[:-1]]), words
-        last = words[-1]
-
-
 def pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
     """One 64-bit number for each pair of words."""
     return (before << np.uint64(1) | before >> np.uint64(63)) ^ words
 
 
-def _pair_key(before: Column, word: Column) -> Column:
-    """``pair_keys`` of columns."""
-    return F.shiftleft(before, 1).bitwiseOR(F.shiftrightunsigned(before, 63)).bitwiseXOR(word)
+def occurrences(values: np.ndarray) -> np.ndarray:
+    """How often the value at each place occurs."""
+    _, where, n = np.unique(values, return_inverse=True, return_counts=True)
+    return n.astype(np.int32)[where]
+
+
+def ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different values in order, a place of each, and every place's rank among them."""
+    order = np.argsort(values)
+    values = values[order]
+    new = np.append(True, values[1:] != values[:-1])[:len(values)]
+    ranks = np.empty(len(values), dtype=np.int32)
+    ranks[order] = np.cumsum(new, dtype=np.int32) - 1
+    return values[new], order[new], ranks
+
+
+def packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted numbers as differences, all first bytes before all second ones: high bytes are zeros, which compress well."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked_keys(data: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T)
+    return np.cumsum(steps.view(np.uint64).ravel(), dtype=np.uint64)
+
+
+def packed_counts(counts: np.ndarray) -> list[bytes]:
+    """A byte for each count, and the whole of those that are FREQUENT or more."""
+    return [np.minimum(counts, FREQUENT).astype(np.uint8).tobytes(), counts[counts >= FREQUENT].astype(np.int64).tobytes()]
+
+
+def unpacked_counts(small: bytes, large: bytes) -> np.ndarray:
+    counts = np.frombuffer(small, dtype=np.uint8).astype(np.int64)
+    counts[counts == FREQUENT] = np.frombuffer(large, dtype=np.int64)
+    return counts
 
 
-def count_pairs(docs: DataFrame) -> DataFrame:
-    """(before, word, target, background): occurrences in the texts with ``is_target`` and in all texts."""
+#: what blocks of texts and parts of the models send each other: sorted keys, counts in their order, parts of kinds, and sums
+LETTER_TYPE = "block int, part int, keys binary, counts array<binary>, kinds binary, sums array<double>"
+_LETTER = pa.schema([("block", pa.int32()), ("part", pa.int32()), ("keys", pa.binary()), ("counts", pa.list_(pa.binary())),
+                     ("kinds", pa.binary()), ("sums", pa.list_(pa.float64()))])
 
-    def counted(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        before, words, chosen = (np.concatenate(p) for p in zip(*parts, strict=True))
-        keys = pair_keys(before, words)
-        order = np.argsort(keys)
-        keys = keys[order]
-        firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        at = order[firsts]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(before[at].view(np.int64)), pa.array(words[at].view(np.int64)),
-             pa.array(np.add.reduceat(chosen[order], firsts)), pa.array(np.diff(np.append(firsts, len(keys))))],
-            ["before", "word", "target", "background"])
 
-    def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, size = [], 0
-        for batch in source:
-            for text, chosen in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
-                for before, words in word_pairs(text.as_py()):
-                    parts.append((before, words, np.full(len(words), chosen, dtype=np.int64)))
-                    size += len(words)
-                    if size >= PIECE:
-                        yield counted(parts)
-                        parts, size = [], 0
-        if parts:
-            yield counted(parts)
+def letters(rows: list[tuple]) -> pa.Table:
+    return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), _LETTER.types, strict=True)], schema=_LETTER)
 
-    return docs.select("text", "is_target").mapInArrow(
-        batches, "before long, word long, target long, background long").groupBy("before", "word").agg(
-        F.sum("target").alias("target"), F.sum("background").alias("background"))
 
+def to_parts(block: int, parts: int, keys: np.ndarray, counts: list[np.ndarray], kinds: np.ndarray | None = None,
+             sums: list[float] | None = None) -> pa.Table:
+    """A letter to each part of a model, with the keys in its range, if any."""
+    ends = np.searchsorted(keys, np.arange(1, parts, dtype=np.uint64) * np.uint64(2 ** KEY_BITS // parts))
+    rows = []
+    for part, (start, end) in enumerate(zip([0, *ends], [*ends, len(keys)], strict=True)):
+        rows.append((block, part, packed_keys(keys[start:end]), [b for c in counts for b in packed_counts(c[start:end])],
+                     None if kinds is None else kinds[start:end].astype(np.float32).tobytes(), sums))
+    return letters(rows)
 
-COUNTS = [f"{m}_{c}" for m in ("target", "background") for c in ("pair", "word", "before", "kinds")]
 
+def opened(table: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
+    """The counts and the parts of kinds in some letters, one letter after another."""
+    columns = zip(*table["counts"].to_pylist(), strict=True)
+    counts = [np.concatenate([*map(unpacked_counts, small, large)]) for small, large in zip(columns, columns, strict=True)]
+    return counts, np.frombuffer(b"".join(k or b"" for k in table["kinds"].to_pylist()), dtype=np.float32)
 
-class Models:
-    """Chances of words under the target and the background model, without the document that asks.
+
+def kinds_of(counts: np.ndarray, share: float) -> np.ndarray:
+    """How many of the things with these counts a random ``share`` of the texts has, one by one."""
+    return 1 - (1 - share) ** counts
+
+
+class Block:
+    """The words of some texts, one after another, and the different words and word pairs among them."""
+
+    def __init__(self, rows: pa.Table) -> None:
+        texts, ids = rows.filter(rows["is_text"]), rows.filter(pc.invert(rows["is_text"]))["doc_id"]
+        self.number = rows["block"][0].as_py()
+        self.doc_ids = texts["doc_id"]
+        self.is_target = pc.is_in(self.doc_ids, value_set=ids.combine_chunks()).to_numpy()
+        found = [[START_WORD, *word_hashes(t.as_py() or "")] for t in texts["text"]]
+        self.sizes = np.array([sum(map(len, f)) - 1 for f in found], dtype=np.int64)
+        self.all = np.concatenate([START_WORD[:0], *(words for f in found for words in f)])
+        starts = np.cumsum(self.sizes + 1) - self.sizes - 1
+        self.at = np.delete(np.arange(len(self.all)), starts)  # places of words, without the starts of texts
+        self.lasts = starts + self.sizes
+        self.doc = np.repeat(np.arange(len(self.sizes), dtype=np.int32), self.sizes)
+        self.chosen = self.is_target[self.doc]
+        self.pairs, self.pair_at, self.pair = ranked(pair_keys(self.all[self.at - 1], self.all[self.at]) >> DROPPED)
+
+    @cached_property
+    def words(self) -> tuple[np.ndarray, np.ndarray]:
+        """The different words, START among them, and the rank of each place's word."""
+        words, _, ranks = ranked(self.all >> DROPPED)
+        return words, ranks
+
+    def counts(self, ranks: np.ndarray, chosen: np.ndarray, size: int) -> list[np.ndarray]:
+        """Occurrences of each rank in target texts and in all."""
+        return [np.bincount(ranks[chosen], minlength=size), np.bincount(ranks, minlength=size)]
+
+    def own(self) -> list[np.ndarray]:
+        """How often each word's text has its pair, the word and the word before."""
+        ranks, ends = self.words[1], np.cumsum(self.sizes)
+        pair = [occurrences(self.pair[end - n:end]) for n, end in zip(self.sizes, ends, strict=True)]
+        word = [occurrences(ranks[end - n:end + 1]) for n, end in zip(self.sizes, self.lasts, strict=True)]
+        pair, word = (np.concatenate([np.zeros(0, dtype=np.int32), *parts]) for parts in (pair, word))
+        # the last word of a text stands before one word less
+        return [pair, word[self.at], word[self.at - 1] - (ranks[self.at - 1] == ranks[self.lasts[self.doc]])]
+
+
+def model_losses(counts: list[np.ndarray], own: list[np.ndarray], is_in: np.ndarray | bool, share: float,
+                 totals: tuple[float, float], even: float) -> np.ndarray:
+    """Negative log chances of words after the ones before them, without the document that asks.
+
+    ``counts`` are those of the pair, its word, the word before and the kinds
+    that follow it; ``own`` the first three within the document, which are taken
+    out if it ``is_in`` the model.
 
     Witten-Bell smoothing: the chance after a word is mixed with the word's
     chance anywhere, the more so the more different words follow; that one with
@@ -141,64 +209,94 @@ class Models:
     expected of a random part of the texts as large as the target: with a share
     s of them, n occurrences count as s * n, and as 1 - (1 - s) ** n different ones.
     """
-
-    def __init__(self, target: int, background: int) -> None:
-        self.share = (target or background or 1) / (background or 1)
-        self.totals: dict[str, tuple[float, float]] = {}
-        self.even = 1.0
-
-    def size(self, model: str) -> Column:
-        return F.col(model) * (self.share if model == "background" else 1.0)
-
-    def kinds(self, model: str) -> Column:
-        return 1 - F.pow(F.lit(1 - self.share if model == "background" else 0.0), F.col(model))
-
-    def losses(self, model: str, counts: list[np.ndarray], own: list[np.ndarray], is_in: np.ndarray | bool) -> np.ndarray:
-        """Negative log chances of word pairs.
-
-        ``counts`` are those of the pair, its word, the word before and the kinds
-        that follow it; ``own`` the first three within the document, which are taken out if it ``is_in`` the model.
-        """
-        part = self.share if model == "background" else 1.0
-        pair, word, before = (np.maximum(n - part * np.where(is_in, o, 0), 0.0) for n, o in zip(counts[:3], own, strict=True))
-        n, kinds = self.totals[model]
-        anywhere = (word + kinds * self.even) / (n + kinds) if n + kinds else np.full(len(word), self.even)
-        after = np.where(before > 1e-9, (pair + counts[3] * anywhere) / np.maximum(before + counts[3], 1e-9), anywhere)
-        return -np.log(np.where(own[0] > 0, after, 1.0))
-
-
-def pair_models(pairs: DataFrame) -> tuple[DataFrame, Models]:
-    """(key, n, and COUNTS) of every word pair, and the models that make chances of them."""
-    sums = pairs.agg(F.sum("target").alias("target"), F.sum("background").alias("background")).first()
-    models = Models(sums.target or 0, sums.background or 0)
-    names = ("target", "background")
-    words = staged(pairs.groupBy("word").agg(*[F.sum(m).alias(m) for m in names]), "lm-words")
-    total = words.agg(F.count(F.lit(1)).alias("words"), *[F.sum(models.size(m)).alias(f"{m}_n") for m in names],
-                      *[F.sum(models.kinds(m)).alias(f"{m}_kinds") for m in names]).first()
-    models.even = 1 / max(total.words, 1)
-    models.totals = {m: (total[f"{m}_n"] or 0.0, total[f"{m}_kinds"] or 0.0) for m in names}
-    sizes = words.select("word", *[models.size(m).alias(f"{m}_word") for m in names])
-    contexts = staged(pairs.groupBy("before").agg(*[F.sum(models.size(m)).alias(f"{m}_before") for m in names],
-                                                  *[F.sum(models.kinds(m)).alias(f"{m}_kinds") for m in names]), "lm-contexts")
-    # the same kind of join whatever the number of words: broadcasting them has no size bound
-    joined = pairs.join(sizes.hint("merge"), "word").join(contexts.hint("merge"), "before").withColumns(
-        {f"{m}_pair": models.size(m) for m in names})
-    return joined.select(_pair_key(F.col("before"), F.col("word")).alias("key"), F.col("background").alias("n"),
-                         *[F.col(c).cast("float").alias(c) for c in COUNTS]), models
-
-
-def own_counts(pieces: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Keys of a text's different word pairs, and how often it has each pair, its word and its word before."""
-    found = list(pieces)
-    if not found:
-        return np.zeros(0, dtype=np.int64), [np.zeros(0, dtype=np.int64)] * 3
-    before, words = (np.concatenate(p) for p in zip(*found, strict=True))
-    often = []
-    for values in (words, before):
-        _, where, n = np.unique(values, return_inverse=True, return_counts=True)
-        often.append(n[where])
-    keys, first, n = np.unique(pair_keys(before, words).view(np.int64), return_index=True, return_counts=True)
-    return keys, [n, often[0][first], often[1][first]]
+    # the models' counts have single precision
+    pair, word, before = (np.maximum((share * n).astype(np.float32) - share * np.where(is_in, o, 0), 0.0)
+                          for n, o in zip(counts[:3], own, strict=True))
+    n, kinds = totals
+    anywhere = (word + kinds * even) / (n + kinds) if n + kinds else np.full(len(word), even)
+    return -np.log(np.where(before > 1e-9, (pair + counts[3] * anywhere) / np.maximum(before + counts[3], 1e-9), anywhere))
+
+
+def send_pairs(parts: int, rows: pa.Table) -> pa.Table:
+    """A block's different word pairs and their counts."""
+    block = Block(rows)
+    return to_parts(block.number, parts, block.pairs, block.counts(block.pair, block.chosen, len(block.pairs)))
+
+
+def add_letters(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]:
+    """Where the letters to a part of a model end in a row of all their keys, and from ``ranked`` the different keys, a place
+    of each and the ranks; then the sums of the counts and the kinds of each different key."""
+    found = [unpacked_keys(k) for k in table["keys"].to_pylist()]
+    keys, at, ranks = ranked(np.concatenate(found))
+    counts, kinds = opened(table)
+    sums = [np.bincount(ranks, c, len(keys)).astype(np.int64) for c in counts]
+    return np.cumsum([len(f) for f in found]), keys, at, ranks, sums, np.bincount(ranks, kinds, len(keys)) if len(kinds) else kinds
+
+
+def answers(table: pa.Table, ends: np.ndarray, counts: list[np.ndarray], kinds: np.ndarray | None, sums: list[float]) -> pa.Table:
+    """Each letter's answer: ``counts`` and ``kinds`` of its keys in their order, and the ``sums`` of this part."""
+    return letters([(block, part, None, [b for c in counts for b in packed_counts(c[start:end])],
+                     None if kinds is None else kinds[start:end].astype(np.float32).tobytes(), sums)
+                    for block, part, start, end in zip(table["block"].to_pylist(), table["part"].to_pylist(), [0, *ends[:-1]], ends, strict=True)])
+
+
+def count_pairs(table: pa.Table) -> pa.Table:
+    """Counts of word pairs in target texts and in all; each pair is marked in one of the letters that have it."""
+    ends, _, at, ranks, sums, _ = add_letters(table)
+    marks = np.zeros(len(ranks), dtype=np.int64)
+    marks[at] = 1
+    return answers(table, ends, [*(s[ranks] for s in sums), marks], None, [float(s.sum()) for s in sums])
+
+
+def pair_answers(table: pa.Table) -> tuple[list[np.ndarray], float]:
+    """Counts and marks of a block's word pairs, and the target's share of all words."""
+    target, background = np.sum(table["sums"].to_pylist(), axis=0)
+    return opened(table)[0], (target or background or 1) / (background or 1)
+
+
+def send_words(parts: int, rows: pa.Table, answered: pa.Table) -> pa.Table:
+    """A block's different words: their counts, how often they end a text, and how many of the marked pairs they begin."""
+    block = Block(rows)
+    (target, background, marks), share = pair_answers(answered.sort_by("part"))
+    words, ranks = block.words
+    before = ranks[block.at - 1][block.pair_at]
+    kinds = [np.bincount(before, marks * k, len(words)) for k in (target > 0, kinds_of(background, share))]
+    full = block.sizes > 0
+    starts = np.delete(np.arange(len(block.all)), block.at)[full]
+    places = np.append(block.at, starts)
+    chosen = np.append(block.chosen, block.is_target[full])
+    return to_parts(block.number, parts, words, [*block.counts(ranks[places], chosen, len(words)), *block.counts(
+        ranks[block.lasts[full]], block.is_target[full], len(words)), kinds[0].astype(np.int64)], kinds[1], [share])
+
+
+def count_words(table: pa.Table) -> pa.Table:
+    """The same of all blocks together, and the number of different words in all texts and in each model."""
+    ends, keys, _, ranks, sums, kinds = add_letters(table)
+    words = (keys != START) & (sums[1] > 0)
+    share = table["sums"][0].as_py()[0]
+    totals = [words.sum(), (sums[0][words] > 0).sum(), kinds_of(sums[1][words], share).sum(), sums[0][words].sum(), sums[1][words].sum()]
+    return answers(table, ends, [s[ranks] for s in sums], kinds[ranks] if len(kinds) else kinds, [*map(float, totals)])
+
+
+def score_block(rows: pa.Table, answered: pa.Table) -> pa.Table:
+    """Mean losses of a block's texts."""
+    is_words = pc.equal(pc.list_value_length(answered["sums"]), 5)
+    (target, background, _), share = pair_answers(answered.filter(pc.invert(is_words)).sort_by("part"))
+    of_words = answered.filter(is_words).sort_by("part")
+    (*counts, target_kinds), background_kinds = opened(of_words)
+    different, *kinds, in_target, in_all = np.sum(of_words["sums"].to_pylist(), axis=0)
+    block = Block(rows)
+    own, word = block.own(), block.words[1][block.at]
+    before = block.words[1][block.at - 1]
+    columns = {"doc_id": block.doc_ids, "n_tokens": pa.array(block.sizes)}
+    for name, pair, n, ends, follow, part, total, is_in in (
+            ("target", target, counts[0], counts[2], target_kinds, 1.0, (in_target, kinds[0]), block.chosen),
+            ("background", background, counts[1], counts[3], background_kinds, share, (share * in_all, kinds[1]), True)):
+        losses = model_losses([pair[block.pair], n[word], (n - ends)[before], follow[before].astype(np.float64)], own, is_in, part, total,
+                              1 / max(different, 1))
+        means = np.bincount(block.doc, losses, len(block.sizes)) / np.maximum(block.sizes, 1)
+        columns[f"{name}_loss"] = pa.array(means, mask=block.sizes == 0)
+    return pa.table(columns)
 
 
 def score_texts(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
@@ -214,84 +312,29 @@ def score_texts(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     target. Texts without words have null losses; without any target text its
     model gives equal chances.
 
-    The models are tables. A text's pairs are joined with them, but for the
-    FREQUENT most frequent ones, which are scored where the text is read.
+    The models are spread over parts by ranges of keys. A block of texts sends its
+    different word pairs, then its words, to these parts once, in order, and gets back
+    only their counts in the same order. Every part answers every block, so
+    the answers also bring the sums over all parts.
     """
-    chosen = target_ids.select(F.col("doc_id").cast("long")).distinct().withColumn("_chosen", F.lit(True))
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(chosen.hint("merge"), "doc_id", "left").select(
-        "doc_id", "text", F.coalesce("_chosen", F.lit(False)).alias("is_target"))
-    table, models = pair_models(staged(count_pairs(texts), "lm-pairs"))
-    table = staged(table, "lm-models")
-    common = table.orderBy(F.desc("n"), "key").limit(FREQUENT).drop("n").toArrow().sort_by("key")
-    shared = docs.sparkSession.sparkContext.broadcast([common[c].to_numpy() for c in ("key", *COUNTS)])
-    own_names = ["n", "n_word", "n_before"]
-
-    def both(counts: list[np.ndarray], own: list[np.ndarray], is_target: np.ndarray | bool) -> list[np.ndarray]:
-        return [own[0] * models.losses(m, counts[4 * k:4 * k + 4], own, is_in) for k, (m, is_in) in enumerate(
-            (("target", is_target), ("background", True)))]
-
-    names = ["row", "doc_id", "is_target", "key", *own_names, "n_tokens", "target", "background"]
-    ends = [(n, pa.int64()) for n in ("doc_id", "n_tokens")] + [(n, pa.float64()) for n in ("target", "background")]
-
-    def sent(parts: list[tuple]) -> pa.RecordBatch:
-        rows, is_target, *others = (np.concatenate(p) for p in zip(*parts, strict=True))
-        none = {n: pa.nulls(len(rows), t) for n, t in ends}
-        return pa.RecordBatch.from_arrays([pa.array(rows), none["doc_id"], pa.array(is_target), *map(pa.array, others),
-                                           none["n_tokens"], none["target"], none["background"]], names)
-
-    def read(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row with the sums of each text's frequent pairs, and one for each of its other pairs."""
-        frequent, *counts = shared.value
-        for batch in source:
-            rows = batch.column(0).to_numpy()
-            sizes, sums = np.zeros(len(rows), dtype=np.int64), np.zeros((2, len(rows)))
-            parts, waiting = [], 0
-            for k, (is_target, text) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3), strict=True)):
-                keys, own = own_counts(word_pairs(text.as_py()))
-                at, known = _known(frequent, keys)
-                sizes[k] = own[0].sum()
-                for total, losses in zip(sums, both([c[at[known]] for c in counts], [o[known] for o in own], is_target), strict=True):
-                    total[k] = losses.sum(dtype=np.float64)
-                rare = len(keys) - known.sum()
-                parts.append((np.full(rare, rows[k]), np.full(rare, is_target), keys[~known], *(o[~known] for o in own)))
-                waiting += rare
-                if waiting >= PIECE:
-                    yield sent(parts)
-                    parts, waiting = [], 0
-            if parts:
-                yield sent(parts)
-            # the key only spreads these rows: n is zero, so a pair that has it adds nothing
-            zeros = pa.array(np.zeros_like(sizes))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), batch.column(2), batch.column(0), zeros, zeros, zeros,
-                                              pa.array(sizes), *map(pa.array, sums)], names)
-
-    def joined(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Losses of the other pairs."""
-        for batch in source:
-            is_target = batch.column("is_target").to_numpy(zero_copy_only=False)
-            own, counts = ([batch.column(c).fill_null(0).to_numpy() for c in columns] for columns in (own_names, COUNTS))
-            sums = [np.where(own[0] > 0, x, 0) + batch.column(m).fill_null(0).to_numpy()
-                    for m, x in zip(("target", "background"), both(counts, own, is_target), strict=True)]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("row", "doc_id", "n_tokens")), *map(pa.array, sums)],
-                                             ["row", "doc_id", "n_tokens", "target", "background"])
-
-    numbered = texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "is_target", "text")
-    parts = numbered.mapInArrow(read, "row long, doc_id long, is_target boolean, key long, " + ", ".join(f"{n} long" for n in own_names)
-                                + ", n_tokens long, target double, background double")
-    scored = parts.join(table.drop("n").hint("merge"), "key", "left").mapInArrow(
-        joined, "row long, doc_id long, n_tokens long, target double, background double").groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"), F.sum("target").alias("target"), F.sum("background").alias("background"))
-    means = [F.when(F.col("n_tokens") > 0, F.col(m) / F.col("n_tokens")) for m in ("target", "background")]
-    return scored.select("doc_id", "n_tokens", means[0].alias("target_loss"), means[1].alias("background_loss"),
-                         (means[0] - means[1]).alias("difference"))
-
-
-def _known(frequent: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of ``keys`` among the sorted ``frequent`` ones, and which of them are there."""
-    if not len(frequent):
-        return np.zeros(len(keys), dtype=np.int64), np.zeros(len(keys), dtype=bool)
-    at = np.minimum(np.searchsorted(frequent, keys), len(frequent) - 1)
-    return at, frequent[at] == keys
+    size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = size // BLOCK + 1
+    pair_parts, word_parts = blocks // 2 + 1, blocks // 8 + 1  # a block has several times more different pairs than words
+    block = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(blocks)).cast("int").alias("block")
+    rows = [docs.select(F.col("doc_id").cast("long"), "text", F.lit(True).alias("is_text")),
+            target_ids.select(F.col("doc_id").cast("long"), F.lit(None).cast("string").alias("text"), F.lit(False).alias("is_text")).where(
+                "doc_id IS NOT NULL")]
+    # the three steps that read a block's texts share one shuffle, as do the two that read the answers about its pairs
+    texts = rows[0].unionByName(rows[1]).select(block, "*").repartition(blocks, "block")
+    by_block = texts.groupBy("block")
+
+    pairs = by_block.applyInArrow(lambda t: send_pairs(pair_parts, t), LETTER_TYPE).repartition(
+        pair_parts, "part").groupBy("part").applyInArrow(count_pairs, LETTER_TYPE).repartition(blocks, "block")
+    words = by_block.cogroup(pairs.groupBy("block")).applyInArrow(lambda t, a: send_words(word_parts, t, a), LETTER_TYPE).repartition(
+        word_parts, "part").groupBy("part").applyInArrow(count_words, LETTER_TYPE).repartition(blocks, "block")
+    scored = by_block.cogroup(pairs.union(words).groupBy("block")).applyInArrow(
+        score_block, "doc_id long, n_tokens long, target_loss double, background_loss double")
+    return scored.withColumn("difference", F.col("target_loss") - F.col("background_loss"))
 
 
 def lm_scores(spark: SparkSession, root: str) -> DataFrame:

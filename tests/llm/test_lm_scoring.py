@@ -1,3 +1,4 @@
+import os
 import random
 from collections import Counter
 from math import log
@@ -62,7 +63,7 @@ def test_target_like_texts_score_lower(spark, monkeypatch):
     assert max(got[i].difference for i in held_out if i % 2 == 0) < min(got[i].difference for i in held_out if i % 2)
     assert got[90].difference is None and got[91].n_tokens == 0 and got[5].n_tokens == 60
     monkeypatch.setattr(lm, "PIECE", 17)  # long texts are read in pieces
-    monkeypatch.setattr(lm, "FREQUENT", 3)  # most pairs are joined
+    monkeypatch.setattr(lm, "FREQUENT", 3)  # most counts are stored whole
     again = {r.doc_id: r for r in lm.score_texts(docs, target).collect()}
     assert all(abs(again[i].difference - got[i].difference) < 1e-6 for i in range(80))
     assert lm.score_texts(docs.limit(0), target).count() == 0
@@ -77,3 +78,33 @@ def test_rare_scripts_are_told_apart(spark):
     out = lm.score_texts(docs, docs.where("doc_id < 20 AND doc_id % 2 = 0")).collect()
     got = {r.doc_id: r.difference for r in out}
     assert len(out) == 81 and max(got[i] for i in range(20, 40, 2)) < min(got[i] for i in range(21, 40, 2))
+
+
+def test_texts_and_word_pairs_are_stored_once(spark, monkeypatch, capsys):
+    rng = random.Random(4)
+    rows = [(i, " ".join(f"w{int(rng.paretovariate(0.8))}" for _ in range(rng.randint(0, 80)))) for i in range(300)]
+    docs = spark.createDataFrame([*rows, (None, "w1 w2"), (None, None)], "doc_id long, text string")
+    whole = {r.doc_id: r for r in lm.score_texts(docs, docs.where("doc_id % 3 = 0")).collect()}
+    monkeypatch.setattr(lm, "BLOCK", 5000)  # many blocks and parts
+    stored = os.listdir(spark.conf.get("spark.checkpoint.dir"))
+    out = lm.score_texts(docs, docs.where("doc_id % 3 = 0"))
+    got = out.collect()
+    assert len(got) == 302 and os.listdir(spark.conf.get("spark.checkpoint.dir")) == stored
+    for row in got:
+        if row.doc_id is not None and row.n_tokens:
+            assert abs(row.target_loss - whole[row.doc_id].target_loss) < 1e-6
+            assert abs(row.background_loss - whole[row.doc_id].background_loss) < 1e-6
+    out.explain()
+    final = capsys.readouterr().out.split("Initial Plan")[0]
+    assert final.count("ReusedExchange") == 3  # texts twice, answers about pairs once
+
+
+def test_packed_numbers_are_read_back(monkeypatch):
+    keys = np.unique(np.random.default_rng(6).integers(0, 2 ** lm.KEY_BITS, 5000, dtype=np.uint64))
+    assert (lm.unpacked_keys(lm.packed_keys(keys)) == keys).all() and len(lm.unpacked_keys(lm.packed_keys(keys[:0]))) == 0
+    monkeypatch.setattr(lm, "FREQUENT", 3)
+    assert lm.unpacked_counts(*lm.packed_counts(np.array([0, 2, 3, 4, 2 ** 40, 1]))).tolist() == [0, 2, 3, 4, 2 ** 40, 1]
+    text = "one two, three 山水 four " * 9
+    whole = np.concatenate([*lm.word_hashes(text)])
+    monkeypatch.setattr(lm, "PIECE", 17)
+    assert (np.concatenate([*lm.word_hashes(text)]) == whole).all()
