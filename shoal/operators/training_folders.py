setup_datasets: count label lines before files meet their copies

Symptom: setup_datasets shuffled 160 MB over 20 MB of tables, a third of it in the last join.
Evidence: that join looks up which split a merged copy's file came from, and moved the whole text of every label file, though only its number of lines is returned.
Fix: the lines are counted where the files are read, so the join moves names, sizes and counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1368 -> 1476 s, shuffle 1.63 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.21 GB, longest task 38 -> 44 s, peak JVM execution memory of a task 174 -> 141 MB; at 6 GB of input CPU 8499 -> 7650 s, shuffle 9.87 -> 4.92 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 1.28 GB, longest task 320 -> 418 s, peak JVM execution memory of a task 436 -> 256 MB; with hot keys, at 1 GB of input CPU 1420 -> 1158 s, shuffle 1.62 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.21 GB, longest task 46 -> 78 s, peak JVM execution memory of a task 174 -> 141 MB.

@@ -111,12 +111,14 @@ def describe_files(files: DataFrame, copies: DataFrame) -> DataFrame:
     ``files`` have their ``content`` if they are label files; ``copies`` tells from which split a merged
     dataset has each of its files.
     """
+    # lines are counted where the files are read, so that the join doesn't move their text
+    counted = files.select("dataset", "kind", "split", "file_name", "size_bytes",
+                           F.when(F.col("kind") == "labels", F.size(_label_lines_of("content"))).alias("n_instances"))
     from_split = copies.select("dataset", "kind", "file_name", "source_split")
-    return files.join(from_split, ["dataset", "kind", "file_name"], "left").select(
+    return counted.join(from_split, ["dataset", "kind", "file_name"], "left").select(
         "dataset", F.concat_ws("/", "kind", "split", "file_name").alias("path"),
         F.coalesce("source_split", "split").alias("source_split"),
-        F.when(F.col("kind") == "images", F.col("size_bytes")).alias("image_bytes"),
-        F.when(F.col("kind") == "labels", F.size(_label_lines_of("content"))).alias("n_instances"))
+        F.when(F.col("kind") == "images", F.col("size_bytes")).alias("image_bytes"), "n_instances")
 
 
 def read_labels(label_files: DataFrame) -> DataFrame:

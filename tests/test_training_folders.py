@@ -1,6 +1,7 @@
 """Training folders written to disk and read back, on small made-up datasets."""
 
 import os
+import re
 from collections import Counter
 from contextlib import contextmanager
 
@@ -117,6 +118,28 @@ def test_setup_writes_merged_copies(spark, small_root):
     assert {d for d, path in first if path == TF.DESCRIPTOR} == {d for d, _ in first}
 
 
+def moved_columns(df, capsys):
+    """Columns of the rows that each shuffle or broadcast of ``df`` moves."""
+    capsys.readouterr()
+    df.explain("formatted")
+    return [re.findall(r"(\w+)#", columns) for columns in re.findall(r"Exchange\s*\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)]
+
+
+def test_lines_are_counted_before_files_meet_their_copies(spark, capsys):
+    files = spark.createDataFrame([
+        ("export_d", "train", "labels", "a.txt", 9, b"0 0.1\n\n1 0.2\n"), ("export_d", "train", "labels", "b.txt", 0, b""),
+        ("d", "valid", "labels", "a.txt", 5, b"0 0.1"), ("export_d", "train", "images", "a.jpg", 7, None), ("d", None, None, "data.yaml", 3, None)],
+        "dataset string, split string, kind string, file_name string, size_bytes long, content binary")
+    copies = spark.createDataFrame([("export_d", "labels", "a.txt", "valid"), ("export_d", "images", "a.jpg", "test"), ("d", None, "data.yaml", "test")],
+                                   "dataset string, kind string, file_name string, source_split string")
+    described = TF.describe_files(files, copies)
+    assert {tuple(r) for r in described.collect()} == {
+        ("export_d", "labels/train/a.txt", "valid", None, 2), ("export_d", "labels/train/b.txt", "train", None, 0),
+        ("d", "labels/valid/a.txt", "valid", None, 1), ("export_d", "images/train/a.jpg", "test", 7, None), ("d", "data.yaml", None, None, None)}
+    moved = moved_columns(described, capsys)
+    assert moved and not any("content" in columns for columns in moved)
+
+
 def test_large_folders_are_listed_a_part_at_a_time(tmp_path, monkeypatch):
     folder = tmp_path / "reef/images/train"
     (folder / "deeper").mkdir(parents=True)
