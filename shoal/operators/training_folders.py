@@ -25,6 +25,10 @@ def _fits(path: Column) -> Column:
     return (F.octet_length(F.substring_index(path, "/", -1)) <= LONGEST_NAME) & ~path.rlike(r"(^|/)\.{0,2}(/|$)")
 
 
+def _label_file(stem: Column) -> Column:
+    return F.concat(F.lit("labels/"), F.col("split"), F.lit("/"), stem, F.lit(".txt"))
+
+
 def prepare_training_dataset(images: DataFrame, labels: DataFrame, image_files: DataFrame) -> DataFrame:
     """Per image of the source datasets' three splits: its files, accepted instances, and whether the files can be written.
 
@@ -34,10 +38,10 @@ def prepare_training_dataset(images: DataFrame, labels: DataFrame, image_files:
     """
     img = filter_datasets(images).dropDuplicates(IMAGE)
     per = labels.groupBy(*IMAGE).agg(F.count(F.lit(1)).alias("_n"), F.array_sort(F.collect_list("class_id")).alias("_c"))
-    stored = image_files.where(F.col("content").isNotNull()).select(*IMAGE, F.lit(True).alias("_stored")).distinct()
+    stored = image_files.where(F.col("content").isNotNull()).select(*IMAGE).distinct().withColumn("_stored", F.lit(True))
     joined = img.join(per, IMAGE, "left").join(stored, IMAGE, "left")
     image_file = F.concat(F.lit("images/"), F.col("split"), F.lit("/"), F.col("file_name"))
-    label_file = F.concat(F.lit("labels/"), F.col("split"), F.lit("/"), file_stem(F.col("file_name")), F.lit(".txt"))
+    label_file = _label_file(file_stem(F.col("file_name")))
     return joined.select(
         *IMAGE, image_file.alias("image_file"), label_file.alias("label_file"),
         F.coalesce("_n", F.lit(0)).cast("int").alias("n_instances"),
@@ -50,14 +54,20 @@ def _under(dataset: str, file: str) -> Column:
 
 
 def label_parts(prepared: DataFrame, labels: DataFrame) -> DataFrame:
-    """(path, image_id, annotation_id, content): a line per label, and a part without content for every label file.
+    """(path, image_id, annotation_id, content): a line per label, and a part without content for every image's label file.
 
     Images of a split with equal stems share a file, which has the lines of all.
+    Labels with a ``stem`` name their file themselves, so that their text isn't
+    moved to meet the images; others get the name from their image.
     """
     files = prepared.where("label_written")
     empty = files.select(_under("dataset", "label_file"), F.lit(None).cast("long").alias("image_id"),
-                         F.lit(None).cast("long").alias("annotation_id"), F.lit(None).cast("string").alias("content")).distinct()
-    lines = label_lines(labels).join(files.select(*IMAGE, "label_file"), IMAGE).select(
+                         F.lit(None).cast("long").alias("annotation_id"), F.lit(None).cast("string").alias("content"))
+    if "stem" in labels.columns:
+        named = filter_datasets(labels).withColumn("label_file", _label_file(F.col("stem"))).where(_fits(F.col("label_file")))
+    else:
+        named = labels.join(files.select(*IMAGE, "label_file"), IMAGE)
+    lines = label_lines(named).select(
         _under("dataset", "label_file"), "image_id", "annotation_id", F.concat("line", F.lit("\n")).alias("content"))
     return empty.unionByName(lines)
 

@@ -81,9 +81,12 @@ def _lay_out(spark: SparkSession, root: str, folders: str) -> tuple[DataFrame, D
     images, annotations, categories = _tables(spark, root)
     pictures = read_table(spark, root, "image_files")
     dictionary = D.class_dictionary(categories)
-    classified = materialize(D.classify_annotations(images, annotations, categories, dictionary))
+    # stored once, so that an id with several names has the same one in its label file and its image's row
+    named = materialize(images.dropDuplicates(TF.IMAGE))
+    classified = materialize(D.classify_annotations(named, annotations, categories, dictionary).drop(
+        "file_name", "width", "height", "bbox", "rings"))
     labels, catalog = D.coco_polygon_labels(classified), D.dataset_catalog(images, dictionary)
-    prepared = materialize(TF.prepare_training_dataset(images, labels, pictures))
+    prepared = materialize(TF.prepare_training_dataset(named, labels, pictures))
     write_files(TF.text_parts(prepared, labels, catalog), folders)
     write_files(TF.image_parts(prepared, pictures), folders)
     reports = scratch_path(spark, "training-folders")

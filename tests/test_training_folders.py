@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 import pytest
 
+from shoal.functions.keys import file_stem
 from shoal.operators import datasets as D
 from shoal.operators import training_folders as TF
 from shoal.plans import datasets as plans
@@ -125,6 +126,19 @@ def moved_columns(df, capsys):
     return [re.findall(r"(\w+)#", columns) for columns in re.findall(r"Exchange\s*\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)]
 
 
+def test_label_text_moves_only_to_its_file(spark, tables, capsys):
+    images, labels, pictures, catalog = tables
+    extra = spark.createDataFrame([("export_d", "train", 1, 1, 0, [0.6]), ("d", "other", 1, 1, 0, [0.7]), ("d", "train", None, 1, 0, [0.8])], labels.schema)
+    more_images = images.unionByName(spark.createDataFrame([("d", "other", 1, "o.jpg", 1, 1), ("d", "train", 9, None, 1, 1)], images.schema))
+    labels = labels.unionByName(extra)
+    stems = more_images.select(*TF.IMAGE, file_stem("file_name").alias("stem"))
+    prepared = TF.prepare_training_dataset(more_images, labels, pictures)
+    parts = TF.text_parts(prepared, labels.join(stems, TF.IMAGE).localCheckpoint(), catalog)
+    moved = [columns for columns in moved_columns(parts, capsys) if {"points", "line", "content"} & set(columns)]
+    assert len(moved) == 1
+    assert Counter(parts.collect()) == Counter(TF.text_parts(prepared, labels, catalog).collect())
+
+
 def test_lines_are_counted_before_files_meet_their_copies(spark, capsys):
     files = spark.createDataFrame([
         ("export_d", "train", "labels", "a.txt", 9, b"0 0.1\n\n1 0.2\n"), ("export_d", "train", "labels", "b.txt", 0, b""),
