@@ -1,6 +1,8 @@
 """Matching and average precision on hand-built detections, checked against hand-worked values
 and a brute-force recomputation."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -93,6 +95,29 @@ def test_greedy_takes_highest_iou_then_lowest_index():
     assert tp[:, 0].tolist() == [True, True] and not tp[:, 1].any()
 
 
+def test_areas_of_shapes_with_many_edges_take_little_memory():
+    turn = np.arange(500) * (2 * np.pi / 500)
+    circle = lambda x: ring_edges([np.stack([x + np.cos(turn), np.sin(turn)], axis=1).ravel()])
+    tracemalloc.start()
+    a, b, both = region_areas(circle(0.0), circle(1.0))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert abs(a - 250 * np.sin(2 * np.pi / 500)) < 1e-9 and abs(a - b) < 1e-9
+    assert abs(both - (2 * np.pi / 3 - np.sqrt(3) / 2)) < 1e-3
+    assert most < 10 * 1000 ** 2  # ten bytes for each pair of edges
+
+
+def test_areas_of_odd_shapes():
+    nan, a = float("nan"), ring_edges(square(0, 0, 10))
+    assert region_areas(ring_edges([]), ring_edges([])) == (0.0, 0.0, 0.0)
+    assert region_areas(a, ring_edges([[0.0, 5.0, 10.0, 5.0, 5.0, 5.0]])) == (100.0, 0.0, 0.0)  # without height
+    assert region_areas(a, ring_edges([[3.0, 3.0] * 4])) == (100.0, 0.0, 0.0)
+    assert region_iou(a, ring_edges([[0.0, 0.0, 10.0, nan, 10.0, 10.0]])) == 0.0
+    star = ring_edges([[0.0, 0.0, 10.0, 6.0, 0.0, 6.0, 10.0, 0.0, 5.0, 10.0]])
+    areas = region_areas(star, a)
+    assert areas[1] == 100.0 and areas[0] == areas[2] and region_iou(star, star) == 1.0
+
+
 def test_many_images_are_matched_together(monkeypatch):
     rng = np.random.default_rng(5)
 
